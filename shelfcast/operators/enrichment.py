@@ -1,6 +1,8 @@
 """Derived order columns for feeds that come without them. No row is filtered or merged."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
@@ -12,6 +14,41 @@ from shelfcast.functions.numeric import finite, round_half_up
 PROMISED_DAYS = {"Standard Class": 5, "Second Class": 3, "First Class": 2, "Same Day": 1}
 
 
+def _calendar_rules() -> dict[str, Column]:
+    day = F.col("order_date")
+    return {"year": F.year(day), "month": F.month(day), "week": F.weekofyear(day), "day_of_week": F.weekday(day)}
+
+
+def _shipping_rules() -> dict[str, Column]:
+    taken = F.col("days_for_shipping_real")
+    return {
+        "days_for_shipment_scheduled": lookup("shipping_mode", PROMISED_DAYS),
+        "late_delivery_risk": (taken > F.col("days_for_shipment_scheduled")).cast("int"),
+        "shipping_date": date_of(day_number("order_date") + taken),
+    }
+
+
+def _money_rules() -> dict[str, Column]:
+    price, cost, discount = finite("unit_price"), finite("unit_cost"), finite("order_item_discount_rate")
+    paid, quantity, total = F.col("order_item_product_price"), F.col("order_item_quantity"), F.col("order_item_total")
+    profit_share = round_half_up(F.try_divide("benefit_per_order", total), 4)
+    return {
+        "margin_pct": round_half_up(1 - F.try_divide(cost, price), 4),
+        "order_item_product_price": round_half_up(price * (1 - discount), 2, price * (1 + F.abs(discount))),
+        "order_item_total": round_half_up(paid * quantity, 2),
+        "benefit_per_order": round_half_up((paid - cost) * quantity, 2, (F.abs(paid) + F.abs(cost)) * quantity),
+        "order_item_profit_ratio": F.when(total <= 0, 0.0).otherwise(profit_share),
+        "sales": total,
+    }
+
+
+def _derive(orders: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Apply the rules in order, since a rule may use the columns before it."""
+    for name, rule in rules.items():
+        orders = orders.withColumn(name, rule)
+    return orders
+
+
 def with_order_date(feed: DataFrame) -> DataFrame:
     """Add ``order_date``, the day of ``ordered_at``."""
     return feed.withColumn("order_date", F.col("ordered_at").cast("date"))
@@ -19,58 +56,25 @@ def with_order_date(feed: DataFrame) -> DataFrame:
 
 def with_calendar(orders: DataFrame) -> DataFrame:
     """Add the calendar ``year`` and ``month``, ISO ``week`` and ``day_of_week`` (Monday 0) of the order."""
-    day = F.col("order_date")
-    return orders.withColumns(
-        {"year": F.year(day), "month": F.month(day), "week": F.weekofyear(day), "day_of_week": F.weekday(day)}
-    )
-
-
-def with_promised_days(orders: DataFrame) -> DataFrame:
-    """Add ``days_for_shipment_scheduled``; null for a mode without a promise."""
-    return orders.withColumn("days_for_shipment_scheduled", lookup("shipping_mode", PROMISED_DAYS))
+    return _derive(orders, _calendar_rules())
 
 
 def with_lateness(orders: DataFrame) -> DataFrame:
-    """Add ``late_delivery_risk`` (1 if shipping took longer than promised) and ``shipping_date``."""
-    taken = F.col("days_for_shipping_real")
-    return orders.withColumns(
-        {
-            "late_delivery_risk": (taken > F.col("days_for_shipment_scheduled")).cast("int"),
-            "shipping_date": date_of(day_number("order_date") + taken),
-        }
-    )
+    """Add the days promised for the shipping mode, whether shipping took longer, and the shipping date."""
+    return _derive(orders, _shipping_rules())
 
 
 def with_line_economics(orders: DataFrame) -> DataFrame:
-    """Add price paid, total, profit and profit ratio as an invoice shows them.
+    """Add the list margin, and price paid, total, profit and profit ratio as an invoice shows them.
 
     Unlike in the fact table, the price is rounded to cents first and the discount is not capped.
     """
-    price, cost, discount = finite("unit_price"), finite("unit_cost"), finite("order_item_discount_rate")
-    paid, quantity, total = F.col("order_item_product_price"), F.col("order_item_quantity"), F.col("order_item_total")
-    invoiced = round_half_up(price * (1 - discount), 2, magnitude=price * (1 + F.abs(discount)))
-    profit = round_half_up((paid - cost) * quantity, 2, magnitude=(F.abs(paid) + F.abs(cost)) * quantity)
-    ratio = F.when(total <= 0, 0.0).otherwise(round_half_up(F.try_divide("benefit_per_order", total), 4))
-    return (
-        orders.withColumn("order_item_product_price", invoiced)
-        .withColumns({"order_item_total": round_half_up(paid * quantity, 2), "benefit_per_order": profit})
-        .withColumns({"order_item_profit_ratio": ratio, "sales": total})
-    )
-
-
-def with_list_margin(orders: DataFrame) -> DataFrame:
-    """Add ``margin_pct``, the share of the list price that is not cost."""
-    margin = 1 - F.try_divide(finite("unit_cost"), finite("unit_price"))
-    return orders.withColumn("margin_pct", round_half_up(margin, 4))
+    return _derive(orders, _money_rules())
 
 
 def complete_order_columns(feed: DataFrame) -> DataFrame:
     """Give a feed all order columns. Those it has stay as sent; the others are derived, or else null."""
-    absent = [field for field in schemas.ORDER_LINES if field.name not in feed.columns]
-    if not absent:
-        return feed
-    orders = feed.withColumn("_sent", F.struct(*feed.columns))
-    orders = orders.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    for derive in (with_calendar, with_promised_days, with_lateness, with_line_economics, with_list_margin):
-        orders = derive(orders).select("_sent", "_sent.*", *(field.name for field in absent))
-    return orders.drop("_sent")
+    sent = feed.columns
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schemas.ORDER_LINES if field.name not in sent}
+    rules = _calendar_rules() | _shipping_rules() | _money_rules()
+    return _derive(feed.withColumns(absent), {name: rule for name, rule in rules.items() if name in absent})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
+from shelfcast.functions.columns import named
 from shelfcast.operators import cleaning, rollups
 from shelfcast.schemas import INT, MONTHLY_KEY, WEEKLY_KEY, schema_of
 from shelfcast.session import run_together
@@ -19,7 +20,7 @@ from shelfcast.sources import folders
 from shelfcast.sources.flat_files import write_csv_tables
 from shelfcast.sources.inputs import read_extract
 from shelfcast.sources.order_files import Extract
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import StoredTable, read_if_written
 
 STAGING = "raw_orders"
 TABLE_NAMES = (STAGING, "fact_order_lines", "dim_products", "dim_geography", "agg_weekly_demand", "agg_monthly_sku")
@@ -133,11 +134,9 @@ class Warehouse:
         counts = []
         for name in TABLE_NAMES:
             path = f"{self.root}/{name}"
-            if folders.exists(self.spark, path):
-                count = self.spark.read.parquet(path).selectExpr("count(*) AS row_count")
-            else:
-                count = self.spark.sql("SELECT cast(NULL AS bigint) AS row_count")
-            counts.append(count.select(F.lit(name).alias("table_name"), "row_count"))
+            count = F.when(F.lit(folders.exists(self.spark, path)), F.count("*"))
+            rows = read_if_written(self.spark, path, schema_of())
+            counts.append(rows.agg(*named(table_name=F.lit(name), row_count=count)))
         return reduce(lambda left, right: left.union(right), counts)
 
     def _marker(self, load_no: int | str, state: str) -> str:

@@ -37,7 +37,7 @@ def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promised shipping days, the late flag and the shipping date of the partner's lines."""
-    lines = enrichment.with_lateness(enrichment.with_promised_days(_partner_orders(spark, data_dir)))
+    lines = enrichment.with_lateness(_partner_orders(spark, data_dir))
     days = ["days_for_shipping_real", "days_for_shipment_scheduled"]
     return lines.select("order_item_id", "shipping_mode", *days, "late_delivery_risk", "shipping_date")
 

@@ -1,5 +1,6 @@
 """Comparing result tables without regard to the order of their rows."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -20,6 +21,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """The records of an export in the order of its parts, as Python's own CSV reader sees them."""
+    records = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
