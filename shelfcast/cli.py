@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from shelfcast.forecasting.additive import TOP_PRODUCTS
 from shelfcast.forecasting.splits import Holdout
-from shelfcast.operators.inventory import Assumptions
+from shelfcast.operators.inventory import Assumptions, policy_summary
 from shelfcast.plans.planning import PlanOptions, PlanPaths, build_features, forecast_ahead, run_plan
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.queries.catalog import QUERIES
@@ -43,6 +43,8 @@ def _plan(spark: SparkSession, given: argparse.Namespace) -> None:
         chart_tables=given.chart_tables,
     )
     plan = run_plan(spark, PlanPaths(given.orders, given.output, given.catalog, given.holidays), options)
+    plan.model_summary.show(truncate=False)
+    policy_summary(plan.costs).orderBy("scenario").show(truncate=False)
     plan.savings.show(vertical=True, truncate=False)
 
 

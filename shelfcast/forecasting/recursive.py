@@ -14,6 +14,7 @@ from shelfcast.functions.columns import named
 from shelfcast.functions.dates import iso_week_code
 from shelfcast.operators.features import (
     EVENT_FLAGS,
+    EXTREME_FEATURES,
     EXTREMES_SPAN,
     LAGS,
     MOMENTUM_LAG,
@@ -32,7 +33,9 @@ from shelfcast.sources.folders import materialize
 RECENT_ROWS = 53
 
 # The plan deepens with every step, so it is cut by a stored table this often.
-STEPS_PER_PASS = 12
+STEPS_PER_PASS = 4
+
+_STEP_FIELDS = "week_start date, lag_1w double, roll_mean_4w double, forecast_qty double"
 
 
 def _next_week_inputs() -> dict[str, Column]:
@@ -54,8 +57,8 @@ def _next_week_inputs() -> dict[str, Column]:
         spread = f"{total(rows, 'pow(y - recent[0], 2)')} - pow({total(rows, 'y - recent[0]')}, 2) / {n}"
         inputs[f"roll_mean_{rows}w"] = given(rows // 2, f"{total(rows, 'y')} / {n}")
         inputs[f"roll_std_{rows}w"] = given(rows // 2, f"sqrt(({spread}) / ({n} - 1))")
-    for extreme in ("min", "max"):
-        inputs[f"roll_{extreme}_{EXTREMES_SPAN}w"] = given(EXTREMES_SPAN // 2, f"array_{extreme}({latest(EXTREMES_SPAN)})")
+    for name, extreme in zip(EXTREME_FEATURES, ("array_min", "array_max"), strict=True):
+        inputs[name] = given(EXTREMES_SPAN // 2, f"{extreme}({latest(EXTREMES_SPAN)})")
     n = f"least(size(recent), {SLOPE_SPAN})"
     moment = total(SLOPE_SPAN, f"y * (({n} - 1) / 2 - age)")
     inputs[SLOPE_FEATURE] = given(SLOPE_MIN_ROWS, f"12 * {moment} / (pow({n}, 3) - {n})")
@@ -78,7 +81,7 @@ def _end_of_history(weekly: DataFrame, model: BoostedModel) -> DataFrame:
         "cast(history.y_true AS array<double>) AS recent",
         "history.week_code AS recent_weeks",
         *(f"history[0].{flag} AS prev_{flag}" for flag in EVENT_FLAGS),
-        "array() AS steps",
+        f"cast(array() AS array<struct<{_STEP_FIELDS}>>) AS steps",
     )
     return state.join(model.codes.select(*SERIES_KEY, *CODES), SERIES_KEY, "left")
 
@@ -99,7 +102,7 @@ def recursive_forecast(weekly: DataFrame, model: BoostedModel, horizon: int = 12
         "steps": F.concat("steps", F.array(result)),
     }
     for done in range(horizon):
-        if done and done % STEPS_PER_PASS == 0:
+        if done % STEPS_PER_PASS == 0:
             state = materialize(state)
         next_week = state.withColumn("week_start", F.date_add("week_start", 7)).withColumns(inputs)
         state = model.predict(next_week).withColumns(feedback).select(carried)

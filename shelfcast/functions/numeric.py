@@ -45,9 +45,14 @@ def percent(part: Column | str, whole: Column | str, digits: int = 1) -> Column:
     return round_half_up(F.try_divide(part, whole) * 100, digits)
 
 
+def cents(name: str) -> Column:
+    """An amount of money as a whole number of cents, which doubles add without error."""
+    return F.rint(F.col(name) * 100)
+
+
 def money_sum(name: str) -> Column:
-    """Aggregate: add amounts as whole cents, so the total is exact in any order of rows."""
-    return F.sum(F.rint(F.col(name) * 100)) / 100
+    """Aggregate: a total of money that is exact in any order of rows."""
+    return F.sum(cents(name)) / 100
 
 
 def decimal_sum(name: str) -> Column:

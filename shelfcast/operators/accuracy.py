@@ -60,7 +60,8 @@ def latest_forecasts(filed: DataFrame) -> DataFrame:
 def with_actuals(forecasts: DataFrame, weekly: DataFrame) -> DataFrame:
     """Add ``category`` and ``y_true``, and floor ``y_pred`` at 0. Forecasts for weeks without sales drop out."""
     actuals = weekly.select(*WEEKLY_KEY, "category", F.col("total_quantity").alias("y_true"))
-    return forecasts.withColumn("y_pred", at_least("y_pred", 0.0)).join(actuals, WEEKLY_KEY)
+    # Both sides grow with the data, and compress so well that their file size would invite a broadcast.
+    return forecasts.withColumn("y_pred", at_least("y_pred", 0.0)).join(actuals.hint("merge"), WEEKLY_KEY)
 
 
 def forecast_errors(filed: DataFrame, weekly: DataFrame) -> DataFrame:

@@ -49,6 +49,10 @@ _REQUIRED = (
 _REQUIRED_FINITE = ("unit_price", "unit_cost", "order_item_discount_rate")
 _REQUIRED_POSITIVE = ("order_item_quantity", "unit_price", "unit_cost")
 
+# A line id with this many rows is a flood. So many floods at most are broadcast; any more are joined.
+_FLOOD_ROWS = 10_000
+_FLOODS = 10_000
+
 
 def _line_rules() -> dict[str, Column]:
     """What a line must satisfy, in order, under the reason it is rejected for otherwise."""
@@ -102,11 +106,15 @@ def _repeats(lines: DataFrame, arrival: Sequence[str]) -> DataFrame:
 
     Ranking would put every sending of an id in one task. Instead the rows of repeated ids get a
     stored number, which also tells exact copies apart, and the first rows are joined away by it.
+    The rows of the few most repeated ids are found by broadcast, so they are never shuffled by id.
     """
-    repeated_ids = materialize(lines.groupBy("order_item_id").count().where("count > 1").drop("count"))
-    sendings = lines.join(repeated_ids, "order_item_id", "left_semi")
+    key = "order_item_id"
+    repeated = materialize(lines.groupBy(key).count().where("count > 1"))
+    floods = F.broadcast(repeated.where(F.col("count") >= _FLOOD_ROWS).orderBy(F.desc("count"), key).limit(_FLOODS))
+    others = lines.join(floods, key, "left_anti").join(repeated, key, "left_semi")
+    sendings = lines.join(floods, key, "left_semi").union(others)
     sendings = materialize(sendings.withColumn("_sending", F.monotonically_increasing_id()))
-    kept = first_per_key(sendings, ["order_item_id"], [*arrival, "_sending"])
+    kept = first_per_key(sendings, [key], [*arrival, "_sending"])
     return sendings.join(kept.select("_sending"), "_sending", "left_anti").drop("_sending")
 
 

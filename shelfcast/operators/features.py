@@ -128,8 +128,6 @@ def feature_matrix(weekly: DataFrame) -> DataFrame:
 def encode_categoricals(weekly: DataFrame) -> DataFrame:
     """One row per series, with gapless codes (``<name>_enc``) for its product, category and region."""
     series = materialize(weekly.select(*SERIES_KEY, "category").distinct())
-    codes = dense_codes(series, CATEGORICALS)
-    for name in CATEGORICALS:
-        own_codes = codes.where(F.col("attribute") == name).selectExpr(f"value AS {name}", f"code AS {name}_enc")
-        series = series.join(own_codes, name)
+    for name, codes in dense_codes(series, CATEGORICALS).items():
+        series = series.join(codes.toDF(name, f"{name}_enc"), name)
     return series.select(*SERIES_KEY, "category", *(f"{name}_enc" for name in CATEGORICALS))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import named
 from shelfcast.sources.folders import materialize
 
 
@@ -24,16 +23,22 @@ def top_rows(frame: DataFrame, count: int, order: Sequence[Column | str], rank_n
     return frame.orderBy(*order).limit(count).withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 
-def dense_codes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows (attribute, value, code) that number each text column's distinct values in sorted order, from 0.
+def dense_codes(frame: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """For each text column, its distinct ``value``s with a ``code`` that counts them in sorted order, from 0.
 
-    The values are sorted by range and numbered within each partition. Only the partitions' sizes
-    meet in a window, to give each partition its first code.
+    The values are sorted by range and numbered within each partition. One row per partition is
+    then fetched, to shift its numbers past those of the partitions before it.
     """
     values = frame.unpivot([], list(columns), "attribute", "value").distinct().orderBy("attribute", "value")
     numbered = materialize(values.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
-    parts = numbered.groupBy("attribute", "part").agg(*named(size=F.count("*"), first_id=F.min("id")))
-    first_code = F.sum("size").over(Window.partitionBy("attribute").orderBy("part")) - F.col("size")
-    shifts = parts.select("attribute", "part", (first_code - F.col("first_id")).alias("shift"))
-    code = (F.col("id") + F.col("shift")).cast("int")
-    return materialize(numbered.join(shifts, ["attribute", "part"]).select("attribute", "value", code.alias("code")))
+    parts = sorted(numbered.groupBy("attribute", "part").agg(F.count("*"), F.min("id")).collect())
+    codes = {}
+    for name in columns:
+        shifts, next_code = [], 0
+        for _, part, size, first_id in (row for row in parts if row.attribute == name):
+            shifts += [part, next_code - first_id]
+            next_code += size
+        shift = F.create_map(*map(F.lit, shifts)).cast("map<int, bigint>")[F.col("part")]
+        code = (F.col("id") + shift).cast("int").alias("code")
+        codes[name] = numbered.where(F.col("attribute") == name).select("value", code)
+    return codes

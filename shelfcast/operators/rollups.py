@@ -88,13 +88,6 @@ def monthly_sku(fact: DataFrame, products: DataFrame) -> DataFrame:
     return with_product(totals, products).select(schemas.MONTHLY.names)
 
 
-def affected_days(fact: DataFrame, changed_lines: DataFrame, changed_products: DataFrame) -> DataFrame:
-    """The (order_date, product_id, region) whose totals change with some lines and product rows."""
-    day = ["order_date", *SERIES_KEY]
-    product_days = fact.join(changed_products, "product_id", "left_semi").select(day)
-    return changed_lines.select(day).union(product_days).distinct()
-
-
 def fill_missing_weeks(weekly: DataFrame) -> DataFrame:
     """Give each series every Monday from its first sale to its last, with zeros where nothing sold.
 
@@ -149,16 +142,3 @@ def reconcile(fact: DataFrame, products: DataFrame, weekly: DataFrame, monthly:
         *(money_sum(name).alias(name) for name in ["fact_revenue", "weekly_revenue", "monthly_revenue"]),
     )
     return totals.where("fact_lines > 0")
-
-
-def weekly_restatements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The fresh weekly rows that would add a key ('insert') or change one ('update'), old beside new."""
-    values = F.struct(*(name for name in schemas.WEEKLY.names if name not in WEEKLY_KEY))
-    old, new = stored.select(*WEEKLY_KEY, values.alias("old")), fresh.select(*WEEKLY_KEY, values.alias("new"))
-    changed = new.join(old, WEEKLY_KEY, "left").where("old IS DISTINCT FROM new")
-    shown = {"quantity": "total_quantity", "revenue": "total_revenue", "order_count": "order_count"}
-    return changed.select(
-        *WEEKLY_KEY,
-        F.when(F.isnull("old"), "insert").otherwise("update").alias("action"),
-        *(F.col(side)[name].alias(f"{side}_{label}") for label, name in shown.items() for side in ("old", "new")),
-    )

@@ -88,6 +88,7 @@ class Plan:
     """What the job found: ``costs`` has each series' policy and costs per scenario, ``savings`` one row."""
 
     backtests: Backtests
+    model_summary: DataFrame
     costs: DataFrame
     savings: DataFrame
 
@@ -113,7 +114,9 @@ def forecast_ahead(
     write_csv(recursive_forecast(weekly, model, horizon), output_path)
 
 
-def backtest_models(weekly: DataFrame, holiday_weeks: DataFrame | None, options: PlanOptions = PlanOptions()) -> Backtests:
+def backtest_models(
+    weekly: DataFrame, holiday_weeks: DataFrame | None, options: PlanOptions = PlanOptions()
+) -> Backtests:
     """Fit the forecasters side by side on stored weekly demand, each on its own training rows.
 
     The boosted model is scored one week ahead and the others over their whole test span, so its
@@ -192,13 +195,14 @@ def run_plan(spark: SparkSession, paths: PlanPaths, options: PlanOptions = PlanO
         lambda: write_model_comparison(backtests.metrics, paths.results),
         lambda: materialize(impact.scenario_costs(inventory.inventory_policy(inputs, catalog, options.assumptions))),
     )
-    plan = Plan(backtests, costs, materialize(impact.impact_summary(costs, FITTED_MODELS)))
+    savings = materialize(impact.impact_summary(costs, FITTED_MODELS))
+    plan = Plan(backtests, summary, costs, savings)
 
     log.info("Writing the results under %s", paths.output)
     by_series = impact.impact_by_series(costs)
     heatmap = views.cost_heatmap(by_series, weekly)
-    results = {**reports.policy_tables(costs), reports.IMPACT_SUMMARY: plan.savings, reports.IMPACT_BY_SERIES: by_series}
-    dashboard = reports.dashboard_tables(weekly, backtests.forecasts, summary, heatmap, plan.savings, FITTED_MODELS)
+    results = {reports.IMPACT_SUMMARY: savings, reports.IMPACT_BY_SERIES: by_series, **reports.policy_tables(costs)}
+    dashboard = reports.dashboard_tables(weekly, backtests.forecasts, summary, heatmap, savings, FITTED_MODELS)
     run_together(
         spark, lambda: write_csv_tables(results, paths.results), lambda: write_csv_tables(dashboard, paths.dashboard)
     )

@@ -5,7 +5,6 @@ number. ``refresh_aggregates`` restates the weeks and months that the stamped ro
 marks the load done. Either half can be repeated, so a load that was stopped is just started again.
 """
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.columns import named
 from shelfcast.operators import cleaning, rollups
+from shelfcast.operators.restatement import Restatement, weekly_changes
 from shelfcast.schemas import INT, MONTHLY_KEY, WEEKLY_KEY, schema_of
 from shelfcast.session import run_together
 from shelfcast.sources import folders
@@ -55,24 +55,26 @@ class Warehouse:
 
     def store_lines(self, extract: Extract) -> None:
         """Replace the staging table, and append the extract's new products, markets and lines."""
-        staging = f"{self.root}/{STAGING}"
-        writes = [partial(extract.lines.write.parquet, staging, mode="overwrite")]
+        lines, arrival, staging = extract.lines, extract.arrival, f"{self.root}/{STAGING}"
+        writes = [partial(lines.write.parquet, staging, mode="overwrite")]
         if extract.malformed is not None:
-            writes.append(partial(extract.malformed.write.parquet, f"{self.root}/{MALFORMED}", mode="overwrite"))
-        run_together(self.spark, *writes)
-
-        staged, arrival = self.spark.read.schema(extract.lines.schema).parquet(staging), extract.arrival
+            # Text is parsed into staging first, so that the three tables below need not parse it again.
+            set_aside = partial(extract.malformed.write.parquet, f"{self.root}/{MALFORMED}", mode="overwrite")
+            run_together(self.spark, writes.pop(), set_aside)
+            lines = self.spark.read.schema(lines.schema).parquet(staging)
         load_no = self._open_load()
         run_together(
             self.spark,
-            lambda: self.append_lines(cleaning.fact_order_lines(staged, arrival), load_no),
-            lambda: self.append_products(cleaning.dim_products(staged, arrival), load_no),
-            lambda: self.geography.append_new_keys(cleaning.dim_geography(staged, arrival)),
+            lambda: self.append_lines(cleaning.fact_order_lines(lines, arrival), load_no),
+            lambda: self.append_products(cleaning.dim_products(lines, arrival), load_no),
+            lambda: self.geography.append_new_keys(cleaning.dim_geography(lines, arrival)),
+            *writes,
         )
 
     def append_lines(self, lines: DataFrame, load_no: int) -> None:
         """Append the clean lines whose id is not stored yet."""
-        self.fact.append_new_keys(lines.withColumns({"load_no": F.lit(load_no), "order_year": F.year("order_date")}))
+        stamped = lines.withColumns({"load_no": F.lit(load_no), "order_year": F.year("order_date")})
+        self.fact.append_new_keys(stamped, ordered_by="order_item_id")
 
     def append_products(self, products: DataFrame, load_no: int) -> None:
         """Append the products that are not stored yet."""
@@ -84,39 +86,27 @@ class Warehouse:
         # A refresh that died may have swapped only some partitions, so its stored rows can't be trusted.
         interrupted = folders.exists(self.spark, self._marker(load_no, "refreshing"))
         folders.touch(self.spark, self._marker(load_no, "refreshing"))
-        fact, products = self.fact.read(), self.products.read()
-        from_scratch = interrupted or not (self.weekly.exists() and self.monthly.exists())
-        days = None if from_scratch else self._affected_days()
-
-        def refresh(table: StoredTable, with_period: Callable, roll_up: Callable) -> None:
-            if days is None:
-                table.overwrite(roll_up(fact, products))
-            else:
-                keys = with_period(days)
-                table.replace_keys(keys, roll_up(with_period(fact).join(keys, table.key, "left_semi"), products))
-
-        run_together(
-            self.spark,
-            partial(refresh, self.weekly, rollups.with_week, rollups.weekly_demand),
-            partial(refresh, self.monthly, rollups.with_month, rollups.monthly_sku),
-        )
+        if self.weekly.exists() and self.monthly.exists() and not interrupted:
+            with folders.scratch_scope(self.spark):
+                pending = self._pending()
+                run_together(
+                    self.spark,
+                    lambda: self.weekly.replace_keys(*pending.weeks()),
+                    lambda: self.monthly.replace_keys(*pending.months()),
+                )
+        else:
+            fact, products = self.fact.read(), self.products.read()
+            run_together(
+                self.spark,
+                lambda: self.weekly.overwrite(rollups.weekly_demand(fact, products)),
+                lambda: self.monthly.overwrite(rollups.monthly_sku(fact, products)),
+            )
         folders.touch(self.spark, self._marker(load_no, "done"))
 
-    def pending_restatements(self) -> DataFrame:
+    def pending_weekly_changes(self) -> DataFrame:
         """What the next refresh will add to or change in weekly demand, old beside new."""
-        weeks = rollups.with_week(self._affected_days())
-        lines = rollups.with_week(self.fact.read()).join(weeks, WEEKLY_KEY, "left_semi")
-        stored = self.weekly.read().join(weeks, WEEKLY_KEY, "left_semi")
-        return rollups.weekly_restatements(stored, rollups.weekly_demand(lines, self.products.read()))
-
-    def _affected_days(self) -> DataFrame:
-        """The (order_date, product_id, region) that the aggregates don't reflect yet.
-
-        Those are the days of the open load's lines, and all days of the products that it first described.
-        """
-        is_new = F.col("load_no") == self._open_load()
-        fact = self.fact.read()
-        return folders.materialize(rollups.affected_days(fact, fact.where(is_new), self.products.read().where(is_new)))
+        weeks, fresh = self._pending().weeks()
+        return weekly_changes(self.weekly.read().join(weeks, WEEKLY_KEY, "left_semi"), fresh)
 
     def export(self, folder: str) -> None:
         """Write the five clean tables as headed CSV; the aggregates sorted by period, product and region."""
@@ -139,6 +129,11 @@ class Warehouse:
             counts.append(rows.agg(*named(table_name=F.lit(name), row_count=count)))
         return reduce(lambda left, right: left.union(right), counts)
 
+    def _pending(self) -> Restatement:
+        """What the open load has stored and the aggregates don't reflect yet."""
+        fact, products, is_new = self.fact.read(), self.products.read(), F.col("load_no") == self._open_load()
+        return Restatement.of(fact, products, fact.where(is_new), products.where(is_new))
+
     def _marker(self, load_no: int | str, state: str) -> str:
         return f"{self.root}/_loads/{load_no}.{state}"
 

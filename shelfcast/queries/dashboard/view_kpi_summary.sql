@@ -2,7 +2,8 @@
 SELECT
     unnest(['Total Annual Savings', 'Overstock Cost Savings', 'Stockout Cost Savings', 'Baseline Annual Inv. Cost',
         'Improved Annual Inv. Cost']) AS kpi,
-    unnest([total_annual_savings, overstock_savings, stockout_savings, total_cost_baseline, total_cost_improved]) AS value,
+    unnest([total_annual_savings, overstock_savings, stockout_savings, total_cost_baseline,
+        total_cost_improved]) AS value,
     'currency' AS format,
     unnest([printf('%.1f%% cost reduction', savings_pct), 'Lower safety stock from better forecasting',
         'Fewer lost sales events', 'Using Incumbent', 'Using Challenger']) AS note

@@ -30,8 +30,8 @@ __all__ = [
     "holiday_weeks",
 ]
 
-# Copies of earlier values first, then the statistics of them.
-_HISTORY = [*LAG_FEATURES, *EXTREME_FEATURES, "yoy_qty", *ROLLING_FEATURES, SLOPE_FEATURE, "yoy_growth", "demand_momentum"]
+_EARLIER_VALUES = [*LAG_FEATURES, *EXTREME_FEATURES, "yoy_qty"]
+_HISTORY = [*_EARLIER_VALUES, *ROLLING_FEATURES, SLOPE_FEATURE, "yoy_growth", "demand_momentum"]
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,8 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the boosted model can use, split at one date, with the signals of the week before."""
     rows = complete_rows(features.feature_matrix(weekly_demand(spark, data_dir)))
-    return splits.global_time_split(materialize(rows.select(*SERIES_KEY, "week_start", "total_quantity", *PREVIOUS_SIGNALS)))
+    rows = rows.select(*SERIES_KEY, "week_start", "total_quantity", *PREVIOUS_SIGNALS)
+    return splits.global_time_split(materialize(rows))
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

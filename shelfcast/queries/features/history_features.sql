@@ -16,8 +16,8 @@ SELECT earlier.*,
     if(len(past) >= 2, list_min(past[:4]), NULL) AS roll_min_4w,
     if(len(past) >= 2, list_max(past[:4]), NULL) AS roll_max_4w,
     least(len(past), 8) AS points,
-    if(points >= 3, list_sum([value * (points + 1 - 2 * age) FOR value, age IN past[:8]]) * 6 / (points ** 3 - points), NULL)
-        AS trend_slope_8w,
+    list_sum([value * (points + 1 - 2 * age) FOR value, age IN past[:8]]) AS moment,
+    if(points >= 3, 6 * moment / (points ** 3 - points), NULL) AS trend_slope_8w,
     yoy_qty,
     (y - yoy_qty) / nullif(yoy_qty, 0) AS yoy_growth,
     (y - past[4]) / nullif(past[4], 0) AS demand_momentum

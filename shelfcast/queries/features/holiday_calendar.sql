@@ -6,8 +6,9 @@ WITH days AS (
     FROM fact_order_lines
 ), rules (holiday, rule, lower_window, upper_window) AS (
     VALUES ('New Year''s Day', 'Jan 01', -1, 1), ('MLK Day', 'Jan Mon 3', 0, 0), ('Presidents Day', 'Feb Mon 3', 0, 0),
-        ('Memorial Day', 'May Mon last', -1, 0), ('Independence Day', 'Jul 04', -1, 2), ('Labor Day', 'Sep Mon 1', -1, 0),
-        ('Thanksgiving', 'Nov Thu 4', -2, 1), ('Black Friday', 'after Nov Thu 4', 0, 3), ('Christmas', 'Dec 25', -3, 1)
+        ('Memorial Day', 'May Mon last', -1, 0), ('Independence Day', 'Jul 04', -1, 2),
+        ('Labor Day', 'Sep Mon 1', -1, 0), ('Thanksgiving', 'Nov Thu 4', -2, 1),
+        ('Black Friday', 'after Nov Thu 4', 0, 3), ('Christmas', 'Dec 25', -3, 1)
 ), described AS (
     SELECT ds, unnest([
         strftime(ds, '%b %d'),

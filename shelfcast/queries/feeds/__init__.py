@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import enrichment
 from shelfcast.plans.warehouse import MALFORMED
-from shelfcast.sources.folders import new_folder, output_folder
+from shelfcast.sources.folders import output_folder, scratch_folder
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.order_files import read_order_files, restore_files
 
-__all__ = ["scan_orders_csv", "order_calendar", "shipping_lateness", "source_line_economics"]
+__all__ = ["scan_orders_csv", "malformed_order_lines", "order_calendar", "shipping_lateness", "source_line_economics"]
 
 
 def restored_order_files(spark: SparkSession, data_dir: str) -> str:
     """Lay the archived CSV lines out as files, and return their folder."""
-    folder = new_folder(spark, "order-files")
+    folder = f"{scratch_folder(spark)}/order_files"
     restore_files(read_input(spark, data_dir, "order_csv_lines"), folder)
     return folder
 
@@ -25,6 +25,11 @@ def scan_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return extract.lines.drop("file_position")
 
 
+def malformed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the archived order files that cannot be read, to send back to the depot."""
+    return read_order_files(spark, restored_order_files(spark, data_dir)).malformed
+
+
 def _partner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.with_order_date(read_input(spark, data_dir, "partner_orders"))
 

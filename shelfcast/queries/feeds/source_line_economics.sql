@@ -1,6 +1,7 @@
 WITH invoiced AS (
     SELECT order_item_id,
-        round(try_cast(unit_price AS DECIMAL(20, 8)) * (1 - try_cast(order_item_discount_rate AS DECIMAL(12, 8))), 2) AS paid,
+        try_cast(order_item_discount_rate AS DECIMAL(12, 8)) AS discount,
+        round(try_cast(unit_price AS DECIMAL(20, 8)) * (1 - discount), 2) AS paid,
         paid * order_item_quantity AS total,
         round((paid - try_cast(unit_cost AS DECIMAL(20, 8))) * order_item_quantity, 2) AS profit
     FROM partner_orders

@@ -7,7 +7,8 @@ WITH sized AS (
     FROM policy_cases JOIN product_terms USING (product_id)
 ), costed AS (
     SELECT *,
-        round((avg_weekly_demand * lead_time_weeks + safety_stock_units)::DECIMAL(38, 9), 1)::DOUBLE AS reorder_point_units,
+        round((avg_weekly_demand * lead_time_weeks + safety_stock_units)::DECIMAL(38, 9), 1)::DOUBLE
+            AS reorder_point_units,
         safety_stock_units * unit_cost * holding_rate AS overstock_cost,
         round(overstock_cost::DECIMAL(38, 8), 2) AS holding,
         if(eoq_units > 0, round((50 * annual_demand / eoq_units)::DECIMAL(38, 9), 2), 0) AS ordering,

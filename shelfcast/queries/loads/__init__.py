@@ -93,6 +93,6 @@ def upsert_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = _warehouse(spark, output_dir)
     warehouse.load(Extract(read_input(spark, data_dir, "raw_orders")))
     warehouse.store_lines(_all_later_orders(spark, data_dir))
-    restated = materialize(warehouse.pending_restatements())
+    restated = materialize(warehouse.pending_weekly_changes())
     warehouse.refresh_aggregates()
     return restated

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import holidays, rollups
+from shelfcast.operators import accuracy, holidays, rollups
+from shelfcast.operators.comparison import FITTED_MODELS
 from shelfcast.operators.inventory import SCENARIOS, Assumptions, matched_series, side_by_side
 from shelfcast.plans.planning import (
     Backtests,
@@ -19,7 +20,7 @@ from shelfcast.sources.flat_files import write_csv
 from shelfcast.sources.folders import materialize, materialize_all, output_folder
 from shelfcast.sources.inputs import input_path, read_input
 
-__all__ = ["end_to_end_savings", "resume_from_weekly", "model_comparison"]
+__all__ = ["end_to_end_savings", "resume_from_weekly", "model_comparison", "like_for_like_accuracy"]
 
 
 def _paths(spark: SparkSession, data_dir: str, output_dir: str | None) -> PlanPaths:
@@ -68,3 +69,12 @@ def _backtests(spark: SparkSession, data_dir: str) -> Backtests:
 def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit all four forecasters, write their metrics, and rank them against the two baselines."""
     return write_model_comparison(_backtests(spark, data_dir).metrics, output_folder(spark, output_dir))
+
+
+def like_for_like_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four fitted forecasters' pooled accuracy on only the weeks that all of them forecast.
+
+    In ``model_comparison`` each has its own series and test weeks, and some of those are harder than others.
+    """
+    shared = accuracy.shared_weeks(_backtests(spark, data_dir).forecasts, list(FITTED_MODELS.notes))
+    return accuracy.pooled_metrics(shared).drop(*SERIES_KEY, "category")

@@ -3,6 +3,9 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from shelfcast.session import run_together
 
 log = logging.getLogger(__name__)
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,6 +52,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new, unused path."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -76,18 +90,41 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, so that a long-running job leaves none."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make an empty folder in the shared one. It lasts until its ``scratch_scope``, or else the application, ends."""
+    path = new_folder(spark, "scratch")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    if (made := _made_in_scope.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        made.append(path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table in the shared folder, and read that instead.
+    """Compute ``frame`` once into a Parquet table in a ``scratch_folder``, and read that instead.
 
     The table survives the loss of executors, later steps read only the columns they need, and Spark
-    decides on broadcasts from its measured size. It is removed when the application ends.
+    decides on broadcasts from its measured size.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
-    frame.write.mode("errorifexists").parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    path = scratch_folder(frame.sparkSession)
+    frame.write.parquet(path, mode="append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -1,5 +1,7 @@
 """Running a job over a stream of Parquet deliveries, and replaying a stored table as such a stream."""
 
+import uuid
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfcast.session import run_together
+from shelfcast.sources import folders
+
 # Bounds the work of one micro-batch after a long outage.
 MAX_FILES_PER_DELIVERY = 10_000
 
@@ -35,7 +40,12 @@ def start(job: StreamJob, inbox: str, interval: str | None = None) -> StreamingQ
     """
     rows = job.spark.readStream.schema(job.schema).option("maxFilesPerTrigger", MAX_FILES_PER_DELIVERY).parquet(inbox)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    sink = job.prepare(rows).writeStream.foreachBatch(job.apply).trigger(**trigger)
+
+    def take_in(delivered: DataFrame, delivery: int) -> None:
+        with folders.scratch_scope(job.spark):
+            job.apply(delivered, delivery)
+
+    sink = job.prepare(rows).writeStream.foreachBatch(take_in).trigger(**trigger)
     return sink.option("checkpointLocation", f"{job.root}/_checkpoint").start()
 
 
@@ -46,7 +56,10 @@ def replay(job: StreamJob, table: DataFrame, sequence: str, deliveries: int = 3)
     """
     first, last = table.agg(F.zeroifnull(F.min(sequence)), F.zeroifnull(F.max(sequence))).first()
     width = (last - first) // deliveries + 1
-    inbox = f"{job.root}/_replayed"
-    for low in range(first, last + 1, width):
-        table.where(F.col(sequence).between(low, min(low + width - 1, last))).write.parquet(inbox, mode="append")
-        start(job, inbox).awaitTermination()
+    lows = range(first, last + 1, width)
+    waiting, inbox = f"{job.root}/_waiting", f"{job.root}/replayed"
+    parts = {uuid.uuid4().hex: table.where(F.col(sequence).between(low, min(low + width - 1, last))) for low in lows}
+    run_together(job.spark, *(partial(rows.write.parquet, f"{waiting}/{name}") for name, rows in parts.items()))
+    for name in parts:
+        folders.move(job.spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        start(job, f"{inbox}/*").awaitTermination()

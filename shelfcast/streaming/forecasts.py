@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators import accuracy
+from shelfcast.operators.accuracy import REVISION_ORDER
 from shelfcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, INT, STRING, schema_of
 from shelfcast.sources.folders import is_complete, materialize
 from shelfcast.sources.stored_table import StoredTable
@@ -15,10 +16,6 @@ _ACCURACY = schema_of(model=STRING, week_start=DATE, n_series=BIGINT, mape=DOUBL
 _KEY = ["model", "week_start"]
 
 
-def _with_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("year", F.year("week_start"))
-
-
 class ForecastAccuracy:
     """Each forecaster's accuracy week by week, against a fixed table of ``weekly`` demand.
 
@@ -31,7 +28,7 @@ class ForecastAccuracy:
     def __init__(self, spark: SparkSession, root: str, weekly: DataFrame) -> None:
         self.spark, self.root, self._weekly = spark, root, weekly
         self._scored = VersionedTable(
-            spark, f"{root}/forecasts", _SCORED, FORECAST_KEY, accuracy.REVISION_ORDER, latest_wins=True
+            spark, f"{root}/forecasts", _SCORED, FORECAST_KEY, REVISION_ORDER, latest_wins=True, ordered_by="week_start"
         )
         self._accuracy = StoredTable(spark, f"{root}/accuracy", _ACCURACY, _KEY, partition="year")
 
@@ -41,14 +38,14 @@ class ForecastAccuracy:
     def apply(self, rows: DataFrame, delivery: int) -> None:
         # A repeated delivery may have died while swapping partitions of the accuracy table.
         repeated = self._scored.has_seen(delivery)
-        self._scored.record(materialize(accuracy.with_actuals(accuracy.latest_forecasts(rows), self._weekly)), delivery)
-        scored = self._scored.current()
+        filed = materialize(accuracy.with_actuals(accuracy.latest_forecasts(rows), self._weekly))
+        self._scored.record(filed, delivery)
+        scores = accuracy.weekly_accuracy(self._scored.current()).withColumn("year", F.year("week_start"))
         if repeated or not is_complete(self.spark, self._accuracy.path):
-            self._accuracy.overwrite(_with_year(accuracy.weekly_accuracy(scored)))
-            return
-        weeks = materialize(self._scored.changes(delivery).select(_KEY).distinct())
-        restated = accuracy.weekly_accuracy(scored.join(weeks, _KEY, "left_semi"))
-        self._accuracy.replace_keys(_with_year(weeks), _with_year(restated))
+            self._accuracy.overwrite(scores)
+        else:
+            touched = materialize(filed.select(_KEY).distinct())
+            self._accuracy.upsert(scores.join(touched, _KEY, "left_semi"))
 
     def result(self) -> DataFrame:
         return self._accuracy.read().drop("year")

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.columns import named
-from shelfcast.functions.numeric import percent
+from shelfcast.functions.numeric import cents, percent
 from shelfcast.operators import cleaning, rollups
 from shelfcast.operators.cleaning import ARRIVAL
 from shelfcast.operators.features import DISRUPTION_LATE_PCT
+from shelfcast.operators.restatement import Restatement
 from shelfcast.plans.warehouse import weekly_table
-from shelfcast.schemas import BIGINT, WEEKLY_KEY, schema_of
+from shelfcast.schemas import BIGINT, schema_of
 from shelfcast.session import run_together
-from shelfcast.sources.folders import is_complete, materialize
+from shelfcast.sources.folders import is_complete
 from shelfcast.streaming.versions import VersionedTable
 
 SPAN_WEEKS = 12
@@ -27,7 +28,8 @@ SPAN_WEEKS = 12
 def _line_table(spark: SparkSession, root: str, columns: Sequence[str]) -> VersionedTable:
     """The first valid sending of every line, in only the fact columns that a job needs."""
     fields = [field for field in schemas.FACT if field.name in ("order_item_id", *columns)]
-    return VersionedTable(spark, f"{root}/lines", schema_of(*fields, ingest_seq=BIGINT), ["order_item_id"], ARRIVAL)
+    schema = schema_of(*fields, ingest_seq=BIGINT)
+    return VersionedTable(spark, f"{root}/lines", schema, ["order_item_id"], ARRIVAL, ordered_by="order_item_id")
 
 
 def _clean(rows: DataFrame, table: VersionedTable) -> DataFrame:
@@ -46,6 +48,16 @@ def _accumulate(path: str, changes: DataFrame, key: list[str], delivery: int) ->
     return reader.parquet(f"{path}/{delivery % 2}")
 
 
+def _sliding_spans(weeks: DataFrame) -> DataFrame:
+    """Count each category's weekly totals in the twelve spans that hold the week. Lines are never copied."""
+    starts = F.sequence(F.date_sub("week_start", 7 * (SPAN_WEEKS - 1)), "week_start", F.expr("INTERVAL 7 DAYS"))
+    return (
+        weeks.withColumn("window_start", F.explode(starts))
+        .groupBy("category", "window_start", F.date_add("window_start", 7 * SPAN_WEEKS).alias("window_end"))
+        .agg(*named(order_lines=F.sum("order_lines"), units=F.sum("units"), revenue=F.sum("cents") / 100))
+    )
+
+
 class FactIngest:
     """The clean fact table, with one row per line id."""
 
@@ -91,11 +103,9 @@ class WeeklyDemand:
         fact, products = self._lines.current(), self._products.current()
         if repeated or not is_complete(self.spark, self._weekly.path):
             self._weekly.overwrite(rollups.weekly_demand(fact, products))
-            return
-        days = rollups.affected_days(fact, self._lines.changes(delivery), self._products.changes(delivery))
-        weeks = rollups.with_week(materialize(days))
-        lines = rollups.with_week(fact).join(weeks, WEEKLY_KEY, "left_semi")
-        self._weekly.replace_keys(weeks, rollups.weekly_demand(lines, products))
+        else:
+            changes = self._lines.changes(delivery), self._products.changes(delivery)
+            self._weekly.replace_keys(*Restatement.of(fact, products, *changes).weeks())
 
     def result(self) -> DataFrame:
         return self._weekly.read()
@@ -116,22 +126,15 @@ class CategorySpans:
     def apply(self, rows: DataFrame, delivery: int) -> None:
         self._lines.record(rows, delivery)
         sign = F.col("sign")
-        by_product = rollups.with_week(self._lines.changes(delivery)).groupBy("product_id", "week_start").agg(
-            *named(
-                order_lines=F.sum(sign),
-                units=F.sum(sign * F.col("quantity")),
-                cents=F.sum(sign * F.rint(F.col("line_total") * 100)),
-            )
+        measures = named(
+            order_lines=F.sum(sign),
+            units=F.sum(sign * F.col("quantity")),
+            cents=F.sum(sign * cents("line_total")),
         )
+        by_product = rollups.with_week(self._lines.changes(delivery)).groupBy("product_id", "week_start").agg(*measures)
         changes = rollups.with_product(by_product, self._products).drop("product_id", "product_name")
         weeks = _accumulate(f"{self.root}/totals", changes, ["category", "week_start"], delivery)
-        # Only the weekly totals are copied into their twelve spans, never the lines.
-        starts = F.sequence(F.date_sub("week_start", 7 * (SPAN_WEEKS - 1)), "week_start", F.expr("INTERVAL 7 DAYS"))
-        spans = weeks.where("order_lines > 0").withColumn("window_start", F.explode(starts))
-        totals = spans.groupBy("category", "window_start", F.date_add("window_start", 7 * SPAN_WEEKS).alias("window_end")).agg(
-            *named(order_lines=F.sum("order_lines"), units=F.sum("units"), revenue=F.sum("cents") / 100)
-        )
-        totals.write.parquet(f"{self.root}/spans", mode="overwrite")
+        _sliding_spans(weeks.where("order_lines > 0")).write.parquet(f"{self.root}/spans", mode="overwrite")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/spans")

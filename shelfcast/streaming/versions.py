@@ -7,6 +7,7 @@ which makes a repeated delivery harmless.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import gt, lt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from shelfcast.functions.columns import sort_key
 from shelfcast.operators.ranking import first_per_key
 from shelfcast.schemas import BIGINT, STRING, schema_of
 from shelfcast.sources import folders
-from shelfcast.sources.stored_table import read_if_written
+from shelfcast.sources.stored_table import read_if_written, rows_with_keys
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,7 @@ class VersionedTable:
     """Rows of ``schema``, of which the least ``version`` wins each ``key`` (the greatest if ``latest_wins``).
 
     A row that beats a stored one is filed as a revision and names the version that it supersedes.
+    ``ordered_by`` is a key column by which old files can be skipped; see ``rows_with_keys``.
     """
 
     spark: SparkSession
@@ -32,6 +34,7 @@ class VersionedTable:
     key: list[str]
     version: Sequence[str]
     latest_wins: bool = False
+    ordered_by: str | None = None
 
     def has_seen(self, delivery: int) -> bool:
         """Whether the delivery has stored any row."""
@@ -39,15 +42,15 @@ class VersionedTable:
 
     def record(self, rows: DataFrame, delivery: int) -> None:
         """Store the rows of a delivery that bring a new key or beat the stored version."""
-        order, best = (F.desc, F.max) if self.latest_wins else (F.asc, F.min)
-        version, stored_version = sort_key(self.version), F.col("supersedes")
+        order, best, beats = (F.desc, F.max, gt) if self.latest_wins else (F.asc, F.min, lt)
+        earlier = self._rows().where(F.col("delivery") < delivery)
+        rivals = rows_with_keys(earlier, rows, self.key, self.ordered_by) if delivery else earlier.limit(0)
+        holders = rivals.groupBy(self.key).agg(best("_version").alias("supersedes"))
         candidates = first_per_key(rows, self.key, [order(name) for name in self.version])
-        earlier = self._rows().where(F.col("delivery") < delivery).join(candidates, self.key, "left_semi")
-        holders = earlier.groupBy(self.key).agg(best(version).alias("supersedes"))
-        beats = version > stored_version if self.latest_wins else version < stored_version
-        winners = candidates.join(holders, self.key, "left").where(stored_version.isNull() | beats)
-        kind = F.when(stored_version.isNull(), "new").otherwise("revision")
-        winners = winners.select(*self.schema.names, "supersedes", kind.alias("kind"), F.lit(delivery).alias("delivery"))
+        holder = F.col("supersedes")
+        kind = F.when(holder.isNull(), "new").when(beats(sort_key(self.version), holder), "revision")
+        filed = candidates.join(holders, self.key, "left").withColumns({"kind": kind, "delivery": F.lit(delivery)})
+        winners = filed.where(F.isnotnull("kind")).select(*self.schema.names, "supersedes", "kind", "delivery")
         writer = winners.write.partitionBy("kind", "delivery").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 

@@ -13,8 +13,9 @@ from tests.builders import NAN, column, monday, table, tuples, weekly_demand
 
 
 def scored(spark, rows):
-    layout = "model string, week_start date, y_true bigint, y_pred double, product_id string, region string, category string"
-    return table(spark, layout, [(model, monday(week), *pair, "hose", "North", "Garden") for model, week, *pair in rows])
+    dated = [(model, monday(week), *pair) for model, week, *pair in rows]
+    weeks = table(spark, "model string, week_start date, y_true bigint, y_pred double", dated)
+    return weeks.selectExpr("*", "'hose' AS product_id", "'North' AS region", "'Garden' AS category")
 
 
 def summary(spark, **mapes):
@@ -26,7 +27,8 @@ def test_metrics_by_hand(spark):
     rows = scored(spark, [("A", 0, 0, 5.0), ("A", 1, 10, 8.0), ("A", 2, 20, 25.0)])
     for metrics in (accuracy.series_accuracy(rows), accuracy.pooled_metrics(rows)):
         assert tuples(metrics, "mape", "rmse", "residual_std")[0] == pytest.approx((22.5, 4.2426, 3.2998), abs=1e-4)
-    assert tuples(accuracy.series_residual_stats(rows), "residual_std", "mae")[0] == pytest.approx((4.0415, 4), abs=1e-4)
+    (spread,) = tuples(accuracy.series_residual_stats(rows), "residual_std", "mae")
+    assert spread == pytest.approx((4.0415, 4), abs=1e-4)
 
 
 def test_the_latest_usable_version_of_a_forecast_counts(spark):
@@ -42,7 +44,8 @@ def test_the_latest_usable_version_of_a_forecast_counts(spark):
     ]
     rows = [(number, "A", "hose", "North", monday(week), *rest) for number, week, *rest in filings * 2]
     errors = accuracy.forecast_errors(table(spark, schemas.FILED_FORECASTS, rows), weekly_demand(spark, hose=[10] * 3))
-    assert tuples(errors, "week_start", "y_pred", "residual") == [(monday(0), 1, 9), (monday(1), 0, 10), (monday(2), 5, 5)]
+    weeks = tuples(errors, "week_start", "y_pred", "residual")
+    assert weeks == [(monday(0), 1, 9), (monday(1), 0, 10), (monday(2), 5, 5)]
 
 
 def test_only_shared_weeks_are_compared_and_a_tie_keeps_the_baseline(spark):

@@ -67,7 +67,8 @@ def test_every_invalid_line_is_rejected_for_its_first_reason(spark):
 
 def test_lines_that_only_look_invalid_stay(spark):
     odd = {"late_delivery_risk": None, "order_item_profit_ratio": NAN, "product_name": None}
-    fact = cleaning.fact_order_lines(raw_orders(spark, {"order_status": "cancelled"}, {"order_status": "Cancelled "}, odd))
+    raw = raw_orders(spark, {"order_status": "cancelled"}, {"order_status": "Cancelled "}, odd)
+    fact = cleaning.fact_order_lines(raw)
     assert tuples(fact, "order_item_id", "late_delivery_risk", "profit_ratio") == [
         (1, 0, 0.3333),
         (2, 0, 0.3333),

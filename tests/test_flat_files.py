@@ -38,7 +38,8 @@ def test_weekly_demand_may_lack_discount_and_lateness_but_nothing_else(spark, tm
 
 def test_a_catalog_saved_by_a_spreadsheet_is_read(spark, tmp_path):
     path = tmp_path / "catalog.csv"
-    path.write_bytes('product_id,buyer,product_name,unit_cost\r\nhose,Sam,"Hose, 12"" wide",2.5\r\n'.encode("utf-8-sig"))
+    text = 'product_id,buyer,product_name,unit_cost\r\nhose,Sam,"Hose, 12"" wide",2.5\r\n'
+    path.write_bytes(text.encode("utf-8-sig"))
     assert tuples(read_catalog(spark, str(path))) == [("hose", 'Hose, 12" wide', None, None, 2.5, None, None, None)]
 
 
@@ -51,7 +52,8 @@ def test_a_mistyped_value_is_an_error_and_not_a_default(spark, tmp_path):
 
 def test_a_matrix_keeps_labels_apart_that_clash_as_headers(spark, tmp_path):
     labels = ["Sports", "sports", "Sports ", "week", "a.b`c", ""]
-    cells = table(spark, "week int, label string, units bigint", [(n % 2, label, n + 1) for n, label in enumerate(labels)])
+    rows = [(n % 2, label, n + 1) for n, label in enumerate(labels)]
+    cells = table(spark, "week int, label string, units bigint", rows)
     matrix = Matrix.of(cells, "week", "label", "units")
     expected = [(week, label, n + 1 if n % 2 == week else 0) for week in (0, 1) for n, label in enumerate(labels)]
     assert tuples(matrix.long("label", "units")) == sorted(expected)
@@ -67,3 +69,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = folders.materialize(spark.range(5))
     assert stored.count() == 5
     assert all(folders.shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    kept = folders.materialize(spark.range(5))
+    with folders.scratch_scope(spark):
+        files = [frame.inputFiles()[0] for frame in folders.materialize_all(kept, kept)]
+        assert all(folders.exists(spark, path) for path in files)
+    assert not any(folders.exists(spark, path) for path in files)
+    assert kept.count() == 5

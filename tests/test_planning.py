@@ -38,14 +38,15 @@ def series_of(records):
 
 
 def test_the_headline_agrees_with_the_written_files(savings, output):
-    by_series = csv_records(output / "results" / "impact_by_sku")
-    baseline, improved = (csv_records(output / "results" / f"inventory_policy_{name}") for name in ("baseline", "improved"))
+    results = output / "results"
+    by_series = csv_records(results / "impact_by_sku")
+    baseline, improved = (csv_records(results / f"inventory_policy_{name}") for name in ("baseline", "improved"))
     assert (savings.model_baseline, savings.model_improved) == ("Holt-Winters", "GBT")
     assert savings.n_series == len(by_series) == len(series_of(baseline) & series_of(improved)) > 0
     assert savings.n_unmatched == len(series_of(baseline) ^ series_of(improved))
     assert savings.total_annual_savings == round(sum(float(record["savings"]) for record in by_series))
     assert savings.total_annual_savings == pytest.approx(savings.overstock_savings + savings.stockout_savings, abs=1)
-    assert csv_records(output / "results" / "impact_summary") == [{k: str(v) for k, v in savings.asDict().items()}]
+    assert csv_records(results / "impact_summary") == [{k: str(v) for k, v in savings.asDict().items()}]
 
 
 def test_the_model_summary_agrees_with_the_written_metrics(savings, output):
@@ -89,7 +90,8 @@ def test_feature_and_forecast_commands_start_from_saved_weekly_demand(spark, tin
 def test_stream_and_query_commands(spark, tiny_data, savings, output, tmp_path):
     inbox = f"{output}/warehouse/raw_orders"
     cli.main(["stream", "categories", inbox, f"{tmp_path}/stream", "--warehouse", f"{output}/warehouse"])
-    assert_same_table(spark.read.parquet(f"{tmp_path}/stream/spans"), run_sql(tiny_data, sql_for("stream_category_12w")))
+    spans = spark.read.parquet(f"{tmp_path}/stream/spans")
+    assert_same_table(spans, run_sql(tiny_data, sql_for("stream_category_12w")))
     cli.main(["query", "top_skus_by_revenue", tiny_data, "--csv", f"{tmp_path}/top"])
     assert len(csv_records(tmp_path / "top")) == 10
 

@@ -55,7 +55,8 @@ def test_missing_weeks_are_filled_only_inside_a_series(spark):
 
 def test_top_products_break_ties_by_id(spark):
     top = rollups.top_volume_series(weekly_demand(spark, rake=[5], hose=[2, 3], spade=[9]), 2)
-    assert tuples(top, "product_rank", "product_id", "total_quantity") == [(1, "spade", 9), (2, "hose", 2), (2, "hose", 3)]
+    ranked = tuples(top, "product_rank", "product_id", "total_quantity")
+    assert ranked == [(1, "spade", 9), (2, "hose", 2), (2, "hose", 3)]
 
 
 def test_growth_skips_months_without_sales_and_uses_unrounded_sums(spark):
@@ -92,7 +93,10 @@ def test_estimated_order_counts_are_close_to_the_exact_ones(spark, small_data):
 
 def test_an_order_of_many_products_is_estimated_once(spark):
     fact = spark.range(300_000).selectExpr(
-        "id % 100001 AS order_id", "string(id % 50) AS product_id", "'North' AS region", "DATE '2021-01-04' AS order_date"
+        "id % 100001 AS order_id",
+        "string(id % 50) AS product_id",
+        "'North' AS region",
+        "DATE '2021-01-04' AS order_date",
     )
     products = fact.selectExpr("product_id", "'Hose' AS product_name", "'Garden' AS category").distinct()
     (row,) = analytics.approx_order_counts(fact, products).collect()
