@@ -78,16 +78,25 @@ def weekly_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
     return describe_weeks(weekly_totals(fact), products)
 
 
-def monthly_sku(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per calendar month, product and region with sales."""
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """The measures of each calendar month, product and region."""
     measures = named(
         avg_unit_cost=round_half_up(decimal_mean("unit_cost"), 4),
         order_count=F.count_distinct("order_id"),
     )
-    totals = with_month(fact).groupBy(MONTHLY_KEY).agg(*sales_totals(), *measures)
+    return with_month(fact).groupBy(MONTHLY_KEY).agg(*sales_totals(), *measures)
+
+
+def describe_months(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """``monthly_totals`` in the columns of the monthly table."""
     return with_product(totals, products).select(schemas.MONTHLY.names)
 
 
+def monthly_sku(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per calendar month, product and region with sales."""
+    return describe_months(monthly_totals(fact), products)
+
+
 def fill_missing_weeks(weekly: DataFrame) -> DataFrame:
     """Give each series every Monday from its first sale to its last, with zeros where nothing sold.
 
