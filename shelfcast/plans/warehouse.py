@@ -20,7 +20,7 @@ from shelfcast.sources import folders
 from shelfcast.sources.flat_files import write_csv_tables
 from shelfcast.sources.inputs import read_extract
 from shelfcast.sources.order_files import Extract
-from shelfcast.sources.stored_table import StoredTable, read_if_written
+from shelfcast.sources.stored_table import GrowingTable, PeriodTable, read_if_written
 
 STAGING = "raw_orders"
 TABLE_NAMES = (STAGING, "fact_order_lines", "dim_products", "dim_geography", "agg_weekly_demand", "agg_monthly_sku")
@@ -30,9 +30,9 @@ WEEKLY_EXPORT = "weekly_demand"
 PRODUCTS_EXPORT = "dim_products"
 
 
-def weekly_table(spark: SparkSession, path: str) -> StoredTable:
+def weekly_table(spark: SparkSession, path: str) -> PeriodTable:
     """Stored weekly demand."""
-    return StoredTable(spark, path, schemas.WEEKLY, WEEKLY_KEY, partition="year", sort=["week_start"])
+    return PeriodTable(spark, path, schemas.WEEKLY, WEEKLY_KEY, day="week_start")
 
 
 class Warehouse:
@@ -41,12 +41,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
         _, fact, products, geography, weekly, monthly = (f"{root}/{name}" for name in TABLE_NAMES)
-        fact_schema = schema_of(*schemas.FACT, load_no=INT, order_year=INT)
-        self.fact = StoredTable(spark, fact, fact_schema, ["order_item_id"], "order_year", sort=["order_date"])
-        self.products = StoredTable(spark, products, schema_of(*schemas.PRODUCTS, load_no=INT), ["product_id"])
-        self.geography = StoredTable(spark, geography, schemas.GEOGRAPHY, ["market"])
+        self.fact = GrowingTable(spark, fact, schema_of(*schemas.FACT, load_no=INT), ["order_item_id"], "order_date")
+        self.products = GrowingTable(spark, products, schema_of(*schemas.PRODUCTS, load_no=INT), ["product_id"])
+        self.geography = GrowingTable(spark, geography, schemas.GEOGRAPHY, ["market"])
         self.weekly = weekly_table(spark, weekly)
-        self.monthly = StoredTable(spark, monthly, schemas.MONTHLY, MONTHLY_KEY, partition="year", sort=["month"])
+        self.monthly = PeriodTable(spark, monthly, schemas.MONTHLY, MONTHLY_KEY, day="make_date(year, month, 1)")
 
     def load(self, extract: Extract) -> None:
         """Take in an extract. A stored key wins over any later sending, so loading twice changes nothing."""
@@ -73,8 +72,7 @@ class Warehouse:
 
     def append_lines(self, lines: DataFrame, load_no: int) -> None:
         """Append the clean lines whose id is not stored yet."""
-        stamped = lines.withColumns({"load_no": F.lit(load_no), "order_year": F.year("order_date")})
-        self.fact.append_new_keys(stamped, ordered_by="order_item_id")
+        self.fact.append_new_keys(lines.withColumn("load_no", F.lit(load_no)))
 
     def append_products(self, products: DataFrame, load_no: int) -> None:
         """Append the products that are not stored yet."""
@@ -96,10 +94,11 @@ class Warehouse:
                 )
         else:
             fact, products = self.fact.read(), self.products.read()
+            line_count = fact.count()
             run_together(
                 self.spark,
-                lambda: self.weekly.overwrite(rollups.weekly_demand(fact, products)),
-                lambda: self.monthly.overwrite(rollups.monthly_sku(fact, products)),
+                lambda: self.weekly.overwrite(rollups.weekly_demand(fact, products), line_count),
+                lambda: self.monthly.overwrite(rollups.monthly_sku(fact, products), line_count),
             )
         folders.touch(self.spark, self._marker(load_no, "done"))
 

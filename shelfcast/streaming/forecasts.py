@@ -1,25 +1,24 @@
 """Forecast accuracy kept current from a stream of filings and revisions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators import accuracy
 from shelfcast.operators.accuracy import REVISION_ORDER
-from shelfcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, INT, STRING, schema_of
+from shelfcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, STRING, schema_of
 from shelfcast.sources.folders import is_complete, materialize
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import PeriodTable, within_range_of
 from shelfcast.streaming.versions import VersionedTable
 
 _SCORED = schema_of(*schemas.FILED_FORECASTS, y_true=BIGINT)
-_ACCURACY = schema_of(model=STRING, week_start=DATE, n_series=BIGINT, mape=DOUBLE, rmse=DOUBLE, bias=DOUBLE, year=INT)
+_ACCURACY = schema_of(model=STRING, week_start=DATE, n_series=BIGINT, mape=DOUBLE, rmse=DOUBLE, bias=DOUBLE)
 _KEY = ["model", "week_start"]
 
 
 class ForecastAccuracy:
     """Each forecaster's accuracy week by week, against a fixed table of ``weekly`` demand.
 
-    The weeks that a delivery touches are scored afresh. Subtracting a withdrawn forecast from
+    The weeks that a delivery spans are scored afresh. Subtracting a withdrawn forecast from
     running sums instead would leave the float noise of a wild one behind for good.
     """
 
@@ -27,10 +26,8 @@ class ForecastAccuracy:
 
     def __init__(self, spark: SparkSession, root: str, weekly: DataFrame) -> None:
         self.spark, self.root, self._weekly = spark, root, weekly
-        self._scored = VersionedTable(
-            spark, f"{root}/forecasts", _SCORED, FORECAST_KEY, REVISION_ORDER, latest_wins=True, ordered_by="week_start"
-        )
-        self._accuracy = StoredTable(spark, f"{root}/accuracy", _ACCURACY, _KEY, partition="year")
+        self._scored = VersionedTable(spark, f"{root}/scored", _SCORED, FORECAST_KEY, REVISION_ORDER, latest_wins=True)
+        self._accuracy = PeriodTable(spark, f"{root}/accuracy", _ACCURACY, _KEY, day="week_start")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return accuracy.usable_forecasts(rows)
@@ -38,14 +35,14 @@ class ForecastAccuracy:
     def apply(self, rows: DataFrame, delivery: int) -> None:
         # A repeated delivery may have died while swapping partitions of the accuracy table.
         repeated = self._scored.has_seen(delivery)
-        filed = materialize(accuracy.with_actuals(accuracy.latest_forecasts(rows), self._weekly))
-        self._scored.record(filed, delivery)
-        scores = accuracy.weekly_accuracy(self._scored.current()).withColumn("year", F.year("week_start"))
+        its_weeks = within_range_of(rows, "week_start")
+        filed = accuracy.with_actuals(accuracy.latest_forecasts(rows), self._weekly.where(its_weeks))
+        self._scored.record(materialize(filed), delivery, searched=its_weeks)
+        scores = accuracy.weekly_accuracy(self._scored.current())
         if repeated or not is_complete(self.spark, self._accuracy.path):
             self._accuracy.overwrite(scores)
         else:
-            touched = materialize(filed.select(_KEY).distinct())
-            self._accuracy.upsert(scores.join(touched, _KEY, "left_semi"))
+            self._accuracy.upsert(scores.where(its_weeks))
 
     def result(self) -> DataFrame:
-        return self._accuracy.read().drop("year")
+        return self._accuracy.read()

@@ -5,6 +5,7 @@ late to count, and a line that turns out not to be the first sending is taken ba
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +21,12 @@ from shelfcast.plans.warehouse import weekly_table
 from shelfcast.schemas import BIGINT, schema_of
 from shelfcast.session import run_together
 from shelfcast.sources.folders import is_complete
+from shelfcast.sources.stored_table import within_range_of
 from shelfcast.streaming.versions import VersionedTable
 
 SPAN_WEEKS = 12
 
 
-def _line_table(spark: SparkSession, root: str, columns: Sequence[str]) -> VersionedTable:
-    """The first valid sending of every line, in only the fact columns that a job needs."""
-    fields = [field for field in schemas.FACT if field.name in ("order_item_id", *columns)]
-    schema = schema_of(*fields, ingest_seq=BIGINT)
-    return VersionedTable(spark, f"{root}/lines", schema, ["order_item_id"], ARRIVAL, ordered_by="order_item_id")
-
-
-def _clean(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    return cleaning.price_lines(cleaning.valid_lines(rows), keep=ARRIVAL).select(table.schema.names)
-
-
 def _accumulate(path: str, changes: DataFrame, key: list[str], delivery: int) -> DataFrame:
     """Add a delivery's changes to running totals per key, and return the new totals.
 
@@ -50,7 +41,7 @@ def _accumulate(path: str, changes: DataFrame, key: list[str], delivery: int) ->
 
 def _sliding_spans(weeks: DataFrame) -> DataFrame:
     """Count each category's weekly totals in the twelve spans that hold the week. Lines are never copied."""
-    starts = F.sequence(F.date_sub("week_start", 7 * (SPAN_WEEKS - 1)), "week_start", F.expr("INTERVAL 7 DAYS"))
+    starts = F.array(*(F.date_sub("week_start", 7 * earlier) for earlier in range(SPAN_WEEKS)))
     return (
         weeks.withColumn("window_start", F.explode(starts))
         .groupBy("category", "window_start", F.date_add("window_start", 7 * SPAN_WEEKS).alias("window_end"))
@@ -58,38 +49,45 @@ def _sliding_spans(weeks: DataFrame) -> DataFrame:
     )
 
 
-class FactIngest:
-    """The clean fact table, with one row per line id."""
+class _OrderStream:
+    """Stores the first valid sending of every line, in only the fact ``columns`` that a job needs."""
 
     schema = schemas.RAW_ORDERS
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str]) -> None:
         self.spark, self.root = spark, root
-        self._lines = _line_table(spark, root, schemas.FACT.names)
+        key = ["order_item_id"]
+        stored = schema_of(*(field for field in schemas.FACT if field.name in (*key, *columns)), ingest_seq=BIGINT)
+        self._lines = VersionedTable(spark, f"{root}/lines", stored, key, ARRIVAL)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return _clean(rows, self._lines)
+        return cleaning.price_lines(cleaning.valid_lines(rows), keep=ARRIVAL).select(self._lines.schema.names)
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        self._lines.record(rows, delivery)
+        self._lines.record(rows, delivery, searched=within_range_of(rows, "order_item_id"))
+
+
+class FactIngest(_OrderStream):
+    """The clean fact table, with one row per line id."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, schemas.FACT.names)
 
     def result(self) -> DataFrame:
         return self._lines.current().select(schemas.FACT.names)
 
 
-class WeeklyDemand:
+class WeeklyDemand(_OrderStream):
     """Weekly demand per product and region. A delivery restates only the weeks that it changes."""
 
-    schema = schemas.RAW_ORDERS
-
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
-        self._lines = _line_table(spark, root, rollups.ROLLED_UP_COLUMNS)
+        super().__init__(spark, root, rollups.ROLLED_UP_COLUMNS)
         names = schema_of(*(self.schema[name] for name in ("product_id", "product_name", "category", *ARRIVAL)))
         self._products = VersionedTable(spark, f"{root}/products", names, ["product_id"], ARRIVAL)
         self._weekly = weekly_table(spark, f"{root}/weekly_demand")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
+        # An invalid line may still describe its product, so lines are cleaned only in ``apply``.
         return rows.where(F.isnotnull("product_id"))
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
@@ -97,12 +95,12 @@ class WeeklyDemand:
         repeated = self._lines.has_seen(delivery) or self._products.has_seen(delivery)
         run_together(
             self.spark,
-            lambda: self._lines.record(_clean(rows, self._lines), delivery),
-            lambda: self._products.record(cleaning.product_descriptions(rows), delivery),
+            partial(super().apply, super().prepare(rows), delivery),
+            partial(self._products.record, cleaning.product_descriptions(rows), delivery),
         )
         fact, products = self._lines.current(), self._products.current()
         if repeated or not is_complete(self.spark, self._weekly.path):
-            self._weekly.overwrite(rollups.weekly_demand(fact, products))
+            self._weekly.overwrite(rollups.weekly_demand(fact, products), fact.count())
         else:
             changes = self._lines.changes(delivery), self._products.changes(delivery)
             self._weekly.replace_keys(*Restatement.of(fact, products, *changes).weeks())
@@ -111,20 +109,15 @@ class WeeklyDemand:
         return self._weekly.read()
 
 
-class CategorySpans:
+class CategorySpans(_OrderStream):
     """Lines, units and revenue per category over the twelve calendar weeks from every Monday."""
 
-    schema = schemas.RAW_ORDERS
-
     def __init__(self, spark: SparkSession, root: str, products: DataFrame) -> None:
-        self.spark, self.root, self._products = spark, root, products
-        self._lines = _line_table(spark, root, ["order_date", "product_id", "quantity", "line_total"])
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return _clean(rows, self._lines)
+        super().__init__(spark, root, ["order_date", "product_id", "quantity", "line_total"])
+        self._products = products
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        self._lines.record(rows, delivery)
+        super().apply(rows, delivery)
         sign = F.col("sign")
         measures = named(
             order_lines=F.sum(sign),
@@ -140,23 +133,17 @@ class CategorySpans:
         return self.spark.read.parquet(f"{self.root}/spans")
 
 
-class DisruptionAlerts:
+class DisruptionAlerts(_OrderStream):
     """The weeks in which over a quarter of a region's lines on a shipping mode are late.
 
     Totals are kept for every group, so an alert is withdrawn when punctual lines dilute it.
     """
 
-    schema = schemas.RAW_ORDERS
-
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
-        self._lines = _line_table(spark, root, ["order_date", "region", "shipping_mode", "late_delivery_risk"])
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return _clean(rows, self._lines)
+        super().__init__(spark, root, ["order_date", "region", "shipping_mode", "late_delivery_risk"])
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        self._lines.record(rows, delivery)
+        super().apply(rows, delivery)
         key = ["week_start", "region", "shipping_mode"]
         counts = named(shipments=F.sum("sign"), late=F.sum(F.col("sign") * F.col("late_delivery_risk")))
         changes = rollups.with_week(self._lines.changes(delivery)).groupBy(key).agg(*counts)

@@ -25,7 +25,6 @@ class VersionedTable:
     """Rows of ``schema``, of which the least ``version`` wins each ``key`` (the greatest if ``latest_wins``).
 
     A row that beats a stored one is filed as a revision and names the version that it supersedes.
-    ``ordered_by`` is a key column by which old files can be skipped; see ``rows_with_keys``.
     """
 
     spark: SparkSession
@@ -34,17 +33,19 @@ class VersionedTable:
     key: list[str]
     version: Sequence[str]
     latest_wins: bool = False
-    ordered_by: str | None = None
 
     def has_seen(self, delivery: int) -> bool:
         """Whether the delivery has stored any row."""
         return folders.exists(self.spark, f"{self.path}/kind=*/delivery={delivery}")
 
-    def record(self, rows: DataFrame, delivery: int) -> None:
-        """Store the rows of a delivery that bring a new key or beat the stored version."""
+    def record(self, rows: DataFrame, delivery: int, searched: Column | str = "true") -> None:
+        """Store the rows of a delivery that bring a new key or beat the stored version.
+
+        ``searched`` is a filter that all of the delivery's keys pass, by which old files can be skipped.
+        """
         order, best, beats = (F.desc, F.max, gt) if self.latest_wins else (F.asc, F.min, lt)
         earlier = self._rows().where(F.col("delivery") < delivery)
-        rivals = rows_with_keys(earlier, rows, self.key, self.ordered_by) if delivery else earlier.limit(0)
+        rivals = rows_with_keys(earlier.where(searched), rows, self.key) if delivery else earlier.limit(0)
         holders = rivals.groupBy(self.key).agg(best("_version").alias("supersedes"))
         candidates = first_per_key(rows, self.key, [order(name) for name in self.version])
         holder = F.col("supersedes")
