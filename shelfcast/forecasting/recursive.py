@@ -27,7 +27,7 @@ from shelfcast.operators.features import (
     growth,
 )
 from shelfcast.schemas import SERIES_KEY
-from shelfcast.sources.folders import materialize
+from shelfcast.scratch import materialize
 
 # The same week of the previous year is at most this many rows back.
 RECENT_ROWS = 53

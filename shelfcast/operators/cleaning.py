@@ -15,9 +15,8 @@ from shelfcast import schemas
 from shelfcast.functions.columns import lookup, named, sort_key
 from shelfcast.functions.numeric import finite, is_finite, round_half_up
 from shelfcast.operators.ranking import first_per_key
-from shelfcast.sources.folders import materialize
-
-ARRIVAL = ("ingest_seq",)
+from shelfcast.schemas import ARRIVAL
+from shelfcast.scratch import materialize
 
 CANCELLED = "Cancelled"
 

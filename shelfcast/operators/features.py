@@ -13,7 +13,7 @@ from shelfcast import schemas
 from shelfcast.functions.dates import iso_week_code
 from shelfcast.operators.ranking import dense_codes
 from shelfcast.schemas import SERIES_KEY
-from shelfcast.sources.folders import materialize
+from shelfcast.scratch import materialize
 
 LAGS = (1, 2, 4, 8, 12)
 # Rows in the rolling means and deviations, and in the extremes. Each needs half of its rows.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.sources.folders import materialize
+from shelfcast.scratch import materialize
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

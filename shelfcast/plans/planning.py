@@ -19,9 +19,10 @@ from shelfcast.operators.features import feature_matrix
 from shelfcast.operators.inventory import Assumptions
 from shelfcast.plans import reports
 from shelfcast.plans.warehouse import PRODUCTS_EXPORT, WEEKLY_EXPORT, build_warehouse
+from shelfcast.scratch import materialize
 from shelfcast.session import run_together
 from shelfcast.sources.flat_files import read_csv, read_weekly_csv, write_csv, write_csv_tables
-from shelfcast.sources.folders import exists, is_complete, materialize
+from shelfcast.sources.folders import exists, is_complete
 from shelfcast.sources.inputs import read_catalog, read_holidays
 
 log = logging.getLogger(__name__)

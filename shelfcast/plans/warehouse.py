@@ -15,6 +15,7 @@ from shelfcast.functions.columns import named
 from shelfcast.operators import cleaning, rollups
 from shelfcast.operators.restatement import Restatement, weekly_changes
 from shelfcast.schemas import INT, MONTHLY_KEY, WEEKLY_KEY, schema_of
+from shelfcast.scratch import scratch_scope
 from shelfcast.session import run_together
 from shelfcast.sources import folders
 from shelfcast.sources.flat_files import write_csv_tables
@@ -85,7 +86,7 @@ class Warehouse:
         interrupted = folders.exists(self.spark, self._marker(load_no, "refreshing"))
         folders.touch(self.spark, self._marker(load_no, "refreshing"))
         if self.weekly.exists() and self.monthly.exists() and not interrupted:
-            with folders.scratch_scope(self.spark):
+            with scratch_scope(self.spark):
                 pending = self._pending()
                 run_together(
                     self.spark,

@@ -9,8 +9,8 @@ from shelfcast.operators.comparison import FILED_MODELS, NAIVE
 from shelfcast.plans import reports
 from shelfcast.queries.orders import stored_units, weekly_demand
 from shelfcast.schemas import METRIC_COLUMNS
+from shelfcast.scratch import materialize, output_folder
 from shelfcast.sources.flat_files import write_csv
-from shelfcast.sources.folders import materialize, output_folder
 from shelfcast.sources.inputs import read_input
 
 __all__ = [

@@ -8,8 +8,8 @@ from shelfcast.plans import reports
 from shelfcast.queries.accuracy import all_metrics, benchmarked_metrics, filed_forecasts
 from shelfcast.queries.inventory import catalog, policies
 from shelfcast.queries.orders import stored_units, weekly_demand
+from shelfcast.scratch import materialize, materialize_all, output_folder
 from shelfcast.sources.flat_files import write_csv, write_csv_tables
-from shelfcast.sources.folders import materialize, materialize_all, output_folder
 
 __all__ = [
     "view_forecast_vs_actual",

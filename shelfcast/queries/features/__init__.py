@@ -15,8 +15,8 @@ from shelfcast.plans.planning import build_features
 from shelfcast.plans.warehouse import WEEKLY_EXPORT
 from shelfcast.queries.orders import fact_order_lines, weekly_demand, weekly_demand_filled
 from shelfcast.schemas import SERIES_KEY
+from shelfcast.scratch import materialize, output_folder
 from shelfcast.sources.flat_files import write_csv
-from shelfcast.sources.folders import materialize, output_folder
 from shelfcast.sources.inputs import read_input
 
 __all__ = [

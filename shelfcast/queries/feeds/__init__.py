@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import enrichment
 from shelfcast.plans.warehouse import MALFORMED
-from shelfcast.sources.folders import output_folder, scratch_folder
+from shelfcast.scratch import output_folder, scratch_folder
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.order_files import read_order_files, restore_files
 

@@ -9,7 +9,7 @@ from shelfcast.operators.accuracy import series_accuracy
 from shelfcast.operators.features import feature_matrix
 from shelfcast.queries.orders import fact_and_products, weekly_demand
 from shelfcast.schemas import METRIC_COLUMNS, SERIES_KEY, WEEKLY_KEY
-from shelfcast.sources.folders import materialize, materialize_all
+from shelfcast.scratch import materialize, materialize_all
 from shelfcast.sources.inputs import read_input
 
 __all__ = [

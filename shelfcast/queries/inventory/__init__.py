@@ -10,8 +10,8 @@ from shelfcast.plans.planning import catalog_or_products
 from shelfcast.queries import orders
 from shelfcast.queries.accuracy import filed_forecasts
 from shelfcast.schemas import SERIES_KEY
+from shelfcast.scratch import materialize, output_folder
 from shelfcast.sources.flat_files import write_csv, write_csv_tables
-from shelfcast.sources.folders import materialize, output_folder
 from shelfcast.sources.inputs import input_path, read_catalog
 
 __all__ = [

@@ -9,7 +9,7 @@ from shelfcast import schemas
 from shelfcast.operators import cleaning
 from shelfcast.plans.warehouse import Warehouse, build_warehouse
 from shelfcast.queries import feeds, orders
-from shelfcast.sources.folders import materialize, output_folder
+from shelfcast.scratch import materialize, output_folder
 from shelfcast.sources.inputs import input_path, read_input
 from shelfcast.sources.order_files import Extract
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import analytics, cleaning, rollups
 from shelfcast.schemas import WEEKLY_KEY
-from shelfcast.sources.folders import materialize, materialize_all, output_folder
+from shelfcast.scratch import materialize, materialize_all, output_folder
 from shelfcast.sources.inputs import read_input
 
 __all__ = [

@@ -16,8 +16,8 @@ from shelfcast.plans.planning import (
 )
 from shelfcast.queries.orders import fact_and_products, weekly_demand
 from shelfcast.schemas import SERIES_KEY
+from shelfcast.scratch import materialize, materialize_all, output_folder
 from shelfcast.sources.flat_files import write_csv
-from shelfcast.sources.folders import materialize, materialize_all, output_folder
 from shelfcast.sources.inputs import input_path, read_input
 
 __all__ = ["end_to_end_savings", "resume_from_weekly", "model_comparison", "like_for_like_accuracy"]

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import analytics, views
 from shelfcast.plans import reports
 from shelfcast.queries.orders import fact_and_products, fact_order_lines, monthly_sku, weekly_demand
+from shelfcast.scratch import output_folder
 from shelfcast.sources.flat_files import write_csv
-from shelfcast.sources.folders import output_folder
 
 __all__ = [
     "top_skus_by_revenue",

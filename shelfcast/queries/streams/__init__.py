@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.queries.accuracy import filed_forecasts
 from shelfcast.queries.orders import dim_products, stored_units
-from shelfcast.sources.folders import materialize, output_folder
+from shelfcast.scratch import materialize, output_folder
 from shelfcast.sources.inputs import read_input
 from shelfcast.streaming.deliveries import StreamJob, replay
 from shelfcast.streaming.forecasts import ForecastAccuracy

@@ -15,6 +15,9 @@ from pyspark.sql.types import (
 INT, BIGINT, DOUBLE = IntegerType(), LongType(), DoubleType()
 STRING, DATE, TIMESTAMP = StringType(), DateType(), TimestampNTZType()
 
+# The columns that say which of two raw order lines came first.
+ARRIVAL = ("ingest_seq",)
+
 # A series is the demand for one product in one region.
 SERIES_KEY = ["product_id", "region"]
 WEEKLY_KEY = ["week_start", *SERIES_KEY]

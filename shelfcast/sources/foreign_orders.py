@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.columns import lookup, named
 from shelfcast.operators.enrichment import complete_order_columns
-from shelfcast.sources.folders import materialize, require
+from shelfcast.scratch import materialize
+from shelfcast.sources.folders import require
 from shelfcast.sources.order_files import FILE_ARRIVAL, Extract, file_position, scanned_file_name
 
 # Order columns that cannot be derived from others, and without which no line reaches weekly demand.

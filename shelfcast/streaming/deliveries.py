@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfcast.scratch import scratch_scope
 from shelfcast.session import run_together
 from shelfcast.sources import folders
 
@@ -42,7 +43,7 @@ def start(job: StreamJob, inbox: str, interval: str | None = None) -> StreamingQ
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def take_in(delivered: DataFrame, delivery: int) -> None:
-        with folders.scratch_scope(job.spark):
+        with scratch_scope(job.spark):
             job.apply(delivered, delivery)
 
     sink = job.prepare(rows).writeStream.foreachBatch(take_in).trigger(**trigger)

@@ -6,7 +6,8 @@ from shelfcast import schemas
 from shelfcast.operators import accuracy
 from shelfcast.operators.accuracy import REVISION_ORDER
 from shelfcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, STRING, schema_of
-from shelfcast.sources.folders import is_complete, materialize
+from shelfcast.scratch import materialize
+from shelfcast.sources.folders import is_complete
 from shelfcast.sources.stored_table import PeriodTable, within_range_of
 from shelfcast.streaming.versions import VersionedTable
 

@@ -14,11 +14,10 @@ from shelfcast import schemas
 from shelfcast.functions.columns import named
 from shelfcast.functions.numeric import cents, percent
 from shelfcast.operators import cleaning, rollups
-from shelfcast.operators.cleaning import ARRIVAL
 from shelfcast.operators.features import DISRUPTION_LATE_PCT
 from shelfcast.operators.restatement import Restatement
 from shelfcast.plans.warehouse import weekly_table
-from shelfcast.schemas import BIGINT, schema_of
+from shelfcast.schemas import ARRIVAL, BIGINT, schema_of
 from shelfcast.session import run_together
 from shelfcast.sources.folders import is_complete
 from shelfcast.sources.stored_table import within_range_of

@@ -1,6 +1,7 @@
 import pytest
 
 from shelfcast.operators.matrix import Matrix
+from shelfcast.scratch import materialize, materialize_all, scratch_scope, shared_root
 from shelfcast.sources import folders
 from shelfcast.sources.flat_files import read_csv, read_weekly_csv, write_csv
 from shelfcast.sources.inputs import read_catalog
@@ -66,15 +67,15 @@ def test_a_matrix_keeps_labels_apart_that_clash_as_headers(spark, tmp_path):
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    stored = folders.materialize(spark.range(5))
+    stored = materialize(spark.range(5))
     assert stored.count() == 5
-    assert all(folders.shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
+    assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
-    kept = folders.materialize(spark.range(5))
-    with folders.scratch_scope(spark):
-        files = [frame.inputFiles()[0] for frame in folders.materialize_all(kept, kept)]
+    kept = materialize(spark.range(5))
+    with scratch_scope(spark):
+        files = [frame.inputFiles()[0] for frame in materialize_all(kept, kept)]
         assert all(folders.exists(spark, path) for path in files)
     assert not any(folders.exists(spark, path) for path in files)
     assert kept.count() == 5

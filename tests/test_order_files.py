@@ -67,7 +67,7 @@ def test_file_order_survives_archiving_and_splitting(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    files = ["", "007", "_hidden/é %41.csv", "a.csv", "a.csv.1"]
+    files = ["", "007", "_hidden/é %41.csv", "a.csv", "a.csv.1", "заказы[*] " * 9]
     lines = [(name, number) for name in files for number in range(150)]
     archive = [(1000 * number - index, name, line(order_id=index)) for index, (name, number) in enumerate(lines)]
     restore_files(table(session, schemas.ARCHIVED_LINES, archive[::-1]), f"{tmp_path}/files")
