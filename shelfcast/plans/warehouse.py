@@ -5,7 +5,7 @@ number. ``refresh_aggregates`` restates the weeks and months that the stamped ro
 marks the load done. Either half can be repeated, so a load that was stopped is just started again.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from shelfcast.schemas import INT, MONTHLY_KEY, WEEKLY_KEY, schema_of
 from shelfcast.scratch import scratch_scope
 from shelfcast.session import run_together
 from shelfcast.sources import folders
+from shelfcast.sources.extract import Extract
 from shelfcast.sources.flat_files import write_csv_tables
 from shelfcast.sources.inputs import read_extract
-from shelfcast.sources.order_files import Extract
 from shelfcast.sources.stored_table import GrowingTable, PeriodTable, read_if_written
 
 STAGING = "raw_orders"
@@ -55,21 +55,17 @@ class Warehouse:
 
     def store_lines(self, extract: Extract) -> None:
         """Replace the staging table, and append the extract's new products, markets and lines."""
-        lines, arrival, staging = extract.lines, extract.arrival, f"{self.root}/{STAGING}"
-        writes = [partial(lines.write.parquet, staging, mode="overwrite")]
-        if extract.malformed is not None:
-            # Text is parsed into staging first, so that the three tables below need not parse it again.
-            set_aside = partial(extract.malformed.write.parquet, f"{self.root}/{MALFORMED}", mode="overwrite")
-            run_together(self.spark, writes.pop(), set_aside)
-            lines = self.spark.read.schema(lines.schema).parquet(staging)
-        load_no = self._open_load()
-        run_together(
-            self.spark,
+        lines, arrival, load_no = extract.lines, extract.arrival, self._open_load()
+        writes = [
             lambda: self.append_lines(cleaning.fact_order_lines(lines, arrival), load_no),
             lambda: self.append_products(cleaning.dim_products(lines, arrival), load_no),
             lambda: self.geography.append_new_keys(cleaning.dim_geography(lines, arrival)),
-            *writes,
-        )
+            lambda: lines.write.parquet(f"{self.root}/{STAGING}", mode="overwrite"),
+        ]
+        if extract.malformed is not None:
+            quarantine = f"{self.root}/{MALFORMED}/load_no={load_no}"
+            writes.append(lambda: extract.malformed.write.parquet(quarantine, mode="overwrite"))
+        run_together(self.spark, *writes)
 
     def append_lines(self, lines: DataFrame, load_no: int) -> None:
         """Append the clean lines whose id is not stored yet."""

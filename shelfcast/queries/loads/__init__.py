@@ -10,8 +10,8 @@ from shelfcast.operators import cleaning
 from shelfcast.plans.warehouse import Warehouse, build_warehouse
 from shelfcast.queries import feeds, orders
 from shelfcast.scratch import materialize, output_folder
+from shelfcast.sources.extract import Extract
 from shelfcast.sources.inputs import input_path, read_input
-from shelfcast.sources.order_files import Extract
 
 __all__ = [
     "warehouse_build",

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.columns import lookup, named
 from shelfcast.operators.enrichment import complete_order_columns
-from shelfcast.scratch import materialize
+from shelfcast.sources.extract import Extract, file_origin
 from shelfcast.sources.folders import require
-from shelfcast.sources.order_files import FILE_ARRIVAL, Extract, file_position, scanned_file_name
 
 # Order columns that cannot be derived from others, and without which no line reaches weekly demand.
 ESSENTIAL_COLUMNS = (
@@ -38,13 +37,18 @@ ESSENTIAL_COLUMNS = (
 _UNSPLIT = "_unsplit_record"
 
 
+def _column(header: str) -> Column:
+    return F.col("`{}`".format(header.replace("`", "``")))
+
+
 @dataclass(frozen=True)
 class ExportFormat:
     """How another system writes its orders.
 
     ``columns`` maps order columns to the export's headers; other columns of the export are ignored.
     ``labels`` translates the texts of a column, such as ``{"order_status": {"VOID": "Cancelled"}}``.
-    ``date_format`` is a Spark datetime pattern, and may include a time of day.
+    ``date_format`` is a Spark datetime pattern, and may include a time of day. Files are split among
+    tasks unless they have ``line_breaks_in_fields`` or are in UTF-16 or UTF-32.
     """
 
     columns: Mapping[str, str]
@@ -53,6 +57,7 @@ class ExportFormat:
     delimiter: str = ","
     date_format: str = "yyyy-MM-dd"
     decimal_mark: str = "."
+    line_breaks_in_fields: bool = False
 
     def __post_init__(self) -> None:
         if unknown := [name for name in (*self.columns, *self.labels) if name not in schemas.ORDER_LINES.names]:
@@ -67,7 +72,7 @@ class ExportFormat:
 
     def source(self, name: str) -> Column:
         """The export's text for an order column."""
-        return F.col("`{}`".format(self.columns[name].replace("`", "``")))
+        return _column(self.columns[name])
 
     def parse(self, name: str) -> Column:
         """An order column in its declared type; null where the text is no such value."""
@@ -88,23 +93,18 @@ def read_foreign_orders(spark: SparkSession, path: str, export: ExportFormat) ->
     A record with the wrong number of fields or an unreadable value goes to the extract's ``malformed``.
     """
     dialect = {"sep": export.delimiter, "escape": '"'}
-    reader = spark.read.options(header=True, encoding=export.encoding, multiLine=True, enforceSchema=False, **dialect)
+    # Spark cannot find line ends in the middle of a file whose characters take several bytes each.
+    whole_files = export.line_breaks_in_fields or export.encoding.upper().startswith(("UTF-16", "UTF-32"))
+    reader = spark.read.options(header=True, encoding=export.encoding, multiLine=whole_files, **dialect)
     header = reader.csv(require(spark, path)).schema
     if missing := [name for name in export.columns.values() if name not in header.names]:
         raise ValueError(f"{path} lacks the columns {missing}")
     layout = schemas.schema_of(*header, **{_UNSPLIT: schemas.STRING})
-    scan = reader.schema(layout).csv(path, columnNameOfCorruptRecord=_UNSPLIT)
-    # Spark counts a record's fields only when all of them are read, so the scan is stored whole.
-    records = materialize(scan.select("*", *named(_file=scanned_file_name(), _position=file_position())))
+    scan = reader.schema(layout).csv(path, columnNameOfCorruptRecord=_UNSPLIT, enforceSchema=False)
 
     values = {name: export.parse(name) for name in export.columns}
-    readable = [export.source(name).isNull() | value.isNotNull() for name, value in values.items()]
-    well_formed = reduce(and_, readable, F.isnull(_UNSPLIT))
-    origin = named(file_name=F.col("_file"), file_position=F.col("_position"))
-    lines = records.where(well_formed).select(*named(**values), *origin)
-    record_text = F.coalesce(_UNSPLIT, F.to_csv(F.struct(*map(export.source, export.columns)), dialect))
-    return Extract(
-        lines=complete_order_columns(lines).select(*schemas.ORDER_LINES.names, *FILE_ARRIVAL),
-        arrival=FILE_ARRIVAL,
-        malformed=records.where(~well_formed).select(*named(file_name=F.col("_file"), line_text=record_text)),
-    )
+    readable = reduce(and_, (export.source(name).isNull() | value.isNotNull() for name, value in values.items()))
+    # Quoting every field back also makes Spark read them all, without which it would not count them.
+    whole_record = F.to_csv(F.struct(*map(_column, header.names)), dialect)
+    line_text = F.coalesce(_UNSPLIT, F.when(~readable, whole_record))
+    return Extract.of_parsed(complete_order_columns(scan.select(*named(**values, line_text=line_text), *file_origin())))

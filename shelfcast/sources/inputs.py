@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
+from shelfcast.sources.extract import Extract
 from shelfcast.sources.flat_files import read_csv
 from shelfcast.sources.folders import require
-from shelfcast.sources.order_files import Extract, read_order_files
+from shelfcast.sources.order_files import read_order_files
 
 # The tables of a data folder.
 INPUT_TABLES = {

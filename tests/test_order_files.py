@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -92,8 +93,9 @@ FOREIGN = ExportFormat(
 )
 
 
-def test_a_foreign_export_becomes_a_usual_extract(spark, tmp_path):
-    record = 'x;1;{};{};{};Same Day;lamp;"Größe; M\nneu";Sports;{};6;3;0,1;Süd;Hafen;Trade'
+@pytest.mark.parametrize("name", ["Größe; M", "Größe; M\nneu"])
+def test_a_foreign_export_becomes_a_usual_extract(spark, tmp_path, name):
+    record = 'x;1;{};{};{};Same Day;lamp;"' + name + '";Sports;{};6;3;0,1;Süd;Hafen;Trade'
     # Made-up records; the last four are corrupted on purpose.
     records = [
         record.format(1, "1/31/2018 22:56", "offen", "10,50"),
@@ -106,14 +108,14 @@ def test_a_foreign_export_becomes_a_usual_extract(spark, tmp_path):
     ]
     header = ";".join(["unused", *FOREIGN.columns.values()])
     (tmp_path / "export.csv").write_bytes("\r\n".join([header, *records]).encode("latin-1"))
-    extract = read_foreign_orders(spark, str(tmp_path), FOREIGN)
+    extract = read_foreign_orders(spark, str(tmp_path), replace(FOREIGN, line_breaks_in_fields="\n" in name))
     assert extract.lines.drop(*extract.arrival).schema.simpleString() == schemas.ORDER_LINES.simpleString()
     assert (extract.lines.count(), extract.malformed.count()) == (3, 4)
     fact = cleaning.fact_order_lines(extract.lines, extract.arrival)
     figures = tuples(fact, "order_date", "region", "line_total", "profit_ratio", "days_for_shipment_scheduled")
     assert figures == [(date(2018, 1, 31), "Süd", 28.35, 0.3651, 1)]
     products = cleaning.dim_products(extract.lines, extract.arrival)
-    assert tuples(products, "product_name", "margin_pct") == [("Größe; M\nneu", 0.4286)]
+    assert tuples(products, "product_name", "margin_pct") == [(name, 0.4286)]
 
 
 def test_a_format_must_name_the_essential_columns():

@@ -1,4 +1,5 @@
-from statistics import fmean, median
+from itertools import product
+from statistics import NormalDist, fmean, median
 
 import pytest
 
@@ -106,3 +107,17 @@ def test_the_dashboard_export_holds_its_views_in_order(spark, tiny_data, tmp_pat
     history = [[record[name] for name in order] for record in csv_records(tmp_path / "view1_forecast_vs_actual")]
     places = [record["model_order"] for record in csv_records(tmp_path / "view4_model_accuracy")]
     assert history == sorted(history) and places == sorted(places)
+
+
+def test_resuming_prices_each_series_at_the_new_service_level(spark, tiny_data, savings, output, tmp_path):
+    rows = planning.resume_from_weekly(spark, tiny_data, str(tmp_path)).collect()
+    assert not (tmp_path / "warehouse").exists()
+    assert {row[:2] for row in rows} == series_of(csv_records(output / "results" / "impact_by_sku"))
+    terms = {row["product_id"]: row for row in run_sql(tiny_data, sql_for("product_terms")).to_pylist()}
+    for row, scenario in product(rows, ("baseline", "improved")):
+        own, spread = terms[row.product_id], row[f"residual_std_{scenario}"] * row.lead_time_weeks**0.5
+        stock = row[f"safety_stock_units_{scenario}"]
+        margin_at_risk = 26 * row.avg_weekly_demand * row.lead_time_weeks * own["unit_price"] * own["margin_pct"]
+        cost = 0.2 * stock * own["unit_cost"] + NormalDist().cdf(-stock / spread) * margin_at_risk
+        assert (stock, row[f"total_cost_{scenario}"]) == pytest.approx((round(2.054 * spread, 1), cost))
+        assert row.savings == row.total_cost_baseline - row.total_cost_improved
