@@ -105,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
             arguments.add_argument(path, help=meaning)
         return arguments
 
-    orders, weekly = "order extract: a .parquet table, or CSV files", "weekly demand as headed CSV"
+    orders, weekly = "order extract in Parquet or CSV files", "weekly demand as headed CSV"
     plan = command("plan", _plan, orders=orders, output="folder for the warehouse and all results")
     plan.add_argument("--catalog", help="product catalog; without one, terms come from the orders")
     plan.add_argument("--holidays", help="the firm's own events, for the additive model")

@@ -60,8 +60,10 @@ class Warehouse:
             lambda: self.append_lines(cleaning.fact_order_lines(lines, arrival), load_no),
             lambda: self.append_products(cleaning.dim_products(lines, arrival), load_no),
             lambda: self.geography.append_new_keys(cleaning.dim_geography(lines, arrival)),
-            lambda: lines.write.parquet(f"{self.root}/{STAGING}", mode="overwrite"),
         ]
+        staging = f"{self.root}/{STAGING}"
+        if not folders.is_read_by(lines, staging):
+            writes.append(lambda: lines.write.parquet(staging, mode="overwrite"))
         if extract.malformed is not None:
             quarantine = f"{self.root}/{MALFORMED}/load_no={load_no}"
             writes.append(lambda: extract.malformed.write.parquet(quarantine, mode="overwrite"))
@@ -75,13 +77,16 @@ class Warehouse:
         """Append the products that are not stored yet."""
         self.products.append_new_keys(products.withColumn("load_no", F.lit(load_no)))
 
-    def refresh_aggregates(self) -> None:
-        """Bring the weekly and monthly tables up to date with the stored lines, and close the load."""
+    def refresh_aggregates(self, rebuild: bool = False) -> None:
+        """Bring the weekly and monthly tables up to date with the stored lines, and close the load.
+
+        ``rebuild`` recomputes them whole, which also fits their partitions to a warehouse that has grown.
+        """
         load_no = self._open_load()
         # A refresh that died may have swapped only some partitions, so its stored rows can't be trusted.
         interrupted = folders.exists(self.spark, self._marker(load_no, "refreshing"))
         folders.touch(self.spark, self._marker(load_no, "refreshing"))
-        if self.weekly.exists() and self.monthly.exists() and not interrupted:
+        if self.weekly.exists() and self.monthly.exists() and not (interrupted or rebuild):
             with scratch_scope(self.spark):
                 pending = self._pending()
                 run_together(

@@ -1,7 +1,10 @@
 """Paths on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from urllib.parse import urlsplit
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -17,8 +20,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is not the remains of a write that never finished."""
-    return exists(spark, path) and not exists(spark, f"{path}/_temporary")
+    """Whether ``path`` is a file, or a folder that Spark has finished writing."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location) or exists(spark, f"{path}/_SUCCESS")
+
+
+def is_read_by(frame: DataFrame, folder: str) -> bool:
+    """Whether ``frame`` scans a file in ``folder``."""
+    file_system, location = locate(frame.sparkSession, folder)
+    inside = file_system.makeQualified(location).toUri().getRawPath() + "/"
+    return any(urlsplit(file).path.startswith(inside) for file in frame.inputFiles())
 
 
 def require(spark: SparkSession, path: str) -> str:
@@ -28,10 +39,10 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The last name of each path that fits a wildcard pattern."""
+def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The last name of each path that fits a wildcard pattern, in sorted order."""
     file_system, location = locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    return (status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,11 +1,11 @@
-"""The inputs of the jobs. A path that ends in ``.parquet`` is a Parquet table; any other is CSV."""
+"""The inputs of the jobs. A path is read as Parquet if it or its files end in ``.parquet``, else as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
 from shelfcast.sources.extract import Extract
 from shelfcast.sources.flat_files import read_csv
-from shelfcast.sources.folders import require
+from shelfcast.sources.folders import exists, require
 from shelfcast.sources.order_files import read_order_files
 
 # The tables of a data folder.
@@ -30,20 +30,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet") or exists(spark, f"{path}/{{*,*/*,*/*/*}}.parquet")
 
 
 def read_extract(spark: SparkSession, path: str) -> Extract:
     """Read order lines: ordered by ``ingest_seq`` in Parquet, by file and position in CSV."""
-    if _is_parquet(path):
+    if _is_parquet(spark, path):
         return Extract(spark.read.schema(schemas.RAW_ORDERS).parquet(require(spark, path)))
     return read_order_files(spark, path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a product catalog. Every column but ``product_id`` may be absent, and is then null."""
-    if _is_parquet(path):
+    if _is_parquet(spark, path):
         return spark.read.schema(schemas.CATALOG).parquet(require(spark, path))
     optional = [name for name in schemas.CATALOG.names if name != "product_id"]
     return read_csv(spark, path, schemas.CATALOG, dict.fromkeys(optional))
@@ -51,6 +51,6 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def read_holidays(spark: SparkSession, path: str) -> DataFrame:
     """Read the firm's own fairs, clearances and closures. The windows may be absent."""
-    if _is_parquet(path):
+    if _is_parquet(spark, path):
         return spark.read.schema(schemas.HOLIDAYS).parquet(require(spark, path))
     return read_csv(spark, path, schemas.HOLIDAYS, {"lower_window": 0, "upper_window": 0})

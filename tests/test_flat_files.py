@@ -79,3 +79,13 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
         assert all(folders.exists(spark, path) for path in files)
     assert not any(folders.exists(spark, path) for path in files)
     assert kept.count() == 5
+
+
+def test_an_aborted_export_is_not_taken_for_a_complete_one(spark, tmp_path):
+    export, by_hand = f"{tmp_path}/export", tmp_path / "by_hand.csv"
+    by_hand.write_text("id\n1\n")
+    write_csv(spark.range(3), export)
+    assert folders.is_complete(spark, export) and folders.is_complete(spark, str(by_hand))
+    with pytest.raises(Exception, match="disk full"):
+        write_csv(spark.range(3).selectExpr("if(id = 2, raise_error('disk full'), id)"), export)
+    assert not folders.is_complete(spark, export)
