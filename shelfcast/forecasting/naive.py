@@ -1,30 +1,29 @@
 """Last-value forecasts, the floor that every other model must beat."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.splits import NAIVE_MIN_TRAIN, Holdout, series_holdout_split
 from shelfcast.functions.columns import named
-from shelfcast.schemas import SERIES_KEY
+from shelfcast.series import PRODUCT_UNITS, Series
 
 
-def naive_one_step(weekly: DataFrame) -> DataFrame:
+def naive_one_step(weekly: DataFrame, series: Series = PRODUCT_UNITS) -> DataFrame:
     """Predict each week by the series' previous week with sales; null on its first."""
-    previous = F.lag("total_quantity").over(Window.partitionBy(SERIES_KEY).orderBy("week_start"))
-    forecast = named(y_true=F.col("total_quantity"), y_pred=previous.cast("double"))
-    return weekly.select(*SERIES_KEY, "category", "week_start", *forecast)
+    previous = F.lag(series.target).over(series.window())
+    forecast = named(y_true=F.col(series.target), y_pred=previous.cast("double"))
+    return weekly.select(*series.columns, "week_start", *forecast)
 
 
-def naive_holdout(weekly: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
+def naive_holdout(weekly: DataFrame, holdout: Holdout = Holdout(), series: Series = PRODUCT_UNITS) -> DataFrame:
     """Repeat each series' last training value over its test weeks."""
-    series = Window.partitionBy(SERIES_KEY).orderBy("week_start")
     train_size = holdout.train_size(NAIVE_MIN_TRAIN)
-    last_trained = F.last(F.when(F.col("is_train"), F.col("total_quantity")), ignorenulls=True).over(series)
+    last_trained = F.last(F.when(F.col("is_train"), F.col(series.target)), ignorenulls=True).over(series.window())
     forecast = named(
         step=(F.col("position") - train_size).cast("int"),
         train_size=train_size,
-        y_true=F.col("total_quantity"),
+        y_true=F.col(series.target),
         y_pred=last_trained.cast("double"),
     )
-    rows = series_holdout_split(weekly, holdout).select(*SERIES_KEY, "category", "week_start", *forecast)
+    rows = series_holdout_split(weekly, holdout, series).select(*series.columns, "week_start", *forecast)
     return rows.where("step > 0")

@@ -28,6 +28,7 @@ from shelfcast.operators.features import (
 )
 from shelfcast.schemas import SERIES_KEY
 from shelfcast.scratch import materialize
+from shelfcast.series import PRODUCT_UNITS
 
 # The same week of the previous year is at most this many rows back.
 RECENT_ROWS = 53
@@ -74,7 +75,7 @@ def _next_week_inputs() -> dict[str, Column]:
 
 def _end_of_history(weekly: DataFrame, model: BoostedModel) -> DataFrame:
     weeks = weekly.withColumns({**event_flags(), "week_code": iso_week_code("week_start")})
-    series = series_histories(weeks, extra=[*EVENT_FLAGS, "week_code"])
+    series = series_histories(weeks, PRODUCT_UNITS, extra=[*EVENT_FLAGS, "week_code"])
     state = series.withColumn("history", F.slice(F.reverse("history"), 1, RECENT_ROWS)).selectExpr(
         *SERIES_KEY,
         "history[0].week_start AS week_start",

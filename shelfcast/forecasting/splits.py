@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
 from shelfcast.functions.numeric import at_least
-from shelfcast.schemas import SERIES_KEY
+from shelfcast.series import PRODUCT_UNITS, Series
 
 SEASON_WEEKS = 52
 
@@ -51,11 +51,11 @@ def smoothing_route(train_size: Column) -> Column:
     return F.when(too_short, "naive").when(train_size < SEASONAL_MIN_TRAIN, "trend").otherwise("seasonal")
 
 
-def series_holdout_split(weekly: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
+def series_holdout_split(weekly: DataFrame, holdout: Holdout = Holdout(), series: Series = PRODUCT_UNITS) -> DataFrame:
     """The rows of the series long enough to backtest, with their position, both splits and the route."""
-    series = Window.partitionBy(SERIES_KEY).orderBy("week_start")
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = {"position": F.row_number().over(series).cast("bigint"), "n_weeks": F.count("*").over(whole_series)}
+    in_order = series.window()
+    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = {"position": F.row_number().over(in_order).cast("bigint"), "n_weeks": F.count("*").over(whole_series)}
     smoothing_rows = holdout.train_size(SMOOTHING_MIN_TRAIN)
     splits = {
         "is_train": F.col("position") <= holdout.train_size(NAIVE_MIN_TRAIN),
@@ -65,16 +65,14 @@ def series_holdout_split(weekly: DataFrame, holdout: Holdout = Holdout()) -> Dat
     return weekly.withColumns(counted).where(F.col("n_weeks") >= holdout.min_weeks).withColumns(splits)
 
 
-def series_histories(weekly: DataFrame, min_weeks: int = 1, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per series: ``category``, ``n_weeks`` and ``history``, its (week_start, y_true, ...) in order.
-
-    Weekly demand has one row per series and week, so the calendar bounds a history whatever the sales.
-    """
-    week = F.struct("week_start", F.col("total_quantity").alias("y_true"), *extra)
-    series = weekly.groupBy(SERIES_KEY).agg(
-        *named(category=F.max("category"), n_weeks=F.count("*"), history=F.sort_array(F.collect_list(week)))
+def series_histories(weekly: DataFrame, series: Series, min_weeks: int = 1, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per series, with ``n_weeks`` and ``history``: its (week_start, y_true, *extra) in time order."""
+    week = F.struct("week_start", F.col(series.target).alias("y_true"), *extra)
+    histories = weekly.groupBy(*series.key).agg(
+        *(F.max(label).alias(label) for label in series.labels),
+        *named(n_weeks=F.count("*"), history=F.sort_array(F.collect_list(week))),
     )
-    return series.where(F.col("n_weeks") >= min_weeks)
+    return histories.where(F.col("n_weeks") >= min_weeks)
 
 
 def training_values(field: str) -> Column:

@@ -11,6 +11,7 @@ from shelfcast.functions.columns import named
 from shelfcast.functions.numeric import at_least, is_finite
 from shelfcast.operators.ranking import first_per_key
 from shelfcast.schemas import FORECAST_KEY, SERIES_KEY, WEEKLY_KEY
+from shelfcast.series import PRODUCT_UNITS, Series
 
 # Of a forecast's versions, the one that is greatest in these columns counts.
 REVISION_ORDER = ("issued_at", "forecast_id")
@@ -70,13 +71,13 @@ def forecast_errors(filed: DataFrame, weekly: DataFrame) -> DataFrame:
     return scored.select(*FORECAST_KEY, "category", "y_true", "y_pred", residual().alias("residual"))
 
 
-def series_accuracy(forecasts: DataFrame) -> DataFrame:
+def series_accuracy(forecasts: DataFrame, series: Series = PRODUCT_UNITS) -> DataFrame:
     """MAPE, RMSE and the population deviation of the error, per model and series.
 
     Backtests carry their ``train_size`` along; filed forecasts have none.
     """
     sizes = named(train_size=F.max("train_size")) if "train_size" in forecasts.columns else []
-    return forecasts.groupBy("model", *SERIES_KEY, "category").agg(*_metrics(), *sizes, F.count("*").alias("test_size"))
+    return forecasts.groupBy("model", *series.columns).agg(*_metrics(), *sizes, F.count("*").alias("test_size"))
 
 
 def series_residual_stats(forecasts: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Distances count a series' own rows. Fill its missing weeks first to make them ca
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from shelfcast.functions.dates import iso_week_code
 from shelfcast.operators.ranking import dense_codes
 from shelfcast.schemas import SERIES_KEY
 from shelfcast.scratch import materialize
+from shelfcast.series import PRODUCT_UNITS, Series
 
 LAGS = (1, 2, 4, 8, 12)
 # Rows in the rolling means and deviations, and in the extremes. Each needs half of its rows.
@@ -52,35 +52,33 @@ def growth(value: Column, earlier: Column) -> Column:
     return F.try_divide(value - earlier, earlier)
 
 
-def with_history_features(
-    weekly: DataFrame, key: Sequence[str] = SERIES_KEY, target: str = "total_quantity"
-) -> DataFrame:
-    """Add ``HISTORY_FEATURES`` and ``GROWTH_FEATURES`` of ``target`` within each series.
+def with_history_features(weekly: DataFrame, series: Series = PRODUCT_UNITS) -> DataFrame:
+    """Add ``HISTORY_FEATURES`` and ``GROWTH_FEATURES`` of the target within each series.
 
     Ordering by ISO week code turns "the same week last year" into a range frame, so that all
-    features come from one shuffle, one sort and no self-join. A series has one row a week at most.
+    features come from one shuffle, one sort and no self-join.
     """
-    value = F.col(target)
-    series = Window.partitionBy(*key).orderBy("_week_code")
+    value = F.col(series.target)
+    in_order = Window.partitionBy(*series.key).orderBy("_week_code")
 
     def trailing(aggregate: Column, rows: int, needed: int) -> Column:
-        return F.when(F.col("_position") > needed, aggregate.over(series.rowsBetween(-rows, -1)))
+        return F.when(F.col("_position") > needed, aggregate.over(in_order.rowsBetween(-rows, -1)))
 
-    features = {f"lag_{rows}w": F.lag(value, rows).over(series) for rows in LAGS}
+    features = {f"lag_{rows}w": F.lag(value, rows).over(in_order) for rows in LAGS}
     for rows in ROLLING_SPANS:
         features[f"roll_mean_{rows}w"] = trailing(F.avg(value), rows, rows // 2)
         features[f"roll_std_{rows}w"] = trailing(F.stddev_samp(value), rows, rows // 2).otherwise(0.0)
     features[f"roll_min_{EXTREMES_SPAN}w"] = trailing(F.min(value), EXTREMES_SPAN, EXTREMES_SPAN // 2)
     features[f"roll_max_{EXTREMES_SPAN}w"] = trailing(F.max(value), EXTREMES_SPAN, EXTREMES_SPAN // 2)
     features[SLOPE_FEATURE] = trailing(F.regr_slope(value, "_position"), SLOPE_SPAN, SLOPE_MIN_ROWS)
-    features["yoy_qty"] = F.max(value).over(series.rangeBetween(-100, -100))
+    features["yoy_qty"] = F.max(value).over(in_order.rangeBetween(-100, -100))
     ratios = {
         "yoy_growth": growth(value, F.col("yoy_qty")),
         "demand_momentum": growth(value, F.col(f"lag_{MOMENTUM_LAG}w")),
     }
     return (
         weekly.withColumn("_week_code", iso_week_code("week_start"))
-        .withColumn("_position", F.row_number().over(series))
+        .withColumn("_position", F.row_number().over(in_order))
         .withColumns(features)
         .withColumns(ratios)
         .drop("_week_code", "_position")

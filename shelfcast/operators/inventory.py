@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import lookup, named
 from shelfcast.functions.numeric import at_least, decimal_mean, decimal_sum, finite, money_sum, percent, round_half_up
 from shelfcast.operators.comparison import Lineup
+from shelfcast.operators.rollups import series_demand_stats
 from shelfcast.schemas import SERIES_KEY
 
 WEEKS_PER_YEAR = 52
@@ -115,12 +116,12 @@ def standard_stats(stats: DataFrame) -> DataFrame:
     return stats.withColumns({"avg_weekly_demand": demand.cast("double"), "residual_std": usable})
 
 
-def policy_inputs(metrics: DataFrame, demand_stats: DataFrame, lineup: Lineup) -> DataFrame:
+def policy_inputs(metrics: DataFrame, weekly: DataFrame, lineup: Lineup) -> DataFrame:
     """Each series' mean demand beside its forecast error, under the baseline and the improved model."""
     models = (lineup.baseline, lineup.improved)
     scenario = lookup("model", dict(zip(models, SCENARIOS, strict=True))).alias("scenario")
     errors = metrics.where(F.col("model").isin(*models)).select(scenario, *SERIES_KEY, "model", "residual_std")
-    inputs = standard_stats(errors.join(demand_stats, SERIES_KEY))
+    inputs = standard_stats(errors.join(series_demand_stats(weekly), SERIES_KEY))
     return inputs.select("scenario", *SERIES_KEY, "model", "avg_weekly_demand", "residual_std")
 
 

@@ -6,7 +6,7 @@ has, it reaches the join as one row per period and region.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
@@ -15,6 +15,7 @@ from shelfcast.functions.dates import monday_number, week_start
 from shelfcast.functions.numeric import decimal_mean, money_sum, percent, round_half_up
 from shelfcast.operators.ranking import top_rows
 from shelfcast.schemas import MONTHLY_KEY, SERIES_KEY, WEEKLY_KEY
+from shelfcast.series import CATEGORY_REVENUE, PRODUCT_UNITS
 
 # The fact columns that the weekly and monthly tables are made from.
 ROLLED_UP_COLUMNS = [
@@ -102,7 +103,7 @@ def fill_missing_weeks(weekly: DataFrame) -> DataFrame:
 
     Each row brings the empty weeks up to the next sale with it, so no calendar is joined.
     """
-    next_sale = F.lead("week_start").over(Window.partitionBy(SERIES_KEY).orderBy("week_start"))
+    next_sale = F.lead("week_start").over(PRODUCT_UNITS.window())
     spans = weekly.withColumn("gap_days", F.coalesce(F.datediff(next_sale, "week_start") - 7, F.lit(0)))
     weeks = spans.withColumn("days_on", F.explode(F.sequence(F.lit(0), "gap_days", F.lit(7))))
     is_filled = F.col("days_on") > 0
@@ -116,6 +117,11 @@ def fill_missing_weeks(weekly: DataFrame) -> DataFrame:
     )
 
 
+def category_revenue(weekly: DataFrame) -> DataFrame:
+    """Weekly revenue per category and region: the table of the ``CATEGORY_REVENUE`` series."""
+    return weekly.groupBy(*CATEGORY_REVENUE.key, "week_start").agg(money_sum("total_revenue").alias("total_revenue"))
+
+
 def series_demand_stats(weekly: DataFrame) -> DataFrame:
     """Mean and sample deviation of each series' demand over its weeks with sales."""
     return weekly.groupBy(SERIES_KEY).agg(

@@ -13,7 +13,7 @@ from shelfcast.forecasting.boosted import BoostedModel, boosted_backtest
 from shelfcast.forecasting.recursive import recursive_forecast
 from shelfcast.forecasting.smoothing import baseline_forecasts
 from shelfcast.forecasting.splits import Holdout
-from shelfcast.operators import accuracy, analytics, holidays, impact, inventory, rollups, views
+from shelfcast.operators import accuracy, analytics, holidays, impact, inventory, views
 from shelfcast.operators.comparison import FITTED_MODELS, model_summary
 from shelfcast.operators.features import feature_matrix
 from shelfcast.operators.inventory import Assumptions
@@ -190,7 +190,7 @@ def run_plan(spark: SparkSession, paths: PlanPaths, options: PlanOptions = PlanO
     )
 
     log.info("Pricing the stock policies")
-    inputs = inventory.policy_inputs(backtests.metrics, rollups.series_demand_stats(weekly), FITTED_MODELS)
+    inputs = inventory.policy_inputs(backtests.metrics, weekly, FITTED_MODELS)
     summary, costs = run_together(
         spark,
         lambda: write_model_comparison(backtests.metrics, paths.results),

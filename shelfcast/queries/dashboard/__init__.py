@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import accuracy, comparison, impact, inventory, rollups, views
+from shelfcast.operators import accuracy, comparison, impact, inventory, views
 from shelfcast.operators.comparison import FILED_MODELS
 from shelfcast.plans import reports
 from shelfcast.queries.accuracy import all_metrics, benchmarked_metrics, filed_forecasts
@@ -31,7 +31,7 @@ def _latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _summary_and_costs(spark: SparkSession, data_dir: str, weekly: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The model summary and both scenarios' costs, from one scoring of the filed forecasts."""
     metrics = materialize(accuracy.series_accuracy(accuracy.forecast_errors(filed_forecasts(spark, data_dir), weekly)))
-    inputs = inventory.policy_inputs(metrics, rollups.series_demand_stats(weekly), FILED_MODELS)
+    inputs = inventory.policy_inputs(metrics, weekly, FILED_MODELS)
     return (
         comparison.model_summary(benchmarked_metrics(metrics, weekly), FILED_MODELS),
         impact.scenario_costs(inventory.inventory_policy(inputs, catalog(spark, data_dir))),

@@ -7,8 +7,7 @@ from shelfcast.forecasting import splits
 from shelfcast.forecasting.model_inputs import PREVIOUS_SIGNALS, complete_rows
 from shelfcast.functions.columns import named
 from shelfcast.functions.dates import iso_year
-from shelfcast.functions.numeric import money_sum
-from shelfcast.operators import features, holidays
+from shelfcast.operators import features, holidays, rollups
 from shelfcast.operators.features import EXTREME_FEATURES, LAG_FEATURES, ROLLING_FEATURES, SLOPE_FEATURE
 from shelfcast.plans import reports
 from shelfcast.plans.planning import build_features
@@ -16,6 +15,7 @@ from shelfcast.plans.warehouse import WEEKLY_EXPORT
 from shelfcast.queries.orders import fact_order_lines, weekly_demand, weekly_demand_filled
 from shelfcast.schemas import SERIES_KEY
 from shelfcast.scratch import materialize, output_folder
+from shelfcast.series import CATEGORY_REVENUE
 from shelfcast.sources.flat_files import write_csv
 from shelfcast.sources.inputs import read_input
 
@@ -56,10 +56,8 @@ def filled_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features of weekly revenue per category and region."""
-    key = ["category", "region"]
-    weeks = weekly_demand(spark, data_dir).groupBy(*key, "week_start")
-    revenue = weeks.agg(money_sum("total_revenue").alias("total_revenue"))
-    rows = features.with_history_features(revenue, key, target="total_revenue")
+    revenue = rollups.category_revenue(weekly_demand(spark, data_dir))
+    rows = features.with_history_features(revenue, CATEGORY_REVENUE)
     return rows.select(*revenue.columns, *_HISTORY).withColumnRenamed("yoy_qty", "yoy_revenue")
 
 

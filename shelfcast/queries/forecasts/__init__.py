@@ -1,15 +1,18 @@
 """The four forecasters, fitted to weekly demand and tested on its last weeks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.forecasting import additive, naive, recursive, smoothing, splits
 from shelfcast.forecasting.boosted import boosted_backtest
 from shelfcast.operators import holidays, rollups
 from shelfcast.operators.accuracy import series_accuracy
+from shelfcast.operators.comparison import ADDITIVE
 from shelfcast.operators.features import feature_matrix
 from shelfcast.queries.orders import fact_and_products, weekly_demand
 from shelfcast.schemas import METRIC_COLUMNS, SERIES_KEY, WEEKLY_KEY
 from shelfcast.scratch import materialize, materialize_all
+from shelfcast.series import CATEGORY_REVENUE, PRODUCT_UNITS, Series
 from shelfcast.sources.inputs import read_input
 
 __all__ = [
@@ -26,6 +29,7 @@ __all__ = [
     "recursive_forecast",
     "additive_forecast",
     "additive_backtest",
+    "category_revenue_backtest",
 ]
 
 
@@ -89,11 +93,11 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return recursive.recursive_forecast(weekly, model)
 
 
-def _demand_and_holidays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Weekly units and the holiday weeks of the orders' years, from one pass over the clean lines."""
+def _demand_and_holidays(spark: SparkSession, data_dir: str, series: Series) -> tuple[DataFrame, DataFrame]:
+    """The weekly target per product and the holiday weeks of the orders' years, from one pass over the clean lines."""
     fact, products = fact_and_products(spark, data_dir)
     span = ["first_order_date", "last_order_date"]
-    totals = rollups.weekly_totals(fact).select(*WEEKLY_KEY, "total_quantity", *span)
+    totals = rollups.weekly_totals(fact).select(*WEEKLY_KEY, series.target, *span)
     totals, products = materialize_all(totals, products)
     public, trade_events = holidays.holiday_calendar(totals, *span), read_input(spark, data_dir, "trade_holidays")
     return rollups.with_product(totals, products), holidays.holiday_weeks(public, trade_events)
@@ -101,10 +105,20 @@ def _demand_and_holidays(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test weeks of all series as trend plus yearly cycle plus holidays, with a 95% interval."""
-    return additive.additive_forecast(*_demand_and_holidays(spark, data_dir)).drop("category")
+    return additive.additive_forecast(*_demand_and_holidays(spark, data_dir, PRODUCT_UNITS)).drop("category")
 
 
 def additive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the additive model in every region of the twenty products with most units."""
-    forecasts = additive.top_product_forecasts(*_demand_and_holidays(spark, data_dir))
+    forecasts = additive.top_product_forecasts(*_demand_and_holidays(spark, data_dir, PRODUCT_UNITS))
     return series_accuracy(forecasts).select(METRIC_COLUMNS)
+
+
+def category_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the three per-series models forecast weekly revenue per category and region, as a budget would."""
+    series = CATEGORY_REVENUE
+    weekly, holiday_weeks = _demand_and_holidays(spark, data_dir, series)
+    revenue = materialize(rollups.category_revenue(weekly))
+    seasonal = additive.additive_forecast(revenue, holiday_weeks, series=series).withColumn("model", F.lit(ADDITIVE))
+    forecasts = smoothing.baseline_forecasts(revenue, series=series).union(seasonal.select(series.backtest_columns))
+    return series_accuracy(forecasts, series)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import accuracy, impact, inventory, rollups
+from shelfcast.operators import accuracy, impact, inventory
 from shelfcast.operators.comparison import FILED_MODELS
 from shelfcast.operators.inventory import POLICY_COLUMNS, Assumptions
 from shelfcast.plans import reports
@@ -25,6 +25,7 @@ __all__ = [
     "impact_by_sku",
     "impact_summary",
     "service_level_sweep",
+    "realised_stockouts",
 ]
 
 
@@ -45,7 +46,7 @@ def policy_inputs(spark: SparkSession, data_dir: str, weekly: DataFrame | None =
     """Each series' mean demand beside its forecast error, under both forecasters."""
     weekly = orders.stored_units(spark, data_dir) if weekly is None else weekly
     metrics = accuracy.series_accuracy(accuracy.forecast_errors(filed_forecasts(spark, data_dir), weekly))
-    return inventory.policy_inputs(metrics, rollups.series_demand_stats(weekly), FILED_MODELS)
+    return inventory.policy_inputs(metrics, weekly, FILED_MODELS)
 
 
 def policies(
@@ -103,3 +104,13 @@ def impact_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 def service_level_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrying cost against lost sales at each of the four tabled service levels."""
     return impact.service_level_sweep(policy_inputs(spark, data_dir), catalog(spark, data_dir))
+
+
+def realised_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each policy's safety stock would really have run short, and what that costs against the assumption."""
+    weekly = orders.stored_units(spark, data_dir)
+    errors = materialize(accuracy.forecast_errors(filed_forecasts(spark, data_dir), weekly))
+    inputs = inventory.policy_inputs(accuracy.series_accuracy(errors), weekly, FILED_MODELS)
+    rows = impact.realised_stockouts(inventory.inventory_policy(inputs, catalog(spark, data_dir)), errors)
+    observed = ["n_weeks", "short_weeks", "short_share", "realised_stockout_cost"]
+    return rows.select("scenario", *SERIES_KEY, "stockout_probability", "stockout_cost", *observed)

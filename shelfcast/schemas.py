@@ -24,8 +24,7 @@ WEEKLY_KEY = ["week_start", *SERIES_KEY]
 MONTHLY_KEY = ["year", "month", *SERIES_KEY]
 FORECAST_KEY = ["model", *SERIES_KEY, "week_start"]
 
-# What every forecaster reports on a held-out week, and on a series.
-BACKTEST_COLUMNS = [*FORECAST_KEY, "category", "train_size", "y_true", "y_pred"]
+# What a backtest reports on a series.
 METRIC_COLUMNS = [*SERIES_KEY, "category", "model", "mape", "rmse", "residual_std", "train_size", "test_size"]
 
 
