@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import named
 from shelfcast.scratch import materialize
 
+MAX_BROADCAST_BYTES = 8 * 2**20
+# What a row of codes takes besides its text.
+_CODE_BYTES = 32
+
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key.
@@ -29,16 +34,22 @@ def dense_codes(frame: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame
     The values are sorted by range and numbered within each partition. One row per partition is
     then fetched, to shift its numbers past those of the partitions before it.
     """
-    values = frame.unpivot([], list(columns), "attribute", "value").distinct().orderBy("attribute", "value")
+    values = frame.unpivot([], list(columns), "attribute", "value").dropna().distinct().orderBy("attribute", "value")
     numbered = materialize(values.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
-    parts = sorted(numbered.groupBy("attribute", "part").agg(F.count("*"), F.min("id")).collect())
-    codes = {}
-    for name in columns:
-        shifts, next_code = [], 0
-        for _, part, size, first_id in (row for row in parts if row.attribute == name):
-            shifts += [part, next_code - first_id]
-            next_code += size
-        shift = F.create_map(*map(F.lit, shifts)).cast("map<int, bigint>")[F.col("part")]
-        code = (F.col("id") + shift).cast("int").alias("code")
-        codes[name] = numbered.where(F.col("attribute") == name).select("value", code)
-    return codes
+    sizes = named(rows=F.count("*"), first_id=F.min("id"), bytes=F.sum(F.octet_length("value") + _CODE_BYTES))
+    parts = sorted(numbered.groupBy("attribute", "part").agg(*sizes).collect())
+    return {
+        name: _codes(numbered.where(F.col("attribute") == name), [part for part in parts if part.attribute == name])
+        for name in columns
+    }
+
+
+def _codes(numbered: DataFrame, parts: Sequence[Row]) -> DataFrame:
+    shifts, next_code = [], 0
+    for part in parts:
+        shifts += [part.part, next_code - part.first_id]
+        next_code += part.rows
+    shift = F.create_map(*map(F.lit, shifts)).cast("map<int, bigint>")[F.col("part")]
+    codes = numbered.select("value", (F.col("id") + shift).cast("int").alias("code"))
+    # A join on a column of few values would crowd into a few tasks, unless its codes are broadcast.
+    return F.broadcast(codes) if sum(part.bytes for part in parts) <= MAX_BROADCAST_BYTES else codes

@@ -1,4 +1,4 @@
--- The archived lines that are neither empty nor headers, cut into fields and judged.
+-- The archived lines that are neither empty nor headers, cut into fields and checked.
 WITH cut AS (
     SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"][^,]*|),', 1) AS pieces
     FROM order_csv_lines

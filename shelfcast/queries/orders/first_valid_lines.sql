@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: checked_lines
 -- The first valid sending of each line, priced in decimal arithmetic.
 SELECT * EXCLUDE (late_delivery_risk),
     coalesce(late_delivery_risk, 0) AS late_delivery_risk,
@@ -10,7 +10,7 @@ SELECT * EXCLUDE (late_delivery_risk),
     round((paid - unit_cost::DECIMAL(20, 8)) * quantity, 2)::DOUBLE AS line_profit,
     CASE WHEN isfinite(order_item_profit_ratio) THEN order_item_profit_ratio END AS profit_ratio
 FROM (
-    SELECT * FROM judged_lines
+    SELECT * FROM checked_lines
     WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY arrival) = 1
 )
