@@ -20,20 +20,17 @@ from shelfcast.sources.folders import require
 # A file with line breaks inside its fields cannot be split for reading, so parts are kept short.
 ROWS_PER_FILE = 1_000_000
 
+# A quote inside a field is doubled. Left at its default, the second option swallows NUL characters.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # With Spark's default marker, the empty text, a quoted "" would be read as null too.
 _NULL_MARKER = "\x00null\x00"
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write ``frame`` as headed CSV in parallel, replacing an earlier output."""
-    frame.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = frame.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **QUOTING)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, mode="overwrite", header=True)
 
 
 def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -52,7 +49,7 @@ def read_csv(
     """
     defaults = defaults or {}
     reader = spark.read.options(
-        header=True, escape='"', multiLine=True, nullValue=_NULL_MARKER, enforceSchema=False, mode="FAILFAST"
+        header=True, multiLine=True, nullValue=_NULL_MARKER, enforceSchema=False, mode="FAILFAST", **QUOTING
     )
     header = reader.csv(require(spark, path)).columns
     absent = [name for name in schema.names if name not in header]

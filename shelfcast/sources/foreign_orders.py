@@ -13,6 +13,7 @@ from shelfcast import schemas
 from shelfcast.functions.columns import lookup, named
 from shelfcast.operators.enrichment import complete_order_columns
 from shelfcast.sources.extract import Extract, file_origin
+from shelfcast.sources.flat_files import QUOTING
 from shelfcast.sources.folders import require
 
 # Order columns that cannot be derived from others, and without which no line reaches weekly demand.
@@ -92,7 +93,7 @@ def read_foreign_orders(spark: SparkSession, path: str, export: ExportFormat) ->
 
     A record with the wrong number of fields or an unreadable value goes to the extract's ``malformed``.
     """
-    dialect = {"sep": export.delimiter, "escape": '"'}
+    dialect = {"sep": export.delimiter, **QUOTING}
     # Spark cannot find line ends in the middle of a file whose characters take several bytes each.
     whole_files = export.line_breaks_in_fields or export.encoding.upper().startswith(("UTF-16", "UTF-32"))
     reader = spark.read.options(header=True, encoding=export.encoding, multiLine=whole_files, **dialect)

@@ -1,5 +1,6 @@
 """Small tables for the tests. All products, regions and figures are made up."""
 
+import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import Any
@@ -61,6 +62,12 @@ LINE = {
 }
 
 
+def random_texts(count: int, characters: str) -> list[str]:
+    """Short made-up texts, dense in the given characters."""
+    generator = random.Random(count)
+    return ["".join(generator.choices(characters, k=generator.randint(0, 6))) for _ in range(count)]
+
+
 def monday(week: int) -> date:
     return FIRST_MONDAY + timedelta(weeks=week)
 

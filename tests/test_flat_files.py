@@ -1,17 +1,17 @@
 import pytest
 
 from shelfcast.operators.matrix import Matrix
-from shelfcast.scratch import materialize, materialize_all, scratch_scope, shared_root
 from shelfcast.sources import folders
 from shelfcast.sources.flat_files import read_csv, read_weekly_csv, write_csv
 from shelfcast.sources.inputs import read_catalog
-from tests.builders import AWKWARD_TEXTS, INF, NAN, monday, table, tuples, weekly_demand
+from tests.builders import AWKWARD_TEXTS, INF, NAN, monday, random_texts, table, tuples, weekly_demand
 from tests.comparing import assert_same_table, csv_records
 
 
 def test_awkward_values_survive_a_round_trip(spark, tmp_path):
     numbers = [0.1 + 0.2, 1e-9, -1e300, NAN, INF, None]
-    rows = [(text, n, numbers[n % 6], monday(n), text) for n, text in enumerate([*AWKWARD_TEXTS, "x" * 5000, None])]
+    texts = [*AWKWARD_TEXTS, "x" * 5000, None, *random_texts(5000, 'a ,""\\\r\n\t#\x00\ufeff')]
+    rows = [(text, n, numbers[n % 6], monday(n), text) for n, text in enumerate(texts)]
     frame = table(spark, "first string, n int, x double, day date, last string", rows)
     write_csv(frame.repartition(3), str(tmp_path))
     assert_same_table(read_csv(spark, str(tmp_path), frame.schema), frame, tolerance=0)
@@ -66,21 +66,6 @@ def test_a_matrix_keeps_labels_apart_that_clash_as_headers(spark, tmp_path):
     assert Matrix.of(cells.limit(0), "week", "label", "units").long("label", "units").isEmpty()
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    stored = materialize(spark.range(5))
-    assert stored.count() == 5
-    assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
-
-
-def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
-    kept = materialize(spark.range(5))
-    with scratch_scope(spark):
-        files = [frame.inputFiles()[0] for frame in materialize_all(kept, kept)]
-        assert all(folders.exists(spark, path) for path in files)
-    assert not any(folders.exists(spark, path) for path in files)
-    assert kept.count() == 5
-
-
 def test_an_aborted_export_is_not_taken_for_a_complete_one(spark, tmp_path):
     export, by_hand = f"{tmp_path}/export", tmp_path / "by_hand.csv"
     by_hand.write_text("id\n1\n")

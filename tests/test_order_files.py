@@ -1,3 +1,4 @@
+import csv
 from dataclasses import replace
 from datetime import date
 
@@ -7,7 +8,7 @@ from shelfcast import schemas
 from shelfcast.operators import cleaning
 from shelfcast.sources.foreign_orders import ESSENTIAL_COLUMNS, ExportFormat, read_foreign_orders
 from shelfcast.sources.order_files import read_order_files, restore_files
-from tests.builders import LINE, column, table, tuples
+from tests.builders import LINE, column, random_texts, table, tuples
 
 HEADER = ",".join(schemas.ORDER_LINES.names)
 
@@ -41,6 +42,19 @@ def test_text_is_unquoted_and_otherwise_untouched(spark, tmp_path):
     assert extract.malformed.isEmpty()
 
 
+def test_lines_are_split_as_by_a_strict_csv_reader(spark, tmp_path):
+    def name_in(text):
+        try:
+            (fields,) = csv.reader([text], strict=True)
+        except csv.Error:
+            return []
+        return [fields[10] or None] if len(fields) == 29 else []
+
+    lines = [line(product_name=text) for text in random_texts(5000, 'a ,"""\\\t#\x00')]
+    extract = read(spark, tmp_path, *lines)
+    assert column(extract.lines, "product_name", *extract.arrival) == [name for text in lines for name in name_in(text)]
+
+
 def test_values_take_their_declared_types(spark, tmp_path):
     text = line(order_date="2024-02-29 23:59:59", unit_price='"7"', year="-2147483648", order_id="", sales='""')
     values = tuples(read(spark, tmp_path, text).lines, "order_date", "unit_price", "year", "order_id", "sales")
