@@ -14,6 +14,8 @@ CALIBRATION_EVERY = 5
 
 # Standardised inputs are clipped here, so that one unheard-of value cannot decide a score.
 _MAX_DEVIATIONS = 6.0
+# Inputs that vary less are not magnified, since a vector's many small components would drown all others.
+_MIN_SPREAD = 0.5
 # Adam's usual decay rates for the mean and the square of the gradient.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
@@ -24,7 +26,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class Network(NamedTuple):
-    """The inputs' standardisation, a rectified hidden layer, one output and its temperature."""
+    """The inputs' standardisation, a hidden layer of tanh units, one output and its temperature."""
 
     centre: np.ndarray
     spread: np.ndarray
@@ -37,7 +39,7 @@ class Network(NamedTuple):
     def layers(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The standardised inputs, the hidden activations and the logits."""
         inputs = np.clip((features - self.centre) / self.spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
-        hidden = np.maximum(inputs @ self.hidden_weights + self.hidden_bias, 0)
+        hidden = np.tanh(inputs @ self.hidden_weights + self.hidden_bias)
         return inputs, hidden, hidden @ self.output_weights + self.output_bias
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -53,7 +55,7 @@ def _descend(network: Network, features: np.ndarray, labels: np.ndarray, random:
         rows = random.integers(len(labels), size=BATCH_ROWS)
         inputs, hidden, logits = network.layers(features[rows])
         error = (_sigmoid(logits) - labels[rows]) / BATCH_ROWS
-        hidden_error = np.outer(error, network.output_weights) * (hidden > 0)
+        hidden_error = np.outer(error, network.output_weights) * (1 - hidden**2)
         gradients = [inputs.T @ hidden_error, hidden_error.sum(axis=0), hidden.T @ error, error.sum()]
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
         for weight, gradient, mean, square in zip(weights, gradients, means, squares, strict=True):
@@ -95,7 +97,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     for rows in (ones, zeros):
         aside[rows[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
     fitted = features[~aside]
-    network = network._replace(centre=fitted.mean(axis=0), spread=np.maximum(fitted.std(axis=0), 0.01))
+    network = network._replace(centre=fitted.mean(axis=0), spread=np.maximum(fitted.std(axis=0), _MIN_SPREAD))
     _descend(network, fitted, labels[~aside], random)
     if not aside.any():
         return network

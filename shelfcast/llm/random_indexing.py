@@ -94,9 +94,10 @@ def learn_word_vectors(docs: DataFrame, seed: int = 0) -> WordVectors:
 
 
 def pooled_features(vectors: WordVectors, texts: pa.Array) -> np.ndarray:
-    """Per text: the mean vector of all its words, that mean's length, its log size and its share of distinct words.
+    """Per text: the mean vector of all its words, and the logs of its size and its share of distinct words.
 
-    A text without words gets zeros.
+    The mean context is given as a direction and a length, or a few repeated words would throw it far from
+    all other texts in a direction of their own. A text without words gets zeros.
     """
     words = split_words(texts)
     slots, shapes = word_slots(words.distinct), _shape_slots(words.distinct)
@@ -107,6 +108,7 @@ def pooled_features(vectors: WordVectors, texts: pa.Array) -> np.ndarray:
             starts, counts = equal_runs(codes)
             used, shares = codes[starts], counts / len(codes)
             context = shares @ vectors.contexts[slots[used]]
-            measures = [np.linalg.norm(context), np.log1p(len(codes)), len(used) / len(codes)]
-            np.concatenate([context, shares @ vectors.shapes[shapes[used]], measures], out=row)
+            focus = np.linalg.norm(context)
+            measures = [focus, np.log1p(len(codes)), np.log(len(used) / len(codes))]
+            np.concatenate([context / (focus or 1), shares @ vectors.shapes[shapes[used]], measures], out=row)
     return features
