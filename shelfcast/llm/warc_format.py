@@ -63,7 +63,7 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            fields[name] += " " + line.strip(" \t")
+            fields[name] = f"{fields[name]} {line.strip()}".lstrip()
         else:
             name, _, value = line.partition(":")
             name = name.lower()
