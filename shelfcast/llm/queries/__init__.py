@@ -34,8 +34,9 @@ ID_BYTES = 8
 
 
 def sql_for(name: str) -> str:
-    """The text of a ``.sql`` file beside the queries."""
-    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+    """A ``.sql`` file beside the queries as one statement, in which ``folded_texts`` is defined."""
+    texts, body = (Path(__file__).with_name(f"{file}.sql").read_text("utf-8") for file in ("folded_texts", name))
+    return f"WITH folded_texts AS (\n{texts})\nSELECT * FROM (\n{body})\n"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
