@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
-from shelfcast.llm.arrays import offsets_of, owners_of, places_in, text_chunks, text_slices
+from shelfcast.llm.arrays import offsets_of, owners_of, places_in, text_chunks
 from shelfcast.llm.best_fit import Placement, best_fit_decreasing
 from shelfcast.llm.frames import boxed, stored, unboxed
 from shelfcast.llm.skew import seeded_draw, with_rank
@@ -43,11 +43,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchEncoder(definition.value)
-        for chunk in text_chunks(batches, _TEXT_AT_ONCE):
-            ids, lengths = encoder.encode(chunk["text"])
-            ids = np.insert(ids.astype(_ID_TYPE, copy=False), np.cumsum(lengths), end_id)
-            cut = _cut_pieces(chunk["doc_id"], ids, lengths + 1, capacity)
-            yield from (cut[rows] for rows in text_slices(cut["ids"]))
+        for batch in text_chunks(batches, _TEXT_AT_ONCE):
+            chunks = list(text_chunks([batch]))
+            for chunk, (ids, lengths) in zip(chunks, encoder.encode([chunk["text"] for chunk in chunks]), strict=True):
+                ended = np.insert(ids.astype(_ID_TYPE, copy=False), np.cumsum(lengths), end_id)
+                yield _cut_pieces(chunk["doc_id"], ended, lengths + 1, capacity)
 
     texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=F.make_valid_utf8("text")))
     return texts.mapInArrow(pieces, _PIECES)
@@ -65,8 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    fields = ", ".join(f"{name} long" for name in Placement._fields)
-    plan = pieces.sparkSession.createDataFrame(map(tuple, best_fit_decreasing(histogram, capacity)), fields)
+    placements = np.array(best_fit_decreasing(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(placements.T), names=Placement._fields))
 
     rows = boxed(pieces, length=length, key=F.struct("doc_id", "piece"))
     ranked = with_rank(rows, ["length"], seeded_draw(seed, "key"), ["key"])

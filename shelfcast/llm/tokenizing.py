@@ -1,5 +1,7 @@
 """Token ids of many texts at once, encoding each distinct word only once where the tokenizer allows it."""
 
+import os
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -13,8 +15,8 @@ from shelfcast.llm.words import utf8_bytes
 # Whether a character that starts with this byte is certainly no white space. The four bytes
 # lead the UTF-8 forms of all white space beyond ASCII.
 _NEVER_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_WORDS_PER_LINE = 64
-_BYTES_AT_ONCE = 2**18
+_WORDS_PER_LINE = 32
+_BYTES_AT_ONCE = 2**14
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
@@ -29,10 +31,21 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _split(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut before each word, without copying them, and how many words each has."""
+    data, offsets = utf8_bytes(texts)
+    is_cut = _word_starts(data, offsets)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut(data, cuts), np.diff(np.searchsorted(cuts, offsets))
+
+
 class BatchEncoder:
     """A ``tokenizers`` tokenizer that adds no special tokens, and takes their spelling in a text as plain text."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core; a thread for each core of the machine would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
@@ -66,16 +79,19 @@ class BatchEncoder:
         ids, _ = self._encode_whole(_cut(data, offsets[breaks]))
         return to_lists(ids, np.diff(np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, side="right")))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each has. A null text has none."""
-        texts = texts.fill_null("").cast(pa.string())
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one chunk of texts at a time: all their ids in a row, and how many each has. A null text has none.
+
+        The chunks share the work on their distinct words.
+        """
+        chunks = [texts.fill_null("").cast(pa.string()) for texts in chunks]
         if not self.splits_at_words:
-            return self._encode_whole(texts)
-        data, offsets = utf8_bytes(texts)
-        is_cut = _word_starts(data, offsets)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _cut(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        lengths = run_sums(ids.value_lengths().to_numpy(), np.diff(np.searchsorted(cuts, offsets)))
-        return ids.flatten().to_numpy(), lengths.astype(np.int64)
+            yield from map(self._encode_whole, chunks)
+            return
+        split = [_split(texts) for texts in chunks]
+        coded = pa.chunked_array([words for words, _ in split], pa.string()).dictionary_encode().combine_chunks()
+        word_ids, done = self._encode_words(coded.dictionary), 0
+        for words, counts in split:
+            ids = word_ids.take(coded.indices.slice(done, len(words)))
+            done += len(words)
+            yield ids.flatten().to_numpy(), run_sums(ids.value_lengths().to_numpy(), counts).astype(np.int64)

@@ -40,7 +40,8 @@ def encoders(request):
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=300).map("".join), max_size=5))
 def test_encoding_by_distinct_words_gives_the_tokenizers_own_ids(encoders, texts):
     batched, plain = encoders
-    found = split_runs(*batched.encode(pa.array(["skipped ", *texts], pa.string())[1:]))
+    array = pa.array(["skipped ", *texts], pa.string())
+    found = [ids for encoded in batched.encode([array[1:3], array[3:]]) for ids in split_runs(*encoded)]
     assert [ids.tolist() for ids in found] == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
