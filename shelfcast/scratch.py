@@ -61,15 +61,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def _remove_later(spark: SparkSession, path: str) -> None:
+    if (made := _made_in_scope.get()) is None:
+        file_system, location = locate(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        made.append(path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make an empty folder in the shared one. It lasts until its ``scratch_scope``, or else the application, ends."""
     path = new_folder(spark, "scratch")
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
-    if (made := _made_in_scope.get()) is None:
-        file_system.deleteOnExit(location)
-    else:
-        made.append(path)
+    _remove_later(spark, path)
     return path
 
 
@@ -90,8 +95,13 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut the lineage in the shared folder, keeping the partitions and their order, which ``materialize`` doesn't."""
+    """Cut the lineage in the shared folder, keeping the partitions and their order, which ``materialize`` doesn't.
+
+    The files last as long as a ``scratch_folder``.
+    """
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(frame.sparkSession))
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    _remove_later(frame.sparkSession, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved

@@ -1,8 +1,9 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from shelfcast.scratch import materialize, materialize_all, scratch_scope, shared_root
+from shelfcast.scratch import checkpoint, materialize, materialize_all, scratch_scope, shared_root
 from shelfcast.sources import folders
 
 
@@ -26,3 +27,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     assert shared_root(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_checkpoint_ends_with_its_scope(spark):
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.rglob("rdd-*"))
+    with scratch_scope(spark):
+        saved = checkpoint(spark.range(5))
+        (made,) = set(root.rglob("rdd-*")) - before
+        assert saved.count() == 5
+    assert not made.exists()
