@@ -15,7 +15,7 @@ from shelfcast.functions.dates import monday_number, week_start
 from shelfcast.functions.numeric import decimal_mean, money_sum, percent, round_half_up
 from shelfcast.operators.ranking import top_rows
 from shelfcast.schemas import MONTHLY_KEY, SERIES_KEY, WEEKLY_KEY
-from shelfcast.series import CATEGORY_REVENUE, PRODUCT_UNITS
+from shelfcast.series import CATEGORY_REVENUE, PRODUCT_UNITS, Series
 
 # The fact columns that the weekly and monthly tables are made from.
 ROLLED_UP_COLUMNS = [
@@ -118,8 +118,15 @@ def fill_missing_weeks(weekly: DataFrame) -> DataFrame:
 
 
 def category_revenue(weekly: DataFrame) -> DataFrame:
-    """Weekly revenue per category and region: the table of the ``CATEGORY_REVENUE`` series."""
-    return weekly.groupBy(*CATEGORY_REVENUE.key, "week_start").agg(money_sum("total_revenue").alias("total_revenue"))
+    """Weekly revenue per category and region: the table of the ``CATEGORY_REVENUE`` series.
+
+    The products' discount and lateness, where ``weekly`` has them, are averaged without weights.
+    """
+    signals = [name for name in ("avg_discount_rate", "late_delivery_pct") if name in weekly.columns]
+    # One division of whole ten-thousandths keeps a mean that is right on a flag's threshold from passing it.
+    means = {name: F.try_divide(F.sum(F.rint(F.col(name) * 10_000)), F.count(name) * 10_000) for name in signals}
+    measures = named(total_revenue=money_sum("total_revenue"), **means)
+    return weekly.groupBy(*CATEGORY_REVENUE.key, "week_start").agg(*measures)
 
 
 def series_demand_stats(weekly: DataFrame) -> DataFrame:
@@ -133,10 +140,14 @@ def series_demand_stats(weekly: DataFrame) -> DataFrame:
     )
 
 
-def top_volume_series(weekly: DataFrame, count: int) -> DataFrame:
-    """All rows of the ``count`` products with most units, with ``product_units`` and ``product_rank``."""
-    totals = weekly.groupBy("product_id").agg(F.sum("total_quantity").alias("product_units"))
-    return weekly.join(top_rows(totals, count, [F.desc("product_units"), "product_id"], "product_rank"), "product_id")
+def top_volume_series(weekly: DataFrame, count: int, series: Series = PRODUCT_UNITS) -> DataFrame:
+    """All rows of the ``count`` products with most units, with ``product_units`` and ``product_rank``.
+
+    For another ``series``, the first column of its key stands for the product and its target for the units.
+    """
+    product = series.key[0]
+    totals = weekly.groupBy(product).agg(F.sum(series.target).alias("product_units"))
+    return weekly.join(top_rows(totals, count, [F.desc("product_units"), product], "product_rank"), product)
 
 
 def reconcile(fact: DataFrame, products: DataFrame, weekly: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def category_revenue_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features of weekly revenue per category and region."""
     revenue = rollups.category_revenue(weekly_demand(spark, data_dir))
     rows = features.with_history_features(revenue, CATEGORY_REVENUE)
-    return rows.select(*revenue.columns, *_HISTORY).withColumnRenamed("yoy_qty", "yoy_revenue")
+    columns = [*CATEGORY_REVENUE.key, "week_start", "total_revenue", *_HISTORY]
+    return rows.select(columns).withColumnRenamed("yoy_qty", "yoy_revenue")
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
