@@ -83,7 +83,7 @@ def impact_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def overstock_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the category-by-region matrix of overstock cost in thousands, and return its cells."""
     matrix = views.overstock_matrix(view_cost_heatmap(spark, data_dir))
-    write_csv(matrix.wide(), f"{output_folder(spark, output_dir)}/{reports.OVERSTOCK_MATRIX}")
+    write_csv(matrix.for_file(), f"{output_folder(spark, output_dir)}/{reports.OVERSTOCK_MATRIX}")
     return matrix.long("region", "overstock_cost_k")
 
 

@@ -66,7 +66,7 @@ def discount_bucket_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_category_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the week-by-category matrix of units, and return its cells, the zeros included."""
     matrix = views.demand_matrix(weekly_demand(spark, data_dir))
-    write_csv(matrix.wide(), f"{output_folder(spark, output_dir)}/{reports.DEMAND_MATRIX}")
+    write_csv(matrix.for_file(), f"{output_folder(spark, output_dir)}/{reports.DEMAND_MATRIX}")
     return matrix.long("category", "units")
 
 
