@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.columns import named
 from shelfcast.operators import cleaning, rollups
-from shelfcast.operators.restatement import Restatement, weekly_changes
-from shelfcast.schemas import INT, MONTHLY_KEY, WEEKLY_KEY, schema_of
+from shelfcast.operators.restatement import SALES_DAY, Restatement, affected_days, unlisted_days, weekly_changes
+from shelfcast.schemas import INT, MONTHLY_KEY, STRING, WEEKLY_KEY, schema_of
 from shelfcast.scratch import scratch_scope
 from shelfcast.session import run_together
 from shelfcast.sources import folders
 from shelfcast.sources.extract import Extract
 from shelfcast.sources.flat_files import write_csv_tables
 from shelfcast.sources.inputs import read_extract
-from shelfcast.sources.stored_table import GrowingTable, PeriodTable, read_if_written
+from shelfcast.sources.stored_table import DEFAULT_GRAIN, EventTable, GrowingTable, PeriodTable, read_if_written
 
 STAGING = "raw_orders"
 TABLE_NAMES = (STAGING, "fact_order_lines", "dim_products", "dim_geography", "agg_weekly_demand", "agg_monthly_sku")
@@ -31,22 +31,32 @@ WEEKLY_EXPORT = "weekly_demand"
 PRODUCTS_EXPORT = "dim_products"
 
 
-def weekly_table(spark: SparkSession, path: str) -> PeriodTable:
+def weekly_table(spark: SparkSession, path: str, grain: str) -> PeriodTable:
     """Stored weekly demand."""
-    return PeriodTable(spark, path, schemas.WEEKLY, WEEKLY_KEY, day="week_start")
+    return PeriodTable(spark, path, schemas.WEEKLY, WEEKLY_KEY, "week_start", grain=grain)
+
+
+def unlisted_table(spark: SparkSession, root: str) -> GrowingTable:
+    """Stored ``unlisted_days``, which spare a search of the whole fact table for each new product."""
+    schema = schema_of(*(schemas.FACT[name] for name in SALES_DAY))
+    return GrowingTable(spark, f"{root}/unlisted_days", schema, SALES_DAY)
 
 
 class Warehouse:
-    """The stored tables under one folder."""
+    """The stored tables under one folder. New ones are partitioned by ``grain``; choose "week" for the largest."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, grain: str = DEFAULT_GRAIN) -> None:
+        self.spark, self.root, self.grain = spark, root, grain
         _, fact, products, geography, weekly, monthly = (f"{root}/{name}" for name in TABLE_NAMES)
-        self.fact = GrowingTable(spark, fact, schema_of(*schemas.FACT, load_no=INT), ["order_item_id"], "order_date")
+        lines, bad_lines = schema_of(*schemas.FACT, load_no=INT), schema_of(file_name=STRING, line_text=STRING)
+        self.fact = EventTable(spark, fact, lines, ["order_item_id"], "order_date", ["product_id"], grain=grain)
         self.products = GrowingTable(spark, products, schema_of(*schemas.PRODUCTS, load_no=INT), ["product_id"])
         self.geography = GrowingTable(spark, geography, schemas.GEOGRAPHY, ["market"])
-        self.weekly = weekly_table(spark, weekly)
-        self.monthly = PeriodTable(spark, monthly, schemas.MONTHLY, MONTHLY_KEY, day="make_date(year, month, 1)")
+        self.weekly = weekly_table(spark, weekly, grain)
+        first_day = "make_date(year, month, 1)"
+        self.monthly = PeriodTable(spark, monthly, schemas.MONTHLY, MONTHLY_KEY, first_day, grain=grain)
+        self.malformed = GrowingTable(spark, f"{root}/{MALFORMED}", bad_lines, bad_lines.names)
+        self._unlisted = unlisted_table(spark, root)
 
     def load(self, extract: Extract) -> None:
         """Take in an extract. A stored key wins over any later sending, so loading twice changes nothing."""
@@ -54,7 +64,7 @@ class Warehouse:
         self.refresh_aggregates()
 
     def store_lines(self, extract: Extract) -> None:
-        """Replace the staging table, and append the extract's new products, markets and lines."""
+        """Replace the staging table, and append the extract's new products, markets, lines and unreadable lines."""
         lines, arrival, load_no = extract.lines, extract.arrival, self._open_load()
         writes = [
             lambda: self.append_lines(cleaning.fact_order_lines(lines, arrival), load_no),
@@ -65,8 +75,7 @@ class Warehouse:
         if not folders.is_read_by(lines, staging):
             writes.append(lambda: lines.write.parquet(staging, mode="overwrite"))
         if extract.malformed is not None:
-            quarantine = f"{self.root}/{MALFORMED}/load_no={load_no}"
-            writes.append(lambda: extract.malformed.write.parquet(quarantine, mode="overwrite"))
+            writes.append(lambda: self.malformed.append_new_keys(extract.malformed))
         run_together(self.spark, *writes)
 
     def append_lines(self, lines: DataFrame, load_no: int) -> None:
@@ -80,33 +89,42 @@ class Warehouse:
     def refresh_aggregates(self, rebuild: bool = False) -> None:
         """Bring the weekly and monthly tables up to date with the stored lines, and close the load.
 
-        ``rebuild`` recomputes them whole, which also fits their partitions to a warehouse that has grown.
+        ``rebuild`` recomputes them whole, in partitions of this warehouse's ``grain``.
         """
         load_no = self._open_load()
         # A refresh that died may have swapped only some partitions, so its stored rows can't be trusted.
         interrupted = folders.exists(self.spark, self._marker(load_no, "refreshing"))
         folders.touch(self.spark, self._marker(load_no, "refreshing"))
-        if self.weekly.exists() and self.monthly.exists() and not (interrupted or rebuild):
+        all_there = all(table.exists() for table in (self.weekly, self.monthly, self._unlisted))
+        if all_there and not (interrupted or rebuild):
             with scratch_scope(self.spark):
-                pending = self._pending()
+                pending = self.pending()
                 run_together(
                     self.spark,
                     lambda: self.weekly.replace_keys(*pending.weeks()),
                     lambda: self.monthly.replace_keys(*pending.months()),
+                    lambda: self._unlisted.append_new_keys(unlisted_days(pending.days, pending.products)),
                 )
         else:
             fact, products = self.fact.read(), self.products.read()
-            line_count = fact.count()
+            grain = self.grain if rebuild else self.fact.stored_grain()
             run_together(
                 self.spark,
-                lambda: self.weekly.overwrite(rollups.weekly_demand(fact, products), line_count),
-                lambda: self.monthly.overwrite(rollups.monthly_sku(fact, products), line_count),
+                lambda: self.weekly.overwrite(rollups.weekly_demand(fact, products), grain),
+                lambda: self.monthly.overwrite(rollups.monthly_sku(fact, products), grain),
+                lambda: self._unlisted.append_new_keys(unlisted_days(fact, products)),
             )
         folders.touch(self.spark, self._marker(load_no, "done"))
 
+    def pending(self) -> Restatement:
+        """What the open load has stored and the aggregates don't reflect yet."""
+        products, is_new = self.products.read(), F.col("load_no") == self._open_load()
+        days = affected_days(self.fact.read().where(is_new), products.where(is_new), self._unlisted.read())
+        return Restatement(days, self.fact.read_during, products)
+
     def pending_weekly_changes(self) -> DataFrame:
         """What the next refresh will add to or change in weekly demand, old beside new."""
-        weeks, fresh = self._pending().weeks()
+        weeks, fresh = self.pending().weeks()
         return weekly_changes(self.weekly.read().join(weeks, WEEKLY_KEY, "left_semi"), fresh)
 
     def export(self, folder: str) -> None:
@@ -130,11 +148,6 @@ class Warehouse:
             counts.append(rows.agg(*named(table_name=F.lit(name), row_count=count)))
         return reduce(lambda left, right: left.union(right), counts)
 
-    def _pending(self) -> Restatement:
-        """What the open load has stored and the aggregates don't reflect yet."""
-        fact, products, is_new = self.fact.read(), self.products.read(), F.col("load_no") == self._open_load()
-        return Restatement.of(fact, products, fact.where(is_new), products.where(is_new))
-
     def _marker(self, load_no: int | str, state: str) -> str:
         return f"{self.root}/_loads/{load_no}.{state}"
 

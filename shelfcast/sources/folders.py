@@ -1,7 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +25,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def is_read_by(frame: DataFrame, folder: str) -> bool:
-    """Whether ``frame`` scans a file in ``folder``."""
+    """Whether ``frame`` scans ``folder`` or something in it. Only the scans' roots are looked at."""
     file_system, location = locate(frame.sparkSession, folder)
-    inside = file_system.makeQualified(location).toUri().getRawPath() + "/"
-    return any(urlsplit(file).path.startswith(inside) for file in frame.inputFiles())
+    own = f"{file_system.makeQualified(location).toString()}/"
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    for scan in (scans.apply(index) for index in range(scans.size())):
+        if scan.nodeName() == "LogicalRelation" and scan.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = scan.relation().location().rootPaths().mkString("\0").split("\0")
+            if any(f"{root}/".startswith(own) for root in roots):
+                return True
+    return False
 
 
 def require(spark: SparkSession, path: str) -> str:

@@ -1,7 +1,6 @@
 """Running a job over a stream of Parquet deliveries, and replaying a stored table as such a stream."""
 
 import uuid
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.scratch import scratch_scope
-from shelfcast.session import run_together
 from shelfcast.sources import folders
 
 # Bounds the work of one micro-batch after a long outage.
@@ -50,17 +48,28 @@ def start(job: StreamJob, inbox: str, interval: str | None = None) -> StreamingQ
     return sink.option("checkpointLocation", f"{job.root}/_checkpoint").start()
 
 
+def _remove_own(spark: SparkSession, made_by_replay: str) -> None:
+    file_system, location = folders.locate(spark, made_by_replay)
+    file_system.delete(location, True)
+
+
 def replay(job: StreamJob, table: DataFrame, sequence: str, deliveries: int = 3) -> None:
     """Backfill ``job`` from a table, in equal ranges of its never-null integer column ``sequence``.
 
     The stream is stopped after each delivery and resumed for the next, as a scheduler would run it.
+    The table is cut in one pass, and each piece is removed once the stream has committed it.
     """
     first, last = table.agg(F.zeroifnull(F.min(sequence)), F.zeroifnull(F.max(sequence))).first()
     width = (last - first) // deliveries + 1
-    lows = range(first, last + 1, width)
-    waiting, inbox = f"{job.root}/_waiting", f"{job.root}/replayed"
-    parts = {uuid.uuid4().hex: table.where(F.col(sequence).between(low, min(low + width - 1, last))) for low in lows}
-    run_together(job.spark, *(partial(rows.write.parquet, f"{waiting}/{name}") for name, rows in parts.items()))
-    for name in parts:
-        folders.move(job.spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        start(job, f"{inbox}/*").awaitTermination()
+    number = F.expr(f"(cast(`{sequence}` AS decimal(20)) - ({first})) div {width}")
+    run = uuid.uuid4().hex
+    waiting, inbox = f"{job.root}/_waiting-{run}", f"{job.root}/replayed"
+    table.withColumn("_delivery", number).write.parquet(waiting, partitionBy="_delivery")
+    # Even an empty table is delivered once, so that the job's tables exist.
+    table.limit(0).write.parquet(f"{waiting}/_delivery=0", mode="ignore")
+    for delivery in range(deliveries):
+        if folders.exists(job.spark, piece := f"{waiting}/_delivery={delivery}"):
+            folders.move(job.spark, piece, delivered := f"{inbox}/{run}-{delivery}")
+            start(job, f"{inbox}/*").awaitTermination()
+            _remove_own(job.spark, delivered)
+    _remove_own(job.spark, waiting)

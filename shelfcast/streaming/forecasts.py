@@ -6,9 +6,9 @@ from shelfcast import schemas
 from shelfcast.operators import accuracy
 from shelfcast.operators.accuracy import REVISION_ORDER
 from shelfcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, STRING, schema_of
-from shelfcast.scratch import materialize
 from shelfcast.sources.folders import is_complete
-from shelfcast.sources.stored_table import PeriodTable, within_range_of
+from shelfcast.sources.ranges import within_ranges_of
+from shelfcast.sources.stored_table import PeriodTable
 from shelfcast.streaming.versions import VersionedTable
 
 _SCORED = schema_of(*schemas.FILED_FORECASTS, y_true=BIGINT)
@@ -19,7 +19,7 @@ _KEY = ["model", "week_start"]
 class ForecastAccuracy:
     """Each forecaster's accuracy week by week, against a fixed table of ``weekly`` demand.
 
-    The weeks that a delivery spans are scored afresh. Subtracting a withdrawn forecast from
+    The weeks that a delivery touches are scored afresh. Subtracting a withdrawn forecast from
     running sums instead would leave the float noise of a wild one behind for good.
     """
 
@@ -27,8 +27,10 @@ class ForecastAccuracy:
 
     def __init__(self, spark: SparkSession, root: str, weekly: DataFrame) -> None:
         self.spark, self.root, self._weekly = spark, root, weekly
-        self._scored = VersionedTable(spark, f"{root}/scored", _SCORED, FORECAST_KEY, REVISION_ORDER, latest_wins=True)
-        self._accuracy = PeriodTable(spark, f"{root}/accuracy", _ACCURACY, _KEY, day="week_start")
+        self._scored = VersionedTable(
+            spark, f"{root}/scored", _SCORED, FORECAST_KEY, REVISION_ORDER, latest_wins=True, rising="week_start"
+        )
+        self._accuracy = PeriodTable(spark, f"{root}/accuracy", _ACCURACY, _KEY, "week_start", grain="year")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return accuracy.usable_forecasts(rows)
@@ -36,9 +38,9 @@ class ForecastAccuracy:
     def apply(self, rows: DataFrame, delivery: int) -> None:
         # A repeated delivery may have died while swapping partitions of the accuracy table.
         repeated = self._scored.has_seen(delivery)
-        its_weeks = within_range_of(rows, "week_start")
+        its_weeks = within_ranges_of(rows, "week_start")
         filed = accuracy.with_actuals(accuracy.latest_forecasts(rows), self._weekly.where(its_weeks))
-        self._scored.record(materialize(filed), delivery, searched=its_weeks)
+        self._scored.record(filed, delivery)
         scores = accuracy.weekly_accuracy(self._scored.current())
         if repeated or not is_complete(self.spark, self._accuracy.path):
             self._accuracy.overwrite(scores)

@@ -15,12 +15,13 @@ from shelfcast.functions.columns import named
 from shelfcast.functions.numeric import cents, percent
 from shelfcast.operators import cleaning, rollups
 from shelfcast.operators.features import DISRUPTION_LATE_PCT
-from shelfcast.operators.restatement import Restatement
-from shelfcast.plans.warehouse import weekly_table
+from shelfcast.operators.restatement import Restatement, affected_days, unlisted_days
+from shelfcast.plans.warehouse import unlisted_table, weekly_table
 from shelfcast.schemas import ARRIVAL, BIGINT, schema_of
 from shelfcast.session import run_together
 from shelfcast.sources.folders import is_complete
-from shelfcast.sources.stored_table import within_range_of
+from shelfcast.sources.ranges import in_spans
+from shelfcast.sources.stored_table import DEFAULT_GRAIN
 from shelfcast.streaming.versions import VersionedTable
 
 SPAN_WEEKS = 12
@@ -57,13 +58,13 @@ class _OrderStream:
         self.spark, self.root = spark, root
         key = ["order_item_id"]
         stored = schema_of(*(field for field in schemas.FACT if field.name in (*key, *columns)), ingest_seq=BIGINT)
-        self._lines = VersionedTable(spark, f"{root}/lines", stored, key, ARRIVAL)
+        self._lines = VersionedTable(spark, f"{root}/lines", stored, key, ARRIVAL, rising="order_item_id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return cleaning.price_lines(cleaning.valid_lines(rows), keep=ARRIVAL).select(self._lines.schema.names)
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        self._lines.record(rows, delivery, searched=within_range_of(rows, "order_item_id"))
+        self._lines.record(rows, delivery)
 
 
 class FactIngest(_OrderStream):
@@ -79,11 +80,12 @@ class FactIngest(_OrderStream):
 class WeeklyDemand(_OrderStream):
     """Weekly demand per product and region. A delivery restates only the weeks that it changes."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, grain: str = DEFAULT_GRAIN) -> None:
         super().__init__(spark, root, rollups.ROLLED_UP_COLUMNS)
         names = schema_of(*(self.schema[name] for name in ("product_id", "product_name", "category", *ARRIVAL)))
         self._products = VersionedTable(spark, f"{root}/products", names, ["product_id"], ARRIVAL)
-        self._weekly = weekly_table(spark, f"{root}/weekly_demand")
+        self._weekly = weekly_table(spark, f"{root}/weekly_demand", grain)
+        self._unlisted = unlisted_table(spark, root)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         # An invalid line may still describe its product, so lines are cleaned only in ``apply``.
@@ -99,10 +101,13 @@ class WeeklyDemand(_OrderStream):
         )
         fact, products = self._lines.current(), self._products.current()
         if repeated or not is_complete(self.spark, self._weekly.path):
-            self._weekly.overwrite(rollups.weekly_demand(fact, products), fact.count())
+            sales, restate = fact, partial(self._weekly.overwrite, rollups.weekly_demand(fact, products))
         else:
-            changes = self._lines.changes(delivery), self._products.changes(delivery)
-            self._weekly.replace_keys(*Restatement.of(fact, products, *changes).weeks())
+            past = fact if self._products.was_revised(delivery) else self._unlisted.read()
+            sales = affected_days(self._lines.changes(delivery), self._products.changes(delivery), past)
+            pending = Restatement(sales, lambda spans: fact.where(in_spans("order_date", spans, dates=True)), products)
+            restate = partial(self._weekly.replace_keys, *pending.weeks())
+        run_together(self.spark, restate, lambda: self._unlisted.append_new_keys(unlisted_days(sales, products)))
 
     def result(self) -> DataFrame:
         return self._weekly.read()

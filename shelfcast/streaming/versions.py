@@ -1,23 +1,29 @@
 """One winning row per key of a stream, however late and in whatever order versions arrive.
 
 A line can be sent again years later, so no watermark could ever drop its key from Spark's state
-store. The stored table is the state instead. Each delivery writes only a partition of its own,
-which makes a repeated delivery harmless.
+store. The stored table is the state instead. Each delivery writes only a folder of its own, which
+makes a repeated delivery harmless.
+
+Folders work like the digits of a counter: when ``FOLD`` of one size are committed, they are folded into
+one of the next size, and then reused. So a million deliveries take some fifty folders.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import gt, lt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.columns import sort_key
 from shelfcast.operators.ranking import first_per_key
-from shelfcast.schemas import BIGINT, STRING, schema_of
+from shelfcast.schemas import schema_of
+from shelfcast.scratch import materialize
 from shelfcast.sources import folders
-from shelfcast.sources.stored_table import read_if_written, rows_with_keys
+from shelfcast.sources.stored_table import rows_with_keys
+
+FOLD = 8
 
 
 @dataclass(frozen=True)
@@ -25,6 +31,7 @@ class VersionedTable:
     """Rows of ``schema``, of which the least ``version`` wins each ``key`` (the greatest if ``latest_wins``).
 
     A row that beats a stored one is filed as a revision and names the version that it supersedes.
+    ``rising`` is the id or date of the key, if any, by which old files can be skipped.
     """
 
     spark: SparkSession
@@ -33,56 +40,93 @@ class VersionedTable:
     key: list[str]
     version: Sequence[str]
     latest_wins: bool = False
+    rising: str | None = None
 
     def has_seen(self, delivery: int) -> bool:
-        """Whether the delivery has stored any row."""
-        return folders.exists(self.spark, f"{self.path}/kind=*/delivery={delivery}")
-
-    def record(self, rows: DataFrame, delivery: int, searched: Column | str = "true") -> None:
-        """Store the rows of a delivery that bring a new key or beat the stored version.
-
-        ``searched`` is a filter that all of the delivery's keys pass, by which old files can be skipped.
-        """
+        """Whether the latest delivery has been stored."""
+        return range(delivery, delivery + 1) in self._live()
+
+    def record(self, rows: DataFrame, delivery: int) -> None:
+        """Store the rows of a delivery that bring a new key or beat the stored version, unless that is done."""
+        if self.has_seen(delivery):
+            return
+        self._fold_before(delivery)
         order, best, beats = (F.desc, F.max, gt) if self.latest_wins else (F.asc, F.min, lt)
-        earlier = self._rows().where(F.col("delivery") < delivery)
-        rivals = rows_with_keys(earlier.where(searched), rows, self.key) if delivery else earlier.limit(0)
-        holders = rivals.groupBy(self.key).agg(best("_version").alias("supersedes"))
         candidates = first_per_key(rows, self.key, [order(name) for name in self.version])
-        holder = F.col("supersedes")
-        kind = F.when(holder.isNull(), "new").when(beats(sort_key(self.version), holder), "revision")
-        filed = candidates.join(holders, self.key, "left").withColumns({"kind": kind, "delivery": F.lit(delivery)})
-        winners = filed.where(F.isnotnull("kind")).select(*self.schema.names, "supersedes", "kind", "delivery")
-        writer = winners.write.partitionBy("kind", "delivery").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        earlier = self._rows([held for held in self._live() if held.stop <= delivery])
+        if not delivery:
+            rivals = earlier.limit(0)
+        elif self.rising:
+            rivals = rows_with_keys(earlier, candidates := materialize(candidates), self.key, self.rising)
+        else:
+            rivals = earlier
+        holders, holder = rivals.groupBy(self.key).agg(best("_version").alias("supersedes")), F.col("supersedes")
+        wins = holder.isNull() | beats(sort_key(self.version), holder)
+        self._write(candidates.join(holders, self.key, "left").where(wins), range(delivery, delivery + 1))
 
     def current(self) -> DataFrame:
         """The winning row of every key."""
-        rows, superseded = self._rows(), self._superseded("*")
-        if superseded is not None:
-            rows = rows.join(superseded, superseded.columns, "left_anti")
-        return rows.select(self.schema.names)
+        return self._winners(self._live()).select(self.schema.names)
 
     def changes(self, delivery: int) -> DataFrame:
-        """The rows that a delivery added (``sign`` 1) or superseded (``sign`` -1)."""
-        added = self._rows().where(F.col("delivery") == delivery).withColumn("sign", F.lit(1).cast("bigint"))
-        superseded = self._superseded(delivery)
-        if superseded is not None:
-            withdrawn = self._rows().join(superseded, superseded.columns, "left_semi")
+        """The rows that the latest delivery added (``sign`` 1) or superseded (``sign`` -1)."""
+        own = [range(delivery, delivery + 1)]
+        added = self._rows(own).withColumn("sign", F.lit(1).cast("bigint"))
+        if (superseded := self._superseded(own)) is not None:
+            withdrawn = self._rows(self._live()).join(superseded, superseded.columns, "left_semi")
             added = added.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
         return added.select(*self.schema.names, "sign")
 
-    def _rows(self) -> DataFrame:
+    def was_revised(self, delivery: int) -> bool:
+        """Whether the latest delivery superseded any row."""
+        return bool(self._paths([range(delivery, delivery + 1)], "revision"))
+
+    def _fold_before(self, delivery: int) -> None:
+        """Fold the committed folders that are complete as of this delivery, whose own will reuse one of them."""
+        size = 1
+        while delivery and delivery % (size * FOLD) == 0:
+            size *= FOLD
+        folded = range(delivery - size, delivery)
+        parts = [held for held in self._live() if held.start in folded]
+        if len(parts) > 1:
+            # Revisions must go on naming what they supersede, unless that is folded with them.
+            settled = self._winners(parts).withColumn("supersedes", F.when(F.lit(False), F.col("supersedes")))
+            self._write((self._rows(parts) if folded.start else settled).orderBy(self.rising or self.key), folded)
+
+    def _folder(self, held: range) -> str:
+        return f"{self.path}/{len(held)}x{held.start // len(held) % FOLD}"
+
+    def _write(self, rows: DataFrame, held: range) -> None:
+        kind = F.when(F.isnull("supersedes"), "new").otherwise("revision").alias("kind")
+        writer = rows.select(*self.schema.names, "supersedes", kind).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(held), mode="overwrite", partitionBy="kind")
+        folders.touch(self.spark, f"{self._folder(held)}/_holds-{held.start}-{held.stop}")
+
+    def _live(self) -> list[range]:
+        """The deliveries of each complete folder that has not been folded into a larger one."""
+        marks = folders.names_matching(self.spark, f"{self.path}/*/_holds-*")
+        complete = [range(*map(int, mark.split("-")[1:])) for mark in marks]
+        return [one for one in complete if not any(one.start in other and len(other) > len(one) for other in complete)]
+
+    def _paths(self, parts: Sequence[range], *kinds: str) -> list[str]:
+        paths = (f"{self._folder(held)}/kind={kind}" for held in parts for kind in kinds)
+        return [path for path in paths if folders.exists(self.spark, path)]
+
+    def _rows(self, parts: Sequence[range], kinds: Sequence[str] = ("new", "revision")) -> DataFrame:
         versions = [self.schema[name] for name in self.version]
         version_type = versions[0].dataType if len(versions) == 1 else StructType(versions)
-        stored = schema_of(*self.schema, supersedes=version_type, kind=STRING, delivery=BIGINT)
-        return read_if_written(self.spark, self.path, stored).withColumn("_version", sort_key(self.version))
+        reader = self.spark.read.schema(schema_of(*self.schema, supersedes=version_type))
+        return reader.parquet(*self._paths(parts, *kinds)).withColumn("_version", sort_key(self.version))
 
-    def _superseded(self, delivery: int | str) -> DataFrame | None:
+    def _superseded(self, parts: Sequence[range]) -> DataFrame | None:
         """Key and version of the rows that lost to revisions; None, which saves a join, if there are none.
 
         Revisions are read from their own folders, so that Spark knows how few they are.
         """
-        revisions = f"{self.path}/kind=revision/delivery={delivery}"
-        if not folders.exists(self.spark, revisions):
+        if not self._paths(parts, "revision"):
             return None
-        return self.spark.read.parquet(revisions).select(*self.key, F.col("supersedes").alias("_version"))
+        return self._rows(parts, ["revision"]).select(*self.key, F.col("supersedes").alias("_version"))
+
+    def _winners(self, parts: Sequence[range]) -> DataFrame:
+        rows, superseded = self._rows(parts), self._superseded(parts)
+        return rows if superseded is None else rows.join(superseded, superseded.columns, "left_anti")

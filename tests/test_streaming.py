@@ -1,3 +1,4 @@
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -5,7 +6,8 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast import schemas
 from shelfcast.operators import accuracy, cleaning, rollups
-from shelfcast.streaming import deliveries
+from shelfcast.sources import folders
+from shelfcast.streaming import deliveries, versions
 from shelfcast.streaming.forecasts import ForecastAccuracy
 from shelfcast.streaming.orders import CategorySpans, DisruptionAlerts, FactIngest, WeeklyDemand
 from tests.builders import monday, raw_orders, table, tuples, weekly_demand
@@ -99,3 +101,42 @@ def test_forecast_accuracy_follows_revisions_in_any_order(spark, tmp_path):
     deliver_with_a_failure(job, *(filed.where(filed.forecast_id.between(low, low + 1)) for low in (1, 3, 5)))
     assert tuples(job.result(), "week_start", "bias") == [(monday(0), 3.0), (monday(60), 2.0)]
     assert_same_table(job.result(), accuracy.weekly_accuracy(accuracy.forecast_errors(filed, weekly)))
+
+
+def test_many_deliveries_are_folded_into_few_folders_despite_failures(spark, tmp_path, monkeypatch):
+    def lose_the_cluster(*_):
+        raise OSError("lost the cluster")
+
+    monkeypatch.setattr(versions, "FOLD", 3)
+    draws, schema, winners = random.Random(0), schemas.schema_of(id=schemas.BIGINT, sent=schemas.BIGINT), {}
+    stored = versions.VersionedTable(spark, str(tmp_path), schema, ["id"], ["sent"], rising="id")
+    for delivery in range(22):
+        rows = [(draws.randrange(2 * delivery + 3), draws.randrange(10**9)) for _ in range(6)]
+        if delivery in (9, 12, 13):
+            with monkeypatch.context() as patch, pytest.raises(OSError):
+                patch.setattr(folders, "touch", lose_the_cluster)
+                stored.record(table(spark, schema, rows), delivery)
+        for _ in range(2):
+            stored.record(table(spark, schema, rows), delivery)
+        before = set(winners.items())
+        winners = dict(sorted([*before, *rows], reverse=True))
+        assert tuples(stored.current()) == sorted(winners.items())
+        changes = [(*row, 1 if row in winners.items() else -1) for row in before ^ set(winners.items())]
+        assert tuples(stored.changes(delivery)) == sorted(changes)
+    assert len(list(tmp_path.iterdir())) == 7
+
+
+def test_weekly_demand_survives_folding_and_a_replay_leaves_no_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "FOLD", 2)
+    unnamed = {"product_id": "ghost", "product_name": None}
+    raw = raw_orders(spark, unnamed, {}, {**unnamed, "order_date": monday(70)}, {}, {"product_id": "ghost"})
+    job = WeeklyDemand(spark, str(tmp_path))
+    deliveries.replay(job, raw, "ingest_seq", deliveries=5)
+    assert_same_table(job.result(), rollups.weekly_demand(cleaning.fact_order_lines(raw), cleaning.dim_products(raw)))
+    assert not [*tmp_path.glob("replayed/*"), *tmp_path.glob("_waiting*")]
+
+
+def test_an_empty_table_can_be_replayed(spark, tmp_path):
+    job = DisruptionAlerts(spark, str(tmp_path))
+    deliveries.replay(job, raw_orders(spark), "ingest_seq")
+    assert job.result().isEmpty()
