@@ -72,9 +72,16 @@ def with_line_economics(orders: DataFrame) -> DataFrame:
     return _derive(orders, _money_rules())
 
 
-def complete_order_columns(feed: DataFrame) -> DataFrame:
-    """Give a feed all order columns. Those it has stay as sent; the others are derived, or else null."""
-    sent = feed.columns
+def complete_order_columns(feed: DataFrame, unsent: Mapping[str, Column] | None = None) -> DataFrame:
+    """Give a feed all order columns. Those it has stay as sent; the others are derived, or else null.
+
+    ``unsent`` tells, for columns that the feed has, which rows nevertheless came without them.
+    """
+    sent, unsent = feed.columns, unsent or {}
     absent = {field.name: F.lit(None).cast(field.dataType) for field in schemas.ORDER_LINES if field.name not in sent}
-    rules = _calendar_rules() | _shipping_rules() | _money_rules()
-    return _derive(feed.withColumns(absent), {name: rule for name, rule in rules.items() if name in absent})
+    rules = {
+        name: rule if name in absent else F.when(unsent[name], rule).otherwise(F.col(name))
+        for name, rule in (_calendar_rules() | _shipping_rules() | _money_rules()).items()
+        if name in absent or name in unsent
+    }
+    return _derive(feed.withColumns(absent), rules)

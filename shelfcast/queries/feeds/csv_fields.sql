@@ -15,7 +15,9 @@ SELECT file_name, line_id, line_text, field,
             WHEN place IN (1, 2, 16) THEN regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) IS NOT NULL
             WHEN place IN (7, 8, 9, 26, 27, 28, 29)
                 THEN regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS INT) IS NOT NULL
-            WHEN place BETWEEN 13 AND 22 THEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            WHEN place BETWEEN 13 AND 22
+                THEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)')
+                    AND coalesce(isfinite(try_cast(text AS DOUBLE)), false)
             ELSE true
         END
         FOR text, place IN field

@@ -9,13 +9,16 @@ from shelfcast import schemas
 from shelfcast.operators import cleaning
 from shelfcast.plans.warehouse import Warehouse, build_warehouse
 from shelfcast.queries import feeds, orders
-from shelfcast.scratch import materialize, output_folder
+from shelfcast.scratch import materialize, output_folder, scratch_folder
 from shelfcast.sources.extract import Extract
+from shelfcast.sources.foreign_orders import ExportFormat, read_foreign_orders
 from shelfcast.sources.inputs import input_path, read_input
+from shelfcast.sources.order_files import restore_files
 
 __all__ = [
     "warehouse_build",
     "warehouse_from_csv",
+    "import_foreign_orders",
     "warehouse_incremental_load",
     "warehouse_restart",
     "append_new_keys",
@@ -53,6 +56,23 @@ def warehouse_from_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return build_warehouse(spark, files, f"{folder}/warehouse", f"{folder}/tables").weekly.read()
 
 
+def import_foreign_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load another system's export, in German formats and windows-1252, and return the stored weekly demand."""
+    files, archive = f"{scratch_folder(spark)}/export", read_input(spark, data_dir, "foreign_order_lines")
+    restore_files(archive.withColumn("line_text", F.col("line_bytes").cast("string")), files)
+    mapping = read_input(spark, data_dir, "foreign_order_columns")
+    export = ExportFormat(
+        columns=dict(mapping.where(F.col("order_column").isin(schemas.ORDER_LINES.names)).collect()),
+        encoding="windows-1252",
+        delimiter=";",
+        date_format="dd.MM.yyyy[ HH:mm]",
+        decimal_mark=",",
+    )
+    warehouse = _warehouse(spark, output_dir)
+    warehouse.load(read_foreign_orders(spark, files, export))
+    return warehouse.weekly.read()
+
+
 def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the first extract and then each later one, and return the stored weekly demand."""
     warehouse = _warehouse(spark, output_dir)

@@ -1,6 +1,7 @@
 """Declared schemas and keys of the input and warehouse tables."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -109,6 +110,9 @@ FILED_FORECASTS = schema_of(
     issued_at=TIMESTAMP,
 )
 
+ARCHIVED_BYTES = schema_of(line_id=BIGINT, file_name=STRING, line_bytes=BinaryType())
+COLUMN_MAPPING = schema_of(order_column=STRING, header=STRING)
+
 HOLIDAYS = schema_of(holiday=STRING, ds=DATE, lower_window=INT, upper_window=INT)
 
 PRODUCTS = schema_of(*_PRODUCT, lead_time_min=INT, lead_time_max=INT)

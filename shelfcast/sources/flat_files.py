@@ -39,19 +39,27 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     run_together(spark, *(partial(write_csv, table, f"{folder}/{name}") for name, table in tables.items()))
 
 
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Read headed CSV as ``schema``, matching columns by name.
 
     A column in ``defaults`` may be absent from the file and then takes that value. A missing file,
-    any other absent column and a value of the wrong type are errors.
+    any other absent column and a value of the wrong type are errors. Files are split among tasks
+    unless a field holds a line break.
     """
     defaults = defaults or {}
+    whole_files = _has_line_breaks_in_fields(spark, require(spark, path))
     reader = spark.read.options(
-        header=True, multiLine=True, nullValue=_NULL_MARKER, enforceSchema=False, mode="FAILFAST", **QUOTING
+        header=True, multiLine=whole_files, nullValue=_NULL_MARKER, enforceSchema=False, mode="FAILFAST", **QUOTING
     )
-    header = reader.csv(require(spark, path)).columns
+    header = reader.csv(path).columns
     absent = [name for name in schema.names if name not in header]
     if missing := [name for name in absent if name not in defaults]:
         raise ValueError(f"{path} lacks the columns {missing}")

@@ -1,20 +1,26 @@
 """Order exports of other systems, with their own column names, encoding and formats."""
 
 import json
+import math
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.columns import lookup, named
 from shelfcast.operators.enrichment import complete_order_columns
-from shelfcast.sources.extract import Extract, file_origin
+from shelfcast.operators.ranking import first_per_key
+from shelfcast.scratch import materialize
+from shelfcast.session import session_settings
+from shelfcast.sources.extract import FILE_ARRIVAL, Extract, file_origin
 from shelfcast.sources.flat_files import QUOTING
 from shelfcast.sources.folders import require
+from shelfcast.sources.order_files import NUMBER_PATTERNS, read_lines
 
 # Order columns that cannot be derived from others, and without which no line reaches weekly demand.
 ESSENTIAL_COLUMNS = (
@@ -36,6 +42,8 @@ ESSENTIAL_COLUMNS = (
 )
 
 _UNSPLIT = "_unsplit_record"
+# By default Spark knows seven character sets, and fails on a byte that is no character.
+_ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
 
 
 def _column(header: str) -> Column:
@@ -48,8 +56,11 @@ class ExportFormat:
 
     ``columns`` maps order columns to the export's headers; other columns of the export are ignored.
     ``labels`` translates the texts of a column, such as ``{"order_status": {"VOID": "Cancelled"}}``.
-    ``date_format`` is a Spark datetime pattern, and may include a time of day. Files are split among
-    tasks unless they have ``line_breaks_in_fields`` or are in UTF-16 or UTF-32.
+    ``date_format`` is a Spark datetime pattern, and may include a time of day. ``encoding`` is any name
+    of a character set that Java knows.
+
+    Files are split among tasks, and each may have its own columns in its own order. That is not so if they
+    have ``line_breaks_in_fields`` or are in UTF-16 or UTF-32, where no record's end can be found from mid-file.
     """
 
     columns: Mapping[str, str]
@@ -71,41 +82,76 @@ class ExportFormat:
         """Build a format from a JSON object with the same field names."""
         return cls(**json.loads(text))
 
-    def source(self, name: str) -> Column:
-        """The export's text for an order column."""
-        return _column(self.columns[name])
-
     def parse(self, name: str) -> Column:
-        """An order column in its declared type; null where the text is no such value."""
-        text, kind = self.source(name), schemas.ORDER_LINES[name].dataType
+        """An order column in its declared type, from its text; null where that is no such value."""
+        text, kind = F.col(name), schemas.ORDER_LINES[name].dataType
         if self.labels.get(name):
             text = lookup(text, self.labels[name], default=text)
         if kind == schemas.DATE:
             return F.try_to_timestamp(text, F.lit(self.date_format)).cast(kind)
-        if kind == schemas.DOUBLE:
-            # Swapping both ways makes "1.234" unreadable in a decimal-comma file, instead of wrong.
-            text = F.translate(text, f"{self.decimal_mark}.", f".{self.decimal_mark}")
-        return text.try_cast(kind)
+        if kind == schemas.STRING:
+            return text
+        # Swapping both ways makes "1.234" unreadable in a decimal-comma file, instead of wrong.
+        text = F.translate(text, f"{self.decimal_mark}.", f".{self.decimal_mark}")
+        number = text.try_cast(kind)
+        return F.when(text.rlike(rf"\A{NUMBER_PATTERNS[kind]}\z") & (F.abs(number) < math.inf), number)
 
 
-def read_foreign_orders(spark: SparkSession, path: str, export: ExportFormat) -> Extract:
-    """Read a headed export as an order extract, deriving the columns that it lacks.
-
-    A record with the wrong number of fields or an unreadable value goes to the extract's ``malformed``.
-    """
+def _whole_file_records(spark: SparkSession, path: str, export: ExportFormat, charset: str) -> DataFrame:
+    """Records as ``_line_records`` gives them, from files that are each read by one task and share one header."""
     dialect = {"sep": export.delimiter, **QUOTING}
-    # Spark cannot find line ends in the middle of a file whose characters take several bytes each.
-    whole_files = export.line_breaks_in_fields or export.encoding.upper().startswith(("UTF-16", "UTF-32"))
-    reader = spark.read.options(header=True, encoding=export.encoding, multiLine=whole_files, **dialect)
+    reader = spark.read.options(header=True, encoding=charset, multiLine=True, **dialect)
     header = reader.csv(require(spark, path)).schema
     if missing := [name for name in export.columns.values() if name not in header.names]:
         raise ValueError(f"{path} lacks the columns {missing}")
     layout = schemas.schema_of(*header, **{_UNSPLIT: schemas.STRING})
     scan = reader.schema(layout).csv(path, columnNameOfCorruptRecord=_UNSPLIT, enforceSchema=False)
+    # Quoting every field back also makes Spark read them all, without which it would not count them.
+    record = F.coalesce(_UNSPLIT, F.to_csv(F.struct(*map(_column, header.names)), dialect))
+    texts = {name: _column(header) for name, header in export.columns.items()}
+    about = named(record=record, fits=F.isnull(_UNSPLIT), lacking=F.array().cast("array<string>"))
+    return scan.select(*named(**texts), *about, *file_origin())
+
+
+def _unquoted(piece: Column) -> Column:
+    inner = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(piece.startswith('"'), inner).otherwise(piece), F.lit(""))
+
 
+def _line_records(spark: SparkSession, path: str, export: ExportFormat, charset: str) -> DataFrame:
+    """Each ``record``: its columns' texts, whether it ``fits`` its file's header, and what that is ``lacking``."""
+    record = F.regexp_replace(F.decode(F.col("value").cast("binary"), charset), "\\A\ufeff", "")
+    lines = read_lines(spark, path).withColumn("record", record).where("record != ''")
+    mark = re.escape(export.delimiter)
+    piece = rf'\G("[^"]*+(?:""[^"]*+)*+"|(?!")(?s:.*?)){mark}'
+    lines = lines.withColumn("pieces", F.regexp_extract_all(F.concat("record", F.lit(export.delimiter)), F.lit(piece)))
+
+    first_lines = first_per_key(lines.where("file_position.split_start = 0"), ["file_key"], ["file_position"])
+    names = F.transform("pieces", _unquoted)
+    places = F.struct(*(F.array_position(names, header).alias(name) for name, header in export.columns.items()))
+    lacking = F.array_compact(F.array(*(F.when(F.col("places")[name] == 0, name) for name in export.columns)))
+    headers = first_lines.select("file_key", *named(header=F.col("record"), width=F.size("pieces"), places=places))
+    headers = materialize(headers.withColumn("lacking", lacking))
+    if short := headers.where(F.arrays_overlap("lacking", F.lit(list(ESSENTIAL_COLUMNS)))).first():
+        raise ValueError(f"{short.file_key} lacks the columns {[export.columns[name] for name in short.lacking]}")
+
+    records = lines.join(headers, "file_key").where("record != header")
+    texts = {name: _unquoted(F.get("pieces", F.col("places")[name].cast("int") - 1)) for name in export.columns}
+    fits = (F.size("pieces") == F.col("width")) & (F.array_join("pieces", export.delimiter) == F.col("record"))
+    return records.select(*named(**texts, fits=fits), "record", "lacking", *FILE_ARRIVAL)
+
+
+def read_foreign_orders(spark: SparkSession, path: str, export: ExportFormat) -> Extract:
+    """Read headed export files as an order extract, deriving the columns that a file lacks.
+
+    A record with the wrong number of fields or an unreadable value goes to the extract's ``malformed``.
+    """
+    charset = spark._jvm.java.nio.charset.Charset.forName(export.encoding).name()
+    whole_files = export.line_breaks_in_fields or "UTF-16" in charset or "UTF-32" in charset
     values = {name: export.parse(name) for name in export.columns}
-    readable = reduce(and_, (export.source(name).isNull() | value.isNotNull() for name, value in values.items()))
-    # Quoting every field back also makes Spark read them all, without which it would not count them.
-    whole_record = F.to_csv(F.struct(*map(_column, header.names)), dialect)
-    line_text = F.coalesce(_UNSPLIT, F.when(~readable, whole_record))
-    return Extract.of_parsed(complete_order_columns(scan.select(*named(**values, line_text=line_text), *file_origin())))
+    readable = reduce(and_, (F.isnull(name) | value.isNotNull() for name, value in values.items()), F.col("fits"))
+    columns = named(**values, line_text=F.when(~readable, F.col("record")))
+    unsent = {name: F.array_contains("lacking", name) for name in export.columns}
+    with session_settings(spark, _ANY_CHARSET):
+        records = (_whole_file_records if whole_files else _line_records)(spark, path, export, charset)
+        return Extract.of_parsed(complete_order_columns(records.select(*columns, "lacking", *FILE_ARRIVAL), unsent))

@@ -13,6 +13,8 @@ INPUT_TABLES = {
     "raw_orders": schemas.RAW_ORDERS,
     "later_orders": schemas.LATER_ORDERS,
     "order_csv_lines": schemas.ARCHIVED_LINES,
+    "foreign_order_lines": schemas.ARCHIVED_BYTES,
+    "foreign_order_columns": schemas.COLUMN_MAPPING,
     "partner_orders": schemas.PARTNER_ORDERS,
     "sku_catalog": schemas.CATALOG,
     "outside_forecasts": schemas.FILED_FORECASTS,

@@ -74,3 +74,25 @@ def test_an_aborted_export_is_not_taken_for_a_complete_one(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         write_csv(spark.range(3).selectExpr("if(id = 2, raise_error('disk full'), id)"), export)
     assert not folders.is_complete(spark, export)
+
+
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    texts = random_texts(3000, 'a ,""\\\t#\x00')
+    for name, last, is_split in (("plain", "end", True), ("broken", "two\nlines", False)):
+        frame = table(session, "first string, n int, last string", [(text, 1, text) for text in [*texts, last]])
+        write_csv(frame.coalesce(1), f"{tmp_path}/{name}")
+        read_back = read_csv(session, f"{tmp_path}/{name}", frame.schema)
+        assert_same_table(read_back, frame)
+        assert (read_back.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+
+
+def test_only_the_wide_form_of_a_matrix_has_a_limit(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.pivotMaxValues", "2")
+    cells = table(session, "week int, label string, units bigint", [(0, "a", 1), (0, "b", 2), (1, "c", 3)])
+    matrix = Matrix.of(cells, "week", "label", "units")
+    with pytest.raises(ValueError, match="too many"):
+        matrix.wide()
+    assert tuples(matrix.for_file()) == [(0, "a", 1), (0, "b", 2), (0, "c", 0), (1, "a", 0), (1, "b", 0), (1, "c", 3)]
