@@ -3,14 +3,23 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from shelfcast.forecasting.additive import TOP_PRODUCTS
+from shelfcast.forecasting.boosted import ROUTINE_STOPPING
 from shelfcast.forecasting.splits import Holdout
 from shelfcast.operators.inventory import Assumptions, policy_summary
-from shelfcast.plans.planning import PlanOptions, PlanPaths, build_features, forecast_ahead, run_plan
+from shelfcast.plans.planning import (
+    PlanOptions,
+    PlanPaths,
+    build_features,
+    forecast_ahead,
+    run_plan,
+    score_stored_weeks,
+)
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.queries.catalog import QUERIES
 from shelfcast.session import build_session
@@ -18,6 +27,7 @@ from shelfcast.sources.flat_files import write_csv
 from shelfcast.sources.folders import require
 from shelfcast.sources.foreign_orders import ExportFormat, read_foreign_orders
 from shelfcast.sources.inputs import read_extract
+from shelfcast.sources.stored_table import DEFAULT_GRAIN, GRAINS
 from shelfcast.streaming import deliveries
 from shelfcast.streaming.forecasts import ForecastAccuracy
 from shelfcast.streaming.orders import CategorySpans, DisruptionAlerts, FactIngest, WeeklyDemand
@@ -41,6 +51,7 @@ def _plan(spark: SparkSession, given: argparse.Namespace) -> None:
         skip_warehouse=given.skip_warehouse,
         skip_additive=given.skip_additive,
         chart_tables=given.chart_tables,
+        stopping=replace(ROUTINE_STOPPING, patience=given.patience, min_gain=given.min_gain),
     )
     plan = run_plan(spark, PlanPaths(given.orders, given.output, given.catalog, given.holidays), options)
     plan.model_summary.show(truncate=False)
@@ -55,7 +66,7 @@ def _load(spark: SparkSession, given: argparse.Namespace) -> None:
         extract = read_foreign_orders(spark, given.orders, export)
     else:
         extract = read_extract(spark, given.orders)
-    warehouse = Warehouse(spark, given.warehouse)
+    warehouse = Warehouse(spark, given.warehouse, given.grain)
     warehouse.load(extract)
     if given.export:
         warehouse.export(given.export)
@@ -72,17 +83,22 @@ def _forecast(spark: SparkSession, given: argparse.Namespace) -> None:
     forecast_ahead(spark, given.weekly, given.output, given.horizon, given.model)
 
 
+def _score(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Predict a warehouse's newest weeks with a saved boosted model."""
+    write_csv(score_stored_weeks(spark, given.model, given.warehouse), given.output)
+
+
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     job, lookup = STREAMS[given.job]
-    lookups = []
+    extras = [given.grain] if job is WeeklyDemand else []
     if lookup:
         if not given.warehouse:
             raise ValueError(f"The {given.job} stream needs --warehouse")
         table = getattr(Warehouse(spark, given.warehouse), lookup)
         require(spark, table.path)
-        lookups.append(table.read())
-    deliveries.start(job(spark, given.output, *lookups), given.inbox, given.every).awaitTermination()
+        extras.append(table.read())
+    deliveries.start(job(spark, given.output, *extras), given.inbox, given.every).awaitTermination()
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -115,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("--holding-rate", type=float, default=Assumptions.holding_rate)
     plan.add_argument("--order-cost", type=float, default=Assumptions.order_cost)
     plan.add_argument("--top-products", type=int, default=TOP_PRODUCTS, help="for the additive model; 0 fits all")
+    plan.add_argument("--patience", type=int, default=ROUTINE_STOPPING.patience, help="trees to wait for a gain")
+    plan.add_argument("--min-gain", type=float, default=ROUTINE_STOPPING.min_gain, help="share of the error to cut")
     plan.add_argument("--skip-warehouse", action="store_true", help="start from saved weekly demand if there is any")
     plan.add_argument("--skip-additive", action="store_true")
     plan.add_argument("--chart-tables", action="store_true", help="also write the data of the standard charts")
@@ -129,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--horizon", type=int, default=12, help="weeks ahead")
     forecast.add_argument("--model", help="folder of the boosted model; fitted and saved there if it doesn't exist")
 
+    command("score", _score, model="a saved model", warehouse="folder of the stored tables", output="folder for CSV")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which deliveries arrive")
@@ -136,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--warehouse", help="where to look up products or weekly demand")
     stream.add_argument("--every", help="keep running, and look this often ('5 minutes'); else drain and stop")
 
+    for storing in (load, stream):
+        storing.add_argument("--grain", choices=GRAINS, default=DEFAULT_GRAIN, help="period of new tables' partitions")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("data", help="folder of the input tables")

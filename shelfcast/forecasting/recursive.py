@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.boosted import BoostedModel
-from shelfcast.forecasting.model_inputs import CODES
 from shelfcast.forecasting.splits import series_histories
 from shelfcast.functions.columns import named
 from shelfcast.functions.dates import iso_week_code
@@ -25,10 +24,9 @@ from shelfcast.operators.features import (
     calendar_features,
     event_flags,
     growth,
+    with_codes,
 )
-from shelfcast.schemas import SERIES_KEY
 from shelfcast.scratch import materialize
-from shelfcast.series import PRODUCT_UNITS
 
 # The same week of the previous year is at most this many rows back.
 RECENT_ROWS = 53
@@ -75,16 +73,16 @@ def _next_week_inputs() -> dict[str, Column]:
 
 def _end_of_history(weekly: DataFrame, model: BoostedModel) -> DataFrame:
     weeks = weekly.withColumns({**event_flags(), "week_code": iso_week_code("week_start")})
-    series = series_histories(weeks, PRODUCT_UNITS, extra=[*EVENT_FLAGS, "week_code"])
+    series = series_histories(weeks, model.series, extra=[*EVENT_FLAGS, "week_code"])
     state = series.withColumn("history", F.slice(F.reverse("history"), 1, RECENT_ROWS)).selectExpr(
-        *SERIES_KEY,
+        *model.series.columns,
         "history[0].week_start AS week_start",
         "cast(history.y_true AS array<double>) AS recent",
         "history.week_code AS recent_weeks",
         *(f"history[0].{flag} AS prev_{flag}" for flag in EVENT_FLAGS),
         f"cast(array() AS array<struct<{_STEP_FIELDS}>>) AS steps",
     )
-    return state.join(model.codes.select(*SERIES_KEY, *CODES), SERIES_KEY, "left")
+    return with_codes(state, model.codes)
 
 
 def recursive_forecast(weekly: DataFrame, model: BoostedModel, horizon: int = 12) -> DataFrame:
@@ -108,5 +106,5 @@ def recursive_forecast(weekly: DataFrame, model: BoostedModel, horizon: int = 12
         next_week = state.withColumn("week_start", F.date_add("week_start", 7)).withColumns(inputs)
         state = model.predict(next_week).withColumns(feedback).select(carried)
     # A plain explode makes Spark infer a filter on the array, and expand all steps into it.
-    steps = state.select(*SERIES_KEY, F.posexplode_outer("steps").alias("offset", "step"))
-    return steps.select(*SERIES_KEY, *named(step_ahead=F.col("offset") + 1), "step.*")
+    steps = state.select(*model.series.key, F.posexplode_outer("steps").alias("offset", "step"))
+    return steps.select(*model.series.key, *named(step_ahead=F.col("offset") + 1), "step.*")

@@ -8,10 +8,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast import schemas
 from shelfcast.functions.dates import iso_week_code
-from shelfcast.operators.ranking import dense_codes
-from shelfcast.schemas import SERIES_KEY
+from shelfcast.operators.ranking import broadcast_if_small, dense_codes
 from shelfcast.scratch import materialize
 from shelfcast.series import PRODUCT_UNITS, Series
 
@@ -44,7 +42,7 @@ CALENDAR_FEATURES = [
 ]
 EVENT_FLAGS = ["is_promo_week", "supply_disruption"]
 GROWTH_FEATURES = ["yoy_qty", "yoy_growth", "demand_momentum"]
-CATEGORICALS = ["product_id", "category", "region"]
+CODE_SUFFIX = "_enc"
 
 
 def growth(value: Column, earlier: Column) -> Column:
@@ -114,18 +112,35 @@ def event_flags() -> dict[str, Column]:
     }
 
 
-def feature_matrix(weekly: DataFrame) -> DataFrame:
-    """Every weekly demand row with all its features."""
+def feature_matrix(weekly: DataFrame, series: Series = PRODUCT_UNITS) -> DataFrame:
+    """Every row of a weekly table with all its features. The flags need its discount and lateness columns."""
+    added = ["year", *HISTORY_FEATURES, *CALENDAR_FEATURES, *EVENT_FLAGS, *GROWTH_FEATURES]
     return (
-        with_history_features(weekly)
-        .withColumns({**calendar_features("week_start"), **event_flags()})
-        .select(*schemas.WEEKLY.names, *HISTORY_FEATURES, *CALENDAR_FEATURES, *EVENT_FLAGS, *GROWTH_FEATURES)
+        with_history_features(weekly, series)
+        .withColumns({"year": F.year("week_start"), **calendar_features("week_start"), **event_flags()})
+        .select(*dict.fromkeys([*weekly.columns, *added]))
     )
 
 
-def encode_categoricals(weekly: DataFrame) -> DataFrame:
-    """One row per series, with gapless codes (``<name>_enc``) for its product, category and region."""
-    series = materialize(weekly.select(*SERIES_KEY, "category").distinct())
-    for name, codes in dense_codes(series, CATEGORICALS).items():
-        series = series.join(codes.toDF(name, f"{name}_enc"), name)
-    return series.select(*SERIES_KEY, "category", *(f"{name}_enc" for name in CATEGORICALS))
+def code_columns(series: Series) -> dict[str, str]:
+    """The columns that name and describe a series, each with the column of its code."""
+    leading, *others = series.key
+    return {name: name + CODE_SUFFIX for name in (leading, *series.labels, *others)}
+
+
+def encode_categoricals(weekly: DataFrame, series: Series = PRODUCT_UNITS) -> DataFrame:
+    """One row per series, with gapless ``code_columns`` that count each column's values in their order as text."""
+    columns = code_columns(series)
+    rows = materialize(weekly.select(series.columns).distinct())
+    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
+    for name, codes in dense_codes(as_text, list(columns)).items():
+        rows = rows.join(codes.toDF("value", columns[name]), F.col(name).cast("string") == F.col("value")).drop("value")
+    return rows
+
+
+def with_codes(rows: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Add the codes of ``encode_categoricals`` to other rows: null for a new value, but not for a new pairing."""
+    for code in (name for name in encoded.columns if name.endswith(CODE_SUFFIX)):
+        name = code.removesuffix(CODE_SUFFIX)
+        rows = rows.join(broadcast_if_small(encoded.select(name, code).distinct(), name), name, "left")
+    return rows

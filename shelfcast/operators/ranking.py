@@ -53,3 +53,9 @@ def _codes(numbered: DataFrame, parts: Sequence[Row]) -> DataFrame:
     codes = numbered.select("value", (F.col("id") + shift).cast("int").alias("code"))
     # A join on a column of few values would crowd into a few tasks, unless its codes are broadcast.
     return F.broadcast(codes) if sum(part.bytes for part in parts) <= MAX_BROADCAST_BYTES else codes
+
+
+def broadcast_if_small(codes: DataFrame, value: str) -> DataFrame:
+    """Mark a table of values and their codes for broadcast, if its measured size allows that."""
+    (size,) = codes.agg(F.sum(F.octet_length(F.col(value).cast("string")) + _CODE_BYTES)).first()
+    return F.broadcast(codes) if (size or 0) <= MAX_BROADCAST_BYTES else codes

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.forecasting.additive import TOP_PRODUCTS, top_product_forecasts
-from shelfcast.forecasting.boosted import BoostedModel, boosted_backtest
+from shelfcast.forecasting.boosted import ROUTINE_STOPPING, BoostedModel, Stopping, boosted_backtest
+from shelfcast.forecasting.model_inputs import CODES
 from shelfcast.forecasting.recursive import recursive_forecast
 from shelfcast.forecasting.smoothing import baseline_forecasts
 from shelfcast.forecasting.splits import Holdout
@@ -18,11 +20,11 @@ from shelfcast.operators.comparison import FITTED_MODELS, model_summary
 from shelfcast.operators.features import feature_matrix
 from shelfcast.operators.inventory import Assumptions
 from shelfcast.plans import reports
-from shelfcast.plans.warehouse import PRODUCTS_EXPORT, WEEKLY_EXPORT, build_warehouse
+from shelfcast.plans.warehouse import PRODUCTS_EXPORT, WEEKLY_EXPORT, Warehouse, build_warehouse
 from shelfcast.scratch import materialize
 from shelfcast.session import run_together
 from shelfcast.sources.flat_files import read_csv, read_weekly_csv, write_csv, write_csv_tables
-from shelfcast.sources.folders import exists, is_complete
+from shelfcast.sources.folders import exists, is_complete, require
 from shelfcast.sources.inputs import read_catalog, read_holidays
 
 log = logging.getLogger(__name__)
@@ -73,6 +75,7 @@ class PlanOptions:
     skip_warehouse: bool = False
     skip_additive: bool = False
     chart_tables: bool = False
+    stopping: Stopping = ROUTINE_STOPPING
 
 
 @dataclass(frozen=True)
@@ -95,8 +98,11 @@ class Plan:
 
 
 def build_features(spark: SparkSession, weekly_csv: str, output_path: str) -> DataFrame:
-    """Turn saved weekly demand into the feature matrix, write it as CSV and return it."""
-    features = materialize(feature_matrix(read_weekly_csv(spark, weekly_csv)))
+    """Turn saved weekly demand into the feature matrix, write it as CSV and return it.
+
+    The returned frame is computed afresh if it is used, which is cheaper than storing a second copy.
+    """
+    features = feature_matrix(read_weekly_csv(spark, weekly_csv))
     write_csv(features, output_path)
     return features
 
@@ -115,17 +121,26 @@ def forecast_ahead(
     write_csv(recursive_forecast(weekly, model, horizon), output_path)
 
 
+def score_stored_weeks(spark: SparkSession, model_path: str, warehouse_dir: str) -> DataFrame:
+    """Predict a warehouse's weeks that are newer than a saved model, showing the codes and two inputs as used."""
+    weekly = Warehouse(spark, require(spark, warehouse_dir)).weekly.read()
+    scored = BoostedModel.load(spark, model_path).score_new_weeks(weekly)
+    shown = [F.zeroifnull(name).cast("double").alias(name) for name in ("lag_1w", "roll_mean_8w")]
+    y_true = F.col("total_quantity").alias("y_true")
+    return scored.select(*schemas.SERIES_KEY, "week_start", "category", *CODES, *shown, y_true, "y_pred")
+
+
 def backtest_models(
-    weekly: DataFrame, holiday_weeks: DataFrame | None, options: PlanOptions = PlanOptions()
+    weekly: DataFrame, features: DataFrame, holiday_weeks: DataFrame | None, options: PlanOptions = PlanOptions()
 ) -> Backtests:
-    """Fit the forecasters side by side on stored weekly demand, each on its own training rows.
+    """Fit the forecasters side by side on stored weekly demand and its feature matrix, each on its own training rows.
 
     The boosted model is scored one week ahead and the others over their whole test span, so its
     lead includes the worth of replanning every week.
     """
     holdout = options.holdout
     jobs = [
-        lambda: boosted_backtest(feature_matrix(weekly), holdout.train_fraction),
+        lambda: boosted_backtest(features, holdout.train_fraction, stopping=options.stopping),
         lambda: materialize(baseline_forecasts(weekly, holdout)),
     ]
     if not options.skip_additive:
@@ -165,8 +180,8 @@ def catalog_or_products(spark: SparkSession, path: str | None, products: Callabl
 
 def _chart_tables(weekly: DataFrame, heatmap: DataFrame, plan: Plan) -> dict[str, DataFrame]:
     return {
-        reports.DEMAND_MATRIX: views.demand_matrix(weekly).wide(),
-        reports.OVERSTOCK_MATRIX: views.overstock_matrix(heatmap).wide(),
+        reports.DEMAND_MATRIX: views.demand_matrix(weekly).for_file(),
+        reports.OVERSTOCK_MATRIX: views.overstock_matrix(heatmap).for_file(),
         "seasonality_profile": analytics.seasonality_profile(weekly),
         "top_sku_forecasts": views.top_sku_forecasts(weekly, plan.backtests.forecasts, FITTED_MODELS.improved),
         "feature_importance": plan.backtests.boosted_model.feature_importance(),
@@ -183,10 +198,11 @@ def run_plan(spark: SparkSession, paths: PlanPaths, options: PlanOptions = PlanO
     catalog = catalog_or_products(spark, paths.catalog, saved_products)
 
     log.info("Backtesting the forecasters")
+    features = materialize(feature_matrix(weekly))
     backtests, _ = run_together(
         spark,
-        lambda: backtest_models(weekly, holidays.holiday_weeks(public_holidays, trade_events), options),
-        lambda: write_csv(feature_matrix(weekly), f"{paths.results}/{reports.FEATURE_MATRIX}"),
+        lambda: backtest_models(weekly, features, holidays.holiday_weeks(public_holidays, trade_events), options),
+        lambda: write_csv(features, f"{paths.results}/{reports.FEATURE_MATRIX}"),
     )
 
     log.info("Pricing the stock policies")

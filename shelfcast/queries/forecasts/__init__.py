@@ -1,18 +1,20 @@
 """The four forecasters, fitted to weekly demand and tested on its last weeks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.forecasting import additive, naive, recursive, smoothing, splits
-from shelfcast.forecasting.boosted import boosted_backtest
+from shelfcast.forecasting.boosted import Stopping, boosted_backtest, early_stopping_report
+from shelfcast.forecasting.model_inputs import PREVIOUS_SIGNALS, with_previous_signals
 from shelfcast.operators import holidays, rollups
 from shelfcast.operators.accuracy import series_accuracy
-from shelfcast.operators.comparison import ADDITIVE
 from shelfcast.operators.features import feature_matrix
+from shelfcast.plans.planning import score_stored_weeks
+from shelfcast.queries.loads import warehouse_incremental_load
 from shelfcast.queries.orders import fact_and_products, weekly_demand
 from shelfcast.schemas import METRIC_COLUMNS, SERIES_KEY, WEEKLY_KEY
-from shelfcast.scratch import materialize, materialize_all
+from shelfcast.scratch import materialize, materialize_all, output_folder
 from shelfcast.series import CATEGORY_REVENUE, PRODUCT_UNITS, Series
+from shelfcast.session import run_together
 from shelfcast.sources.inputs import read_input
 
 __all__ = [
@@ -25,9 +27,13 @@ __all__ = [
     "walk_forward_backtest",
     "baseline_backtest",
     "boosted_forecast",
+    "boosted_early_stopping",
+    "category_revenue_forecast",
+    "score_new_weeks",
     "feature_importance",
     "recursive_forecast",
     "additive_forecast",
+    "demand_decomposition",
     "additive_backtest",
     "category_revenue_backtest",
 ]
@@ -80,6 +86,33 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.drop("model", "category")
 
 
+def boosted_early_stopping(spark: SparkSession, data_dir: str, max_trees: int = 500, patience: int = 50) -> DataFrame:
+    """How many trees the boosted model needs: its error on the last training weeks, tree by tree."""
+    features = feature_matrix(materialize(weekly_demand(spark, data_dir)))
+    return early_stopping_report(features, Stopping(max_trees, patience))
+
+
+def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out weekly revenue per category and region by the boosted model, with the signals of the week before."""
+    series, key = CATEGORY_REVENUE, [*CATEGORY_REVENUE.key, "week_start"]
+    features = materialize(feature_matrix(rollups.category_revenue(weekly_demand(spark, data_dir)), series))
+    _, forecasts = boosted_backtest(features, series=series)
+    signals = with_previous_signals(features, series).select(*key, *PREVIOUS_SIGNALS).fillna(0, PREVIOUS_SIGNALS)
+    return signals.join(forecasts.drop("model"), key)
+
+
+def score_new_weeks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the boosted model, load the later extracts, and predict their weeks with the saved model."""
+    folder = output_folder(spark, output_dir)
+
+    def fit_and_save() -> None:
+        model, _ = boosted_backtest(feature_matrix(materialize(weekly_demand(spark, data_dir))))
+        model.save(f"{folder}/model")
+
+    run_together(spark, fit_and_save, lambda: warehouse_incremental_load(spark, data_dir, folder))
+    return score_stored_weeks(spark, f"{folder}/model", f"{folder}/warehouse")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs the boosted model leans on, with the fifteen strongest marked."""
     model, _ = boosted_backtest(feature_matrix(materialize(weekly_demand(spark, data_dir))))
@@ -108,6 +141,11 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return additive.additive_forecast(*_demand_and_holidays(spark, data_dir, PRODUCT_UNITS)).drop("category")
 
 
+def demand_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training week of all series as trend, yearly cycle, holiday effect and remainder."""
+    return additive.decompose(*_demand_and_holidays(spark, data_dir, PRODUCT_UNITS)).drop("category")
+
+
 def additive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the additive model in every region of the twenty products with most units."""
     forecasts = additive.top_product_forecasts(*_demand_and_holidays(spark, data_dir, PRODUCT_UNITS))
@@ -119,6 +157,5 @@ def category_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     series = CATEGORY_REVENUE
     weekly, holiday_weeks = _demand_and_holidays(spark, data_dir, series)
     revenue = materialize(rollups.category_revenue(weekly))
-    seasonal = additive.additive_forecast(revenue, holiday_weeks, series=series).withColumn("model", F.lit(ADDITIVE))
-    forecasts = smoothing.baseline_forecasts(revenue, series=series).union(seasonal.select(series.backtest_columns))
-    return series_accuracy(forecasts, series)
+    seasonal = additive.top_product_forecasts(revenue, holiday_weeks, count=None, series=series)
+    return series_accuracy(smoothing.baseline_forecasts(revenue, series=series).union(seasonal), series)

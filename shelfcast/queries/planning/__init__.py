@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import accuracy, holidays, rollups
 from shelfcast.operators.comparison import FITTED_MODELS
+from shelfcast.operators.features import feature_matrix
 from shelfcast.operators.inventory import SCENARIOS, Assumptions, matched_series, side_by_side
 from shelfcast.plans.planning import (
     Backtests,
@@ -58,12 +59,13 @@ def resume_from_weekly(
     )
 
 
-def _backtests(spark: SparkSession, data_dir: str) -> Backtests:
+def _backtests(spark: SparkSession, data_dir: str, options: PlanOptions = PlanOptions()) -> Backtests:
     fact, products = fact_and_products(spark, data_dir)
     totals, products = materialize_all(rollups.weekly_totals(fact), products)
     public = holidays.holiday_calendar(totals, "first_order_date", "last_order_date")
     holiday_weeks = holidays.holiday_weeks(public, read_input(spark, data_dir, "trade_holidays"))
-    return backtest_models(materialize(rollups.describe_weeks(totals, products)), holiday_weeks)
+    weekly = materialize(rollups.describe_weeks(totals, products))
+    return backtest_models(weekly, feature_matrix(weekly), holiday_weeks, options)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,6 +77,8 @@ def like_for_like_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four fitted forecasters' pooled accuracy on only the weeks that all of them forecast.
 
     In ``model_comparison`` each has its own series and test weeks, and some of those are harder than others.
+    Here all four are fitted to all products.
     """
-    shared = accuracy.shared_weeks(_backtests(spark, data_dir).forecasts, list(FITTED_MODELS.notes))
+    forecasts = _backtests(spark, data_dir, PlanOptions(top_products=None)).forecasts
+    shared = accuracy.shared_weeks(forecasts, list(FITTED_MODELS.notes))
     return accuracy.pooled_metrics(shared).drop(*SERIES_KEY, "category")

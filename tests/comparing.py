@@ -2,6 +2,7 @@
 
 import csv
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame
 from shelfcast.sources.inputs import INPUT_TABLES, input_path
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, other_tables: Sequence[str] = ()) -> pa.Table:
     """Run DuckDB SQL over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in (*INPUT_TABLES, *other_tables):
             path = Path(input_path(data_dir, name))
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
