@@ -6,12 +6,11 @@ empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
-from shelfcast.llm.frames import boxed, stored, unboxed
+from shelfcast.llm.frames import stored
 from shelfcast.llm.jaccard import drop_near_duplicates
-from shelfcast.llm.mixing import mix_sources, repeat_rows
+from shelfcast.llm.mixing import mixed_corpus
 from shelfcast.llm.packing import pack_pieces
 from shelfcast.llm.quality import keep_good_documents, train_quality_model
 
@@ -28,8 +27,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat rows, up to three times, until each source has its weight's share of the words."""
-    rows = boxed(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
-    return unboxed(repeat_rows(mix_sources(rows, queries.cycling_weights(docs), budget_share=1.0, max_epochs=3)))
+    return mixed_corpus(docs, queries.cycling_weights(docs), budget_share=1.0, max_epochs=3)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

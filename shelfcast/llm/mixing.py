@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
-from shelfcast.llm.frames import boxed, stored, unboxed
+from shelfcast.llm.frames import stored, unboxed
 from shelfcast.llm.knapsack import fit_budget
 from shelfcast.llm.skew import join_plan, salted_join, seeded_draw, with_rank
 from shelfcast.llm.words import word_count
@@ -43,6 +43,32 @@ def _fit_source(histogram: pa.Table, seed: int) -> pa.Table:
     return histogram.append_column("epochs", pa.array(epochs * sized)).append_column("quota", pa.array(quota))
 
 
+def _planned_rows(
+    docs: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, seed: int, size: Column | None
+) -> DataFrame:
+    """The ``boxed`` rows with their ``kind`` of source and size, ``source_size``, ``target`` and ``copies``."""
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text"))
+    if size is not None:
+        size = F.greatest(size.cast("long"), F.lit(0))
+        key = key.withField("size", size)
+    sized = docs.select(_origin(), *named(key=key, size=word_count(F.col("text")) if size is None else size))
+    keys = stored(sized.groupBy("key", "origin", "size").agg(F.count("*").alias("rows")))
+
+    histogram = keys.groupBy("origin", "size").agg(F.sum("rows").alias("documents"))
+    totals = keys.groupBy("origin").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
+    wanted = weights.where("weight > 0").groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
+    sources = stored(totals.join(wanted, "origin", "left").fillna({"weight": 0.0}))
+    histogram = histogram.join(_with_targets(sources, budget_share, max_epochs), "origin")
+    fitted = histogram.withColumns({"epochs": F.col("documents"), "quota": F.col("documents")}).schema
+    quotas = histogram.groupBy("origin").applyInArrow(lambda sizes: _fit_source(sizes, seed), fitted)
+
+    kind = F.struct("origin", "size").alias("kind")
+    ranked = with_rank(keys.select("key", "rows", kind), ["kind"], seeded_draw(seed, "key"), ["key"], F.col("rows"))
+    plan = salted_join(stored(ranked), quotas.select(kind, "source_size", "target", "epochs", "quota"), "kind", "key")
+    once_more = F.col("rank") + F.col("repeat") < F.col("quota")
+    return join_plan(docs, key, plan).withColumn("copies", F.col("epochs") + once_more.cast("long"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -62,34 +88,19 @@ def mix_sources(
     Null is a source like any other. Sources without a positive weight and documents of size 0 are
     never taken. Repeated rows and rows without a ``doc_id`` each count as a document.
     """
-    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text"))
-    if size is not None:
-        size = F.greatest(size.cast("long"), F.lit(0))
-        key = key.withField("size", size)
-    sized = docs.select(_origin(), *named(key=key, size=word_count(F.col("text")) if size is None else size))
-    keys = stored(sized.groupBy("key", "origin", "size").agg(F.count("*").alias("rows")))
+    planned = _planned_rows(docs, weights, budget_share, max_epochs, seed, size)
+    added = {name: F.col(name) for name in ("source_size", "target", "copies")}
+    return unboxed(planned, size=F.col("kind.size"), **added)
 
-    histogram = keys.groupBy("origin", "size").agg(F.sum("rows").alias("documents"))
-    totals = keys.groupBy("origin").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
-    wanted = weights.where("weight > 0").groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = stored(totals.join(wanted, "origin", "left").fillna({"weight": 0.0}))
-    histogram = histogram.join(_with_targets(sources, budget_share, max_epochs), "origin")
-    fitted = histogram.withColumns({"epochs": F.col("documents"), "quota": F.col("documents")}).schema
-    quotas = histogram.groupBy("origin").applyInArrow(lambda sizes: _fit_source(sizes, seed), fitted)
 
-    kind = F.struct("origin", "size").alias("kind")
-    ranked = with_rank(keys.select("key", "rows", kind), ["kind"], seeded_draw(seed, "key"), ["key"], F.col("rows"))
-    plan = salted_join(stored(ranked), quotas.select(kind, "source_size", "target", "epochs", "quota"), "kind", "key")
-    once_more = F.col("rank") + F.col("repeat") < F.col("quota")
-    return unboxed(
-        join_plan(docs, key, plan),
-        size=F.col("kind.size"),
-        source_size=F.col("source_size"),
-        target=F.col("target"),
-        copies=F.col("epochs") + once_more.cast("long"),
-    )
-
-
-def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: every row of ``mix_sources`` as often as its ``copies`` say."""
-    return unboxed(boxed(mixed, copy=F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+def mixed_corpus(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget_share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    size: Column | None = None,
+) -> DataFrame:
+    """The mix itself: every row, unchanged, as often as ``mix_sources`` says."""
+    planned = _planned_rows(docs, weights, budget_share, max_epochs, seed, size)
+    return unboxed(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))

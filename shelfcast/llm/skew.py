@@ -60,4 +60,6 @@ def join_plan(frame: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
     Operators plan on keys alone, and shuffle the wide rows only here. A struct key matches nulls too.
     """
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    return boxed(frame, key=key).withColumn("repeat", repeat).join(plan, "key")
+    # With exactly the plan's type, nullability included, the window and the join share one shuffle.
+    rows = boxed(frame, key=key.cast(plan.schema["key"].dataType))
+    return rows.withColumn("repeat", repeat).join(plan, "key")

@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.llm.knapsack import fit_budget
-from shelfcast.llm.mixing import mix_sources, repeat_rows
+from shelfcast.llm.mixing import mix_sources, mixed_corpus
 from shelfcast.llm.queries import cycling_weights
-from tests.llm.corpora import assert_extras_untouched, documents, odd_documents, words_of
+from tests.llm.corpora import assert_extras_untouched, documents, odd_documents, physical_plan, words_of
 
 WEIGHTS = "source string, weight double"
 HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 5), min_size=1, max_size=4)
@@ -74,11 +74,10 @@ def test_the_choice_follows_the_seed_and_not_the_partitions(spark, corpus, weigh
 
 def test_odd_rows_each_count_as_a_document(spark):
     docs = documents(spark, odd_documents())
-    mixed = mix_sources(docs, cycling_weights(docs))
-    rows = mixed.collect()
+    rows = mix_sources(docs, cycling_weights(docs)).collect()
     assert Counter(row[:3] for row in rows) == Counter(odd_documents())
     assert all(row.size == len(words_of(row.text)) and 0 <= row.copies <= 3 * bool(row.size) for row in rows)
-    repeated = repeat_rows(mixed).collect()
+    repeated = mixed_corpus(docs, cycling_weights(docs)).collect()
     assert Counter(row[:3] for row in repeated) == Counter(row[:3] for row in rows for _ in range(row.copies))
     assert_extras_untouched(repeated)
 
@@ -97,3 +96,11 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, cycling_weights(docs)).collect() == []
+
+
+def test_texts_are_shuffled_once(spark, corpus):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(session, corpus)
+    above_the_texts = physical_plan(mixed_corpus(docs, cycling_weights(docs))).split("ExistingRDD")[0]
+    assert above_the_texts.count("Exchange") == 1
