@@ -63,7 +63,7 @@ def train_quality_model(
     vectors = learn_word_vectors(docs, seed)
     with scratch_scope(docs.sparkSession):
         examples = _examples(docs, labels, vectors, max_training_rows, seed)
-    features = from_lists(examples["features"])[0].reshape(-1, FEATURES).astype(np.float64)
+    features = from_lists(examples["features"])[0].reshape(-1, FEATURES)
     return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), seed))
 
 

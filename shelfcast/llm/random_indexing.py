@@ -84,13 +84,13 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def learn_word_vectors(docs: DataFrame, seed: int = 0) -> WordVectors:
     """Learn from all texts. Context vectors get unit length and lose the direction that all of them share."""
-    contexts = _unit_rows(context_sums(docs, seed))
+    contexts = _unit_rows(context_sums(docs, seed).astype(np.float32))
     if (seen := contexts.any(axis=1)).any():
-        contexts[seen] -= contexts[seen].mean(axis=0)
+        contexts[seen] -= contexts[seen].mean(axis=0, dtype=np.float64)
     shapes = np.zeros((SHAPE_SLOTS, DIMENSIONS), np.float32)
     for sign, place in zip(SIGNS, index_places(seed), strict=True):
         shapes[np.arange(SHAPE_SLOTS), place[:SHAPE_SLOTS]] += sign
-    return WordVectors(_unit_rows(contexts).astype(np.float32), shapes)
+    return WordVectors(_unit_rows(contexts), shapes)
 
 
 def pooled_features(vectors: WordVectors, texts: pa.Array) -> np.ndarray:
