@@ -1,21 +1,27 @@
 """Passing rows through an operator, storing its steps, and summing arrays over tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
+from shelfcast.llm.arrays import CHUNK_BYTES
 from shelfcast.scratch import materialize, scratch_folder, scratch_scope
+from shelfcast.session import session_settings
 
 MAX_BROADCAST_KEYS = 1_000_000
+# For the steps that operators run themselves: shuffle files go as soon as a step has ended, and a
+# batch on its way to Python is no larger than the kernels take at once.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+}
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STRIP_VALUES = 2**14
 _TASKS_PER_SUM = 256
 _STRIPS = "start long, team int, values binary"
@@ -32,20 +38,9 @@ def unboxed(frame: DataFrame, **added: Column) -> DataFrame:
     return frame.select(*(F.col("row")[name].alias(name) for name in kept), *named(**added))
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop the shuffle files of each write in this block as soon as the write has ended."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
 def stored(frame: DataFrame) -> DataFrame:
     """``materialize`` a frame in the shared folder, and free the shuffle files that led to it."""
-    with releasing_shuffles(frame.sparkSession):
+    with session_settings(frame.sparkSession, STEP_SETTINGS):
         return materialize(frame)
 
 
@@ -56,7 +51,7 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     def run(frame: DataFrame, *args: object, **options: object) -> DataFrame:
         spark = frame.sparkSession
         path = scratch_folder(spark)
-        with scratch_scope(spark), releasing_shuffles(spark):
+        with scratch_scope(spark), session_settings(spark, STEP_SETTINGS):
             result = operator(frame, *args, **options)
             result.write.parquet(path, mode="append")
         return spark.read.schema(result.schema).parquet(path)
@@ -91,7 +86,7 @@ def sum_over_tasks(frame: DataFrame, size: int, add: Callable[[pa.RecordBatch, n
 
     by_team = frame.mapInArrow(task_strips, _STRIPS).groupBy("start", "team").applyInArrow(_add_strips, _STRIPS)
     result = np.zeros(size)
-    with releasing_shuffles(frame.sparkSession):
+    with session_settings(frame.sparkSession, STEP_SETTINGS):
         for start, _, values in by_team.groupBy("start").applyInArrow(_add_strips, _STRIPS).collect():
             result[start : start + _STRIP_VALUES] = np.frombuffer(values)
     return result

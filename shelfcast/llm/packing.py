@@ -1,6 +1,7 @@
 """Packing documents into training sequences of a fixed length, cutting only those that are too long."""
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from shelfcast.llm.skew import seeded_draw, with_rank
 from shelfcast.llm.tokenizing import BatchEncoder
 
 # The more text is encoded at once, the more of its words repeat.
-_TEXT_AT_ONCE = 32 * 2**20
+_CHUNKS_AT_ONCE = 8
 _ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -42,12 +43,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(definition.value)
-        for batch in text_chunks(batches, _TEXT_AT_ONCE):
-            chunks = list(text_chunks([batch]))
+        encoder, waiting = BatchEncoder(definition.value), text_chunks(batches)
+        while chunks := list(islice(waiting, _CHUNKS_AT_ONCE)):
             for chunk, (ids, lengths) in zip(chunks, encoder.encode([chunk["text"] for chunk in chunks]), strict=True):
                 ended = np.insert(ids.astype(_ID_TYPE, copy=False), np.cumsum(lengths), end_id)
                 yield _cut_pieces(chunk["doc_id"], ended, lengths + 1, capacity)
+        # The worker lives on for other tasks, and Arrow would keep this one's peak for it.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=F.make_valid_utf8("text")))
     return texts.mapInArrow(pieces, _PIECES)

@@ -13,11 +13,12 @@ from pyspark.sql.types import DataType
 
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import CHUNK_BYTES, text_slices
-from shelfcast.llm.frames import releasing_shuffles, stored
+from shelfcast.llm.frames import STEP_SETTINGS, stored
 from shelfcast.llm.skew import salted_join
 from shelfcast.llm.warc_format import EMPTY_MEMBER, format_record, parse_records
 from shelfcast.operators.ranking import first_per_key
 from shelfcast.scratch import scratch_scope
+from shelfcast.session import session_settings
 from shelfcast.sources.folders import move, names_matching
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -90,7 +91,7 @@ def write_archives(
     # is followed by an empty one, which does.
     member, empty_member = F.col("member"), F.lit(EMPTY_MEMBER)
     padded = F.when(F.endswith(member, F.lit(b"\0")), member).otherwise(F.concat(member, empty_member))
-    with scratch_scope(spark), releasing_shuffles(spark):
+    with scratch_scope(spark), session_settings(spark, STEP_SETTINGS):
         members = _with_originals(_digested(captures), min_bytes).mapInArrow(_gzip_members, "member binary")
         lines = members.select(F.substring(padded, 1, F.length(padded) - 1).cast("string"))
         lines.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
