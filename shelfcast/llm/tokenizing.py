@@ -1,6 +1,7 @@
 """Token ids of many texts at once, encoding each distinct word only once where the tokenizer allows it."""
 
 import os
+import string
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -15,6 +16,8 @@ from shelfcast.llm.words import utf8_bytes
 # Whether a character that starts with this byte is certainly no white space. The four bytes
 # lead the UTF-8 forms of all white space beyond ASCII.
 _NEVER_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_SIGN = np.array([chr(byte) in string.punctuation for byte in range(256)])
 _WORDS_PER_LINE = 32
 _BYTES_AT_ONCE = 2**14
 
@@ -32,10 +35,11 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _split(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The texts cut before each word, without copying them, and how many words each has."""
+    """The texts cut into words, without copying them, and how many each has. Signs after letters are cut off."""
     data, offsets = utf8_bytes(texts)
     is_cut = _word_starts(data, offsets)
-    is_cut[offsets] = True
+    signs = np.flatnonzero(_SIGN[data[1:]])
+    is_cut[signs[_LETTER[data[signs]]] + 1] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return _cut(data, cuts), np.diff(np.searchsorted(cuts, offsets))
 
@@ -51,7 +55,7 @@ class BatchEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         splitter = self.tokenizer.pre_tokenizer
-        # Plain byte-level tokenizers always split before a space that leads a word, whatever surrounds it.
+        # Plain byte-level tokenizers always split before a space that leads a word, and after its letters.
         self.splits_at_words = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
