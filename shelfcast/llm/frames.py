@@ -1,5 +1,7 @@
 """Passing rows through an operator, storing its steps, and summing arrays over tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 
@@ -8,12 +10,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import CHUNK_BYTES
 from shelfcast.scratch import materialize, scratch_folder, scratch_scope
 from shelfcast.session import session_settings
 
+Kernel = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 MAX_BROADCAST_KEYS = 1_000_000
 # For the steps that operators run themselves: shuffle files go as soon as a step has ended, and a
 # batch on its way to Python is no larger than the kernels take at once.
@@ -64,6 +69,25 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def map_batches(frame: DataFrame, kernel: Kernel, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, with each task handing its freed memory back when it ends.
+
+    Python workers are reused, and would otherwise hold on to the largest peak of any earlier task.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(batches)
+        _release_freed_memory()
+
+    return frame.mapInArrow(run, schema)
+
+
 def _add_strips(strips: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(strip.as_buffer()) for strip in strips["values"])
     return strips.select(["start", "team"]).slice(0, 1).append_column("values", pa.array([total.tobytes()]))
@@ -84,7 +108,7 @@ def sum_over_tasks(frame: DataFrame, size: int, add: Callable[[pa.RecordBatch, n
             if (strip := total[start : start + _STRIP_VALUES]).any():
                 yield pa.record_batch({"start": [start], "team": team, "values": [strip.tobytes()]})
 
-    by_team = frame.mapInArrow(task_strips, _STRIPS).groupBy("start", "team").applyInArrow(_add_strips, _STRIPS)
+    by_team = map_batches(frame, task_strips, _STRIPS).groupBy("start", "team").applyInArrow(_add_strips, _STRIPS)
     result = np.zeros(size)
     with session_settings(frame.sparkSession, STEP_SETTINGS):
         for start, _, values in by_team.groupBy("start").applyInArrow(_add_strips, _STRIPS).collect():

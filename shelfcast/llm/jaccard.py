@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import equal_runs, from_lists, run_sums, scramble, split_runs, text_chunks, to_lists
-from shelfcast.llm.frames import boxed, broadcast_if_few, keeps_only_result, stored, unboxed
+from shelfcast.llm.frames import boxed, broadcast_if_few, keeps_only_result, map_batches, stored, unboxed
 from shelfcast.llm.linking import copy_classes, link_groups
 from shelfcast.llm.partenum import signatures
 from shelfcast.llm.shingles import jaccard_at_least, shingle_sets
@@ -92,7 +92,7 @@ def _candidate_buckets(texts: DataFrame, width: int, threshold: Fraction, shingl
     commonest ones: both stay in the rarest that they share. This empties the buckets of boilerplate.
     """
     routes = max(shuffle_partitions(texts), math.ceil(shingles / _SHINGLES_PER_ROUTE))
-    parcels = texts.mapInArrow(partial(_parcels, width, threshold, routes), _PARCELS)
+    parcels = map_batches(texts, partial(_parcels, width, threshold, routes), _PARCELS)
     shared = parcels.groupBy("route").applyInArrow(_shared_signatures, _SHARED)
     commonest_first = Window.partitionBy("id", "needed").orderBy(F.desc("holders"), "bucket")
     counted = shared.groupBy(*shared.columns).count().withColumn("passed", F.sum("count").over(commonest_first))
@@ -116,7 +116,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, coun
     keys = named(id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
     texts = docs.where(F.isnotnull("doc_id")).select(*keys, F.col("text").alias("text"))
     described = "id long, text_hash long, n_shingles long, fingerprint binary"
-    rows = stored(texts.mapInArrow(partial(_fingerprints, width), described))
+    rows = stored(map_batches(texts, partial(_fingerprints, width), described))
     classes = copy_classes(stored(first_per_key(rows, ["id"], ["text_hash"])))
 
     representatives = classes.where("id = representative")
@@ -128,7 +128,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, coun
     def with_sets(wanted: DataFrame) -> DataFrame:
         schema = wanted.withColumn("payload", F.lit(None).cast("array<long>")).schema
         chosen = texts.join(broadcast_if_few(wanted), _TEXT_KEY).select(*wanted.columns, "text")
-        return chosen.mapInArrow(partial(_payloads, width), schema)
+        return map_batches(chosen, partial(_payloads, width), schema)
 
     linked = partial(jaccard_at_least, threshold)
     close = partial(jaccard_at_least, (1 + threshold) / 2) if count_links else linked

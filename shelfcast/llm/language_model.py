@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import owners_of, places_in, run_sums
-from shelfcast.llm.frames import sum_over_tasks
+from shelfcast.llm.frames import map_batches, sum_over_tasks
 from shelfcast.llm.hmm import Hmm, expected_counts, log10_likelihoods, random_hmm, reestimate
 from shelfcast.llm.token_corpus import count_vocabulary, read_chunk, with_vocabulary_counts
 from shelfcast.llm.words import utf8_bytes
@@ -123,4 +123,4 @@ def score_documents(corpus: DataFrame, model: LanguageModel) -> DataFrame:
     is a document of its own, whether its id is null or repeated.
     """
     scores = partial(_scores, model.states, model.alphabet, model.tokens + model.distinct_tokens + 1)
-    return with_vocabulary_counts(corpus, model.vocabulary).mapInArrow(scores, _SCORES)
+    return map_batches(with_vocabulary_counts(corpus, model.vocabulary), scores, _SCORES)

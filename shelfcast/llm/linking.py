@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import from_lists, split_runs
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.frames import stored
+from shelfcast.llm.frames import map_batches, stored
 from shelfcast.llm.skew import salted_join
 from shelfcast.operators.ranking import first_per_key
 
@@ -119,7 +119,7 @@ def _tile_links(items: DataFrame, placed: DataFrame, tiles: DataFrame, linked: P
     for side, other in (("left", "right"), ("right", "left")):
         tiles = salted_join(tiles, blocks.toDF(side, f"{side}_items"), side, other)
     filled = tiles.select("left_items", "right_items")
-    return filled.mapInArrow(partial(_compare_tiles, linked), "id long, root long, links long")
+    return map_batches(filled, partial(_compare_tiles, linked), "id long, root long, links long")
 
 
 def link_groups(

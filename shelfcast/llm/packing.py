@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import offsets_of, owners_of, places_in, text_chunks
 from shelfcast.llm.best_fit import Placement, best_fit_decreasing
-from shelfcast.llm.frames import boxed, stored, unboxed
+from shelfcast.llm.frames import boxed, map_batches, stored, unboxed
 from shelfcast.llm.skew import seeded_draw, with_rank
 from shelfcast.llm.tokenizing import BatchEncoder
 
@@ -48,11 +48,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
             for chunk, (ids, lengths) in zip(chunks, encoder.encode([chunk["text"] for chunk in chunks]), strict=True):
                 ended = np.insert(ids.astype(_ID_TYPE, copy=False), np.cumsum(lengths), end_id)
                 yield _cut_pieces(chunk["doc_id"], ended, lengths + 1, capacity)
-        # The worker lives on for other tasks, and Arrow would keep this one's peak for it.
-        pa.default_memory_pool().release_unused()
 
     texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=F.make_valid_utf8("text")))
-    return texts.mapInArrow(pieces, _PIECES)
+    return map_batches(texts, pieces, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:

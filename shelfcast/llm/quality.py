@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import from_lists, text_chunks, text_slices, to_lists
-from shelfcast.llm.frames import stored
+from shelfcast.llm.frames import map_batches, stored
 from shelfcast.llm.network import Network, fit_network
 from shelfcast.llm.random_indexing import FEATURES, WordVectors, learn_word_vectors, pooled_features
 from shelfcast.llm.skew import seeded_draw
@@ -45,7 +45,7 @@ def _examples(docs: DataFrame, labels: DataFrame, vectors: WordVectors, max_rows
             yield chunk.drop_columns("text").append_column("features", lists)
 
     texts = texts.select("draw", "label", *named(text_hash=F.xxhash64("text")), "text")
-    described = texts.mapInArrow(describe, "draw double, label double, text_hash long, features array<float>")
+    described = map_batches(texts, describe, "draw double, label double, text_hash long, features array<float>")
     examples = first_per_key(described, ["draw"], ["text_hash"]).toArrow().sort_by("draw")
     shared.destroy()
     return examples

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import equal_runs, text_chunks, to_lists
-from shelfcast.llm.frames import stored
+from shelfcast.llm.frames import map_batches, stored
 from shelfcast.llm.skew import shuffle_partitions
 from shelfcast.llm.words import hash_words, split_words
 
@@ -86,7 +86,7 @@ def tokenize_corpus(docs: DataFrame, trains: Column | None = None) -> DataFrame:
     """
     trains = F.lit(True) if trains is None else F.coalesce(trains, F.lit(False))
     rows = docs.select(*named(doc_id=F.col("doc_id").cast("long"), trains=trains, text=F.col("text")))
-    return stored(rows.mapInArrow(_chunks, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id()))
+    return stored(map_batches(rows, _chunks, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id()))
 
 
 def count_vocabulary(corpus: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def with_vocabulary_counts(corpus: DataFrame, vocabulary: DataFrame) -> DataFram
     routes = max(shuffle_partitions(corpus), math.ceil(words / _WORDS_PER_ROUTE))
     route = F.shiftright(F.shiftrightunsigned(F.xxhash64("word"), 64 - _ROUTE_BITS) * routes, _ROUTE_BITS)
     listed = corpus.select("chunk", "words")
-    questions = listed.mapInArrow(partial(_questions, routes), "chunk long, route long, words string")
+    questions = map_batches(listed, partial(_questions, routes), "chunk long, route long, words string")
     meetings = questions.groupBy("route").cogroup(vocabulary.withColumn("route", route).groupBy("route"))
     answers = meetings.applyInArrow(_answers, "chunk long, route long, counts array<long>")
     in_order = F.sort_array(F.collect_list(F.struct("route", "counts")))

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import CHUNK_BYTES, text_slices
-from shelfcast.llm.frames import STEP_SETTINGS, stored
+from shelfcast.llm.frames import STEP_SETTINGS, map_batches, stored
 from shelfcast.llm.skew import salted_join
 from shelfcast.llm.warc_format import EMPTY_MEMBER, format_record, parse_records
 from shelfcast.operators.ranking import first_per_key
@@ -92,7 +92,7 @@ def write_archives(
     member, empty_member = F.col("member"), F.lit(EMPTY_MEMBER)
     padded = F.when(F.endswith(member, F.lit(b"\0")), member).otherwise(F.concat(member, empty_member))
     with scratch_scope(spark), session_settings(spark, STEP_SETTINGS):
-        members = _with_originals(_digested(captures), min_bytes).mapInArrow(_gzip_members, "member binary")
+        members = map_batches(_with_originals(_digested(captures), min_bytes), _gzip_members, "member binary")
         lines = members.select(F.substring(padded, 1, F.length(padded) - 1).cast("string"))
         lines.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
     for name in names_matching(spark, f"{path}/part-*.txt"):
@@ -120,7 +120,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.select("content").mapInArrow(parse, schema)
+    return map_batches(files.select("content"), parse, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
