@@ -59,6 +59,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in the order of their code points, null last."""
+    # A leading digit turns null into a text that sorts after all others.
     sortable = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
     codes = dense_codes(docs.select(sortable.alias("source")), ["source"])["source"]
     source = F.when(F.col("value") != "1", F.substr("value", F.lit(2)))
