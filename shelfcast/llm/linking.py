@@ -28,6 +28,8 @@ PairTest = Callable[[Sequence[np.ndarray], Sequence[np.ndarray]], np.ndarray]
 # A block holds about this many payload values or items, whichever is reached first.
 BLOCK_VALUES = 2**19
 BLOCK_ITEMS = 1024
+# A bucket with more cells is dealt into parts of about this many.
+PART_CELLS = 256
 
 
 def copy_classes(rows: DataFrame) -> DataFrame:
@@ -60,12 +62,27 @@ def _place_in_cells(items: DataFrame, close: PairTest) -> DataFrame:
     return stored(salted_join(tested, sizes, "cell", "id").select("id", "copies", "cell_copies", block.alias("block")))
 
 
+def _meetings(present: DataFrame) -> DataFrame:
+    """The ``left`` and a greater ``right`` cell, for each ``bucket`` in which a stored table has both as ``cell``.
+
+    The join key is two parts of a bucket, so a crowded bucket is spread over the tasks.
+    """
+    shared = present.groupBy("bucket").count().where("count > 1")
+    parts = F.ceil(F.col("count") / PART_CELLS)
+    sides = named(own=F.pmod(F.xxhash64("cell"), parts), other=F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = salted_join(present, shared, "bucket", "cell").select("bucket", "cell", *sides)
+    left = dealt.toDF("bucket", "left", "left_part", "right_part")
+    right = dealt.toDF("bucket", "right", "right_part", "left_part")
+    met = left.join(right, ["bucket", "left_part", "right_part"])
+    return met.where(F.col("left") < F.col("right")).select("left", "right")
+
+
 def _tiles(members: DataFrame, placed: DataFrame) -> DataFrame:
     """The ``left`` and ``right`` blocks of all cells that meet in a bucket, except for a core with itself."""
-    present = members.join(placed, "id").select("bucket", "block.cell").distinct()
-    meetings = present.toDF("bucket", "left").join(present.toDF("bucket", "right"), "bucket")
+    present = stored(members.join(placed, "id").select("bucket", "block.cell").distinct())
+    with_themselves = placed.where("NOT block.cell.core").select("block.cell", "block.cell")
     left, right = F.col("left"), F.col("right")
-    tiles = meetings.where((left < right) | ((left == right) & ~left["core"])).select(left, right).distinct()
+    tiles = _meetings(present).union(with_themselves).distinct()
     for side in ("left", "right"):
         numbered = tiles.withColumn("number", F.explode(F.sequence(F.lit(0), F.col(side)["blocks"] - 1)))
         tiles = numbered.withColumn(side, F.struct(F.col(side).alias("cell"), "number")).repartition(left, right)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 
 from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import offsets_of, owners_of, places_in, text_chunks
@@ -56,19 +57,21 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     """Add each piece's ``sequence_id``, gapless from 0, and its ``offset`` in that sequence.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. The sequences are those of
-    one best-fit decreasing run over the whole corpus. That run needs only the count of each length;
-    the seed ranks the pieces of a length, and each looks its place up in the run's small plan.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``. The sequences are those of one best-fit decreasing
+    run over the whole corpus. That run needs only the count of each length; the seed ranks the pieces of
+    a length, and each looks its place up in the run's small plan. A piece's draw comes from all its integer,
+    text and binary columns, so those under a null or shared id are spread over the tasks like any others.
     """
-    pieces = stored(pieces)
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    histogram = dict(pieces.groupBy(length).count().collect())
+    telling = [field for field in pieces.schema if isinstance(field.dataType, IntegralType | StringType | BinaryType)]
+    key = F.xxhash64(*(F.col("row")[field.name] for field in telling))
+    rows = stored(boxed(pieces, length=length).withColumn("key", key))
+    histogram = dict(rows.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     placements = np.array(best_fit_decreasing(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(placements.T), names=Placement._fields))
 
-    rows = boxed(pieces, length=length, key=F.struct("doc_id", "piece"))
     ranked = with_rank(rows, ["length"], seeded_draw(seed, "key"), ["key"])
     placed = ranked.join(F.broadcast(plan), "length").where("first_rank <= rank AND rank < end_rank")
     return unboxed(

@@ -1,5 +1,7 @@
 """Shards that each hold the corpus' mixture of sources, by proportional stratified interleaving."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from shelfcast.llm.frames import stored, unboxed
 from shelfcast.llm.skew import join_plan, seeded_draw, with_rank
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "source") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, stratum: str = "source", identity: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0.
 
     The rows of each stratum are shuffled by the seed and ranked. Sorting all rows by their rank as
@@ -15,12 +19,13 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
     shards whose row counts are at most one apart. So every shard, and every long stretch of one,
     matches the mixture. Only built-in functions are used, and the wide columns are shuffled once.
 
-    Null is a stratum of its own. Rows that share a stratum and a ``doc_id``, null included, are all
-    kept, next to each other. With fewer rows than shards, some shards stay empty.
+    A row's draw comes from its ``identity`` columns, so different texts under a null or shared id are
+    shuffled, and spread over the tasks, like any others. Rows of a stratum that agree in all of those are
+    all kept, next to each other. Null is a stratum of its own. With fewer rows than shards, some stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    key = F.struct(F.col(stratum).alias("stratum"), F.col("doc_id").alias("doc_id"))
+    key = F.struct(F.col(stratum).alias("stratum"), F.xxhash64(*identity).alias("identity"))
     keys = docs.groupBy(key.alias("key")).agg(F.count("*").alias("rows")).withColumn("stratum", F.col("key.stratum"))
     shuffled = with_rank(stored(keys), ["stratum"], seeded_draw(seed, "key"), ["key"], F.col("rows"))
     # Each stratum starts at its own phase, or all small ones would meet in the same shards.

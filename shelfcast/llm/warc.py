@@ -4,6 +4,8 @@ A *capture* is a row of ``page_id``, ``url``, ``date`` (ISO 8601 text), ``http_h
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import CHUNK_BYTES, text_slices
 from shelfcast.llm.frames import STEP_SETTINGS, map_batches, stored
 from shelfcast.llm.skew import salted_join
-from shelfcast.llm.warc_format import EMPTY_MEMBER, format_record, parse_records
+from shelfcast.llm.warc_format import EMPTY_MEMBER, RECORD_START, format_record, parse_records
 from shelfcast.operators.ranking import first_per_key
 from shelfcast.scratch import scratch_scope
 from shelfcast.session import session_settings
@@ -99,19 +101,32 @@ def write_archives(
         move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
+def _archive_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Each archive ``file`` as consecutive ``part``s in one task.
+
+    The text reader inflates a gzipped file as a stream. It would split a plain one among tasks, which
+    could not tell a record from a payload that quotes one, so those are read whole.
+    """
+    separator, file = RECORD_START.decode(), F.col("_metadata.file_path").alias("file")
+    gzipped = spark.read.text(path, lineSep=separator, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    plain = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc", recursiveFileLookup=True)
+    return gzipped.select(file, F.col("value").cast("binary").alias("part")).union(plain.select(file, "content"))
+
+
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The responses and revisits of the ``.warc`` and ``.warc.gz`` files at ``path``; other records are skipped.
 
     A response's ``payload_digest`` is computed from its payload, and a revisit's is the stated one.
-    Without ``payloads``, only headers leave the tasks. A task holds one compressed file, of under 2 GB.
+    Without ``payloads``, only headers leave the tasks. A ``.warc.gz`` file is streamed and may have any
+    size; a task holds a ``.warc`` file whole, so that must be under 2 GB.
     """
     schema = DataType.fromDDL(_HEADERS + (", http_head binary, payload binary" if payloads else ""))
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, held = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for record in parse_records(content.as_py()):
+        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
+            for record in parse_records(row["part"] for row in rows):
                 records.append(record)
                 held += record["payload_bytes"] or 0
                 if held >= CHUNK_BYTES or len(records) >= RECORDS_PER_FILE:
@@ -119,8 +134,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     records, held = [], 0
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return map_batches(files.select("content"), parse, schema)
+    return map_batches(_archive_parts(spark, path), parse, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
 # The standard's name for a revisit whose payload equals that of an earlier response.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+RECORD_START = b"WARC/"
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 6
@@ -90,14 +91,35 @@ def _described(fields: Mapping[str, str], block: bytes) -> dict[str, Any]:
     }
 
 
-def parse_records(archive: bytes) -> Iterator[dict[str, Any]]:
-    """The responses and revisits of a plain or gzipped archive, one at a time. A damaged archive is an error."""
-    stream = gzip.open(io.BytesIO(archive)) if archive.startswith(_GZIP_MAGIC) else io.BytesIO(archive)
+class _Rejoined(io.RawIOBase):
+    """Parts with a ``RECORD_START`` between each two, as one stream that holds a part at a time."""
+
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        self.waiting = iter(parts)
+        self.part = io.BytesIO(next(self.waiting, b""))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self.part.readinto(buffer)) and (part := next(self.waiting, None)) is not None:
+            self.part = io.BytesIO(RECORD_START + part)
+        return size
+
+
+def parse_records(parts: Iterable[bytes]) -> Iterator[dict[str, Any]]:
+    """The responses and revisits of a plain or gzipped archive, one at a time. A damaged archive is an error.
+
+    The archive comes whole, or split at any of its ``RECORD_START``s, also those inside a payload.
+    """
+    stream = io.BufferedReader(_Rejoined(parts))
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = gzip.open(stream)
     while line := stream.readline():
         if not line.strip():
             continue
         fields = _read_fields(stream)
-        if not line.startswith(b"WARC/") or not fields.get("content-length", "").isdigit():
+        if not line.startswith(RECORD_START) or not fields.get("content-length", "").isdigit():
             raise ValueError(f"Not a WARC record: {line[:40]!r}")
         block = stream.read(size := int(fields["content-length"]))
         if len(block) < size:

@@ -26,6 +26,7 @@ def _turned(random: np.random.Generator, vector: np.ndarray, cosine: float) -> n
 
 def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 32)
+    monkeypatch.setattr(linking, "PART_CELLS", 2)
     random = np.random.default_rng(0)
     vectors = list(random.standard_normal((200, 24)))
     centre, step = vectors[:2]

@@ -43,6 +43,20 @@ def test_sources_of_one_row_do_not_gather_in_one_shard(spark):
     assert [25 < count < 75 for _, count in small.collect()] == [True] * 4
 
 
+@pytest.mark.parametrize("doc_id", [None, 0])
+def test_texts_under_one_id_are_interleaved_like_any_others(spark, doc_id):
+    docs = documents(spark, [(doc_id, f"text {number}", "a" if number % 3 else "b") for number in range(600)])
+    rows = assign_shards(docs, 4).collect()
+    assert all(abs(sum(row.source == "b" for row in shard) - 50) <= 1 for shard in _by_shard(rows, 4))
+    assert set(assign_shards(docs.repartition(5), 4).collect()) == set(rows)
+
+
+def test_any_table_can_be_sharded_by_its_own_columns(spark):
+    sequences = spark.range(90).selectExpr("id AS sequence_id", "id % 3 AS language")
+    rows = assign_shards(sequences, 3, stratum="language", identity=["sequence_id"]).collect()
+    assert [Counter(row.language for row in shard) for shard in _by_shard(rows, 3)] == [{0: 10, 1: 10, 2: 10}] * 3
+
+
 @pytest.mark.parametrize("shards", [1, 3, 24])
 def test_odd_rows_all_get_a_slot(spark, shards):
     rows = assign_shards(documents(spark, odd_documents()), shards).collect()
