@@ -107,6 +107,15 @@ def test_documents_survive_cutting_packing_and_assembly(spark):
         assert sequence.doc_ids[sequence.offsets.index(row.offset)] == row.doc_id
 
 
+def test_pieces_without_ids_are_placed_by_the_seed_and_not_the_partitions(spark):
+    columns = ["bigint(NULL) AS doc_id", "0 AS piece", "id % 3 + 1 AS length", "binary(string(id)) AS ids"]
+    pieces = spark.range(200).selectExpr(*columns, "map('unhashable', id) AS `odd.name`")
+    runs = [(pieces, 0), (pieces.repartition(5), 0), (pieces, 1)]
+    first, again, other = (set(pack_pieces(rows, 8, seed).drop("odd.name").collect()) for rows, seed in runs)
+    assert len(first) == 200
+    assert first == again != other
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_pieces(tokenize_pieces(documents(spark, []), _file(), 8, 2), 8).collect() == []
 
