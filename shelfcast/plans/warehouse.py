@@ -73,6 +73,7 @@ class Warehouse:
         ]
         staging = f"{self.root}/{STAGING}"
         if not folders.is_read_by(lines, staging):
+            staging = folders.replaceable(self.spark, staging)
             writes.append(lambda: lines.write.parquet(staging, mode="overwrite"))
         if extract.malformed is not None:
             writes.append(lambda: self.malformed.append_new_keys(extract.malformed))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import enrichment
 from shelfcast.plans.warehouse import MALFORMED
 from shelfcast.scratch import output_folder, scratch_folder
+from shelfcast.sources.folders import replaceable
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.order_files import read_order_files, restore_files
 
@@ -21,7 +22,8 @@ def restored_order_files(spark: SparkSession, data_dir: str) -> str:
 def scan_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The well-formed records of the archived order files. Malformed lines are written aside."""
     extract = read_order_files(spark, restored_order_files(spark, data_dir))
-    extract.malformed.write.parquet(f"{output_folder(spark, output_dir)}/{MALFORMED}", mode="overwrite")
+    path = replaceable(spark, f"{output_folder(spark, output_dir)}/{MALFORMED}")
+    extract.malformed.write.parquet(path, mode="overwrite")
     return extract.lines.drop("file_position")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import analytics, cleaning, rollups
 from shelfcast.schemas import WEEKLY_KEY
 from shelfcast.scratch import materialize, materialize_all, output_folder
+from shelfcast.sources.folders import replaceable
 from shelfcast.sources.inputs import read_input
 
 __all__ = [
@@ -35,7 +36,7 @@ def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the raw rows that the fact table leaves out, and list them with the reason."""
     rejected = cleaning.rejected_order_lines(read_input(spark, data_dir, "raw_orders"))
-    path = f"{output_folder(spark, output_dir)}/rejected_order_lines"
+    path = replaceable(spark, f"{output_folder(spark, output_dir)}/rejected_order_lines")
     rejected.write.parquet(path, mode="overwrite")
     stored = spark.read.schema(rejected.schema).parquet(path)
     return stored.select("ingest_seq", "order_item_id", "product_id", "reason")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfcast import schemas
 from shelfcast.session import run_together
-from shelfcast.sources.folders import require
+from shelfcast.sources.folders import replaceable, require
 
 # A file with line breaks inside its fields cannot be split for reading, so parts are kept short.
 ROWS_PER_FILE = 1_000_000
@@ -28,7 +28,8 @@ _NULL_MARKER = "\x00null\x00"
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write ``frame`` as headed CSV in parallel, replacing an earlier output."""
+    """Write ``frame`` as headed CSV in parallel, replacing an earlier output. Other files there are an error."""
+    path = replaceable(frame.sparkSession, path)
     writer = frame.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **QUOTING)
     writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, mode="overwrite", header=True)
 

@@ -44,6 +44,20 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path``, or raise ``FileExistsError`` if anything but Spark's own output files lies there.
+
+    Spark empties a folder before it overwrites it, so a mistyped output path must not get that far.
+    """
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        _, own_files = locate(spark, f"{path}/{{part-*,_SUCCESS,_temporary}}")
+        is_file = file_system.isFile(location)
+        if is_file or len(file_system.listStatus(location)) > len(file_system.globStatus(own_files) or []):
+            raise FileExistsError(f"{path} holds something other than an earlier output, and is not replaced")
+    return path
+
+
 def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The last name of each path that fits a wildcard pattern, in sorted order."""
     file_system, location = locate(spark, pattern)

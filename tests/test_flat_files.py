@@ -25,6 +25,15 @@ def test_a_new_export_replaces_the_old_one_even_if_empty(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), frame.schema).isEmpty()
 
 
+@pytest.mark.parametrize("target", [".", "notes", "notes/plan.txt"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, target):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "plan.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes" / "plan.txt").read_text() == "keep"
+
+
 def test_weekly_demand_may_lack_discount_and_lateness_but_nothing_else(spark, tmp_path):
     weekly = weekly_demand(spark, hose=[3])
     write_csv(weekly.select(weekly.columns[::-1]).drop("avg_discount_rate", "late_delivery_pct"), f"{tmp_path}/slim")
