@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
 from shelfcast.llm.frames import stored
-from shelfcast.llm.skew import salted_join
+from shelfcast.llm.skew import lookup_join
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -14,13 +14,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    moved = salted_join(edges, _lowest_neighbours(edges, "low"), "low", "high", "left")
+    moved = lookup_join(edges, _lowest_neighbours(edges, "low"), "low", "high", "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its lowest neighbour, and tie its other lower neighbours to that one."""
-    moved = salted_join(edges, _lowest_neighbours(edges, "high"), "high", "low")
+    moved = lookup_join(edges, _lowest_neighbours(edges, "high"), "high", "low")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(*named(high=high, low=F.col("lowest"))).distinct()
 
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the smallest id reachable, for each id that reaches a smaller one.
 
     ``links`` has two id columns. The steps needed grow with the logarithm of a component's size.
-    Each is stored in the shared folder, and hubs are salted, so no task holds a whole component.
+    Each is stored in the shared folder, and a hub's edges stay spread, so no task holds a whole component.
     """
     one, other = map(F.col, links.columns)
     edges = links.where(one != other).select(*named(high=F.greatest(one, other), low=F.least(one, other)))

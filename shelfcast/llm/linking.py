@@ -19,7 +19,7 @@ from shelfcast.functions.columns import named
 from shelfcast.llm.arrays import from_lists, split_runs
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.frames import map_batches, stored
-from shelfcast.llm.skew import salted_join
+from shelfcast.llm.skew import lookup_join, salted_join
 from shelfcast.operators.ranking import first_per_key
 
 # Which of the left payloads pass with which of the right ones, as a matrix of booleans.
@@ -59,7 +59,7 @@ def _place_in_cells(items: DataFrame, close: PairTest) -> DataFrame:
     sizes = tested.groupBy("cell").agg(*named(blocks=F.ceil(F.sum("share")), cell_copies=F.sum("copies")))
     cell = F.col("cell").withField("blocks", F.col("blocks"))
     block = F.struct(*named(cell=cell, number=F.pmod(F.xxhash64("id"), F.col("blocks"))))
-    return stored(salted_join(tested, sizes, "cell", "id").select("id", "copies", "cell_copies", block.alias("block")))
+    return stored(lookup_join(tested, sizes, "cell", "id").select("id", "copies", "cell_copies", block.alias("block")))
 
 
 def _meetings(present: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _meetings(present: DataFrame) -> DataFrame:
     shared = present.groupBy("bucket").count().where("count > 1")
     parts = F.ceil(F.col("count") / PART_CELLS)
     sides = named(own=F.pmod(F.xxhash64("cell"), parts), other=F.explode(F.sequence(F.lit(0), parts - 1)))
-    dealt = salted_join(present, shared, "bucket", "cell").select("bucket", "cell", *sides)
+    dealt = lookup_join(present, shared, "bucket", "cell").select("bucket", "cell", *sides)
     left = dealt.toDF("bucket", "left", "left_part", "right_part")
     right = dealt.toDF("bucket", "right", "right_part", "left_part")
     met = left.join(right, ["bucket", "left_part", "right_part"])
@@ -155,7 +155,7 @@ def link_groups(
     """
     members = stored(members)
     buckets = members.groupBy("bucket").agg(*named(leader=F.min("id"), last=F.max("id")))
-    members = stored(salted_join(members, buckets.where("leader < last").drop("last"), "bucket", "id"))
+    members = stored(lookup_join(members, buckets.where("leader < last").drop("last"), "bucket", "id"))
     homes = members.groupBy("id").agg(F.mode("leader", deterministic=True).alias("home"))
     items = with_payloads(stored(classes.join(homes, "id"))).select("id", "copies", "home", "payload")
     items = stored(first_per_key(items, ["id"], ["home"]))
@@ -165,6 +165,6 @@ def link_groups(
     found = stored(_tile_links(items, placed, _tiles(members, placed), linked).union(in_cores))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     groups = counts.join(connected_components(found.select("id", "root")), "id", "left")
-    spread = salted_join(classes, groups.withColumnRenamed("id", "representative"), "representative", "id", "left")
+    spread = lookup_join(classes, groups.withColumnRenamed("id", "representative"), "representative", "id", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     return spread.withColumns({"n_links": n_links, "component_id": F.coalesce("component_id", "representative", "id")})

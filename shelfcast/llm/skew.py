@@ -4,8 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
-from shelfcast.llm.frames import boxed
+from shelfcast.llm.frames import boxed, stored
+
+# A lookup table of at most this many numbers, rows times columns, is broadcast.
+MAX_LOOKUP_VALUES = 500_000
 
 _SLICES_PER_PARTITION = 4
 
@@ -30,6 +34,23 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     return salted.join(asked, [key, "salt"], how).drop("salt")
 
 
+def _values_per_row(kind: DataType) -> int | None:
+    """How many numbers a value of this type consists of, or None if its size has no bound."""
+    if not isinstance(kind, StructType):
+        return 1 if isinstance(kind, NumericType | BooleanType) else None
+    widths = [_values_per_row(field.dataType) for field in kind]
+    return None if None in widths else sum(widths)
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """The result of ``salted_join``, without shuffling ``rows`` where the table's types and count prove it small."""
+    if width := _values_per_row(table.schema):
+        table = stored(table)
+        if width * table.count() <= MAX_LOOKUP_VALUES:
+            return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
 def with_rank(
     frame: DataFrame, group: Sequence[str], place: Column, ties: Sequence[str], weight: Column | None = None
 ) -> DataFrame:
