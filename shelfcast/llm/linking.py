@@ -4,15 +4,18 @@ Exact copies are first folded into one weighted item. Each item then picks a *ho
 leads most of its buckets. Those close to their home form its *core*, which is known to be connected
 without comparing its members with each other; so a flood of near copies costs one comparison each.
 A home's core and its other items are two *cells*. Cells that meet in a bucket are compared exactly, in
-*tiles* of two bounded blocks, and a tile reports only link counts and a spanning forest.
+*tiles* of two bounded blocks. Tiles that share their larger block travel as a *bundle*, which holds that
+block once and reports only link counts and a spanning forest. No row ever holds a whole block.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
@@ -31,6 +34,8 @@ BLOCK_ITEMS = 1024
 # A bucket with more cells is dealt into parts of about this many.
 PART_CELLS = 256
 
+_BUNDLES_PER_BATCH = 64
+
 
 def copy_classes(rows: DataFrame) -> DataFrame:
     """Add the ``representative``, the smallest ``id`` with a row's ``fingerprint``, and the number of ``copies``.
@@ -42,7 +47,7 @@ def copy_classes(rows: DataFrame) -> DataFrame:
 
 
 def _place_in_cells(items: DataFrame, close: PairTest) -> DataFrame:
-    """Each item's ``block``, and the copies in its cell."""
+    """Each item's ``block``, and the copies in its cell. Cells sort by ``weight``, the room that their items take."""
 
     @F.arrow_udf("boolean")
     def is_close(payloads: pa.Array, centres: pa.Array) -> pa.Array:
@@ -53,12 +58,13 @@ def _place_in_cells(items: DataFrame, close: PairTest) -> DataFrame:
     guests = salted_join(items.where("id != home"), centres, "home", "id")
     tested = guests.withColumn("core", is_close("payload", "centre")).drop("centre")
     tested = tested.unionByName(items.where("id = home").withColumn("core", F.lit(True)))
-    share = F.greatest(F.size("payload") / BLOCK_VALUES, F.lit(1 / BLOCK_ITEMS))
-    tested = stored(tested.select("id", "copies", *named(cell=F.struct("home", "core"), share=share)))
+    weight = F.greatest(F.size("payload"), F.lit(BLOCK_VALUES // BLOCK_ITEMS))
+    tested = stored(tested.select("id", "copies", *named(cell=F.struct("home", "core"), own_weight=weight)))
 
-    sizes = tested.groupBy("cell").agg(*named(blocks=F.ceil(F.sum("share")), cell_copies=F.sum("copies")))
-    cell = F.col("cell").withField("blocks", F.col("blocks"))
-    block = F.struct(*named(cell=cell, number=F.pmod(F.xxhash64("id"), F.col("blocks"))))
+    sizes = tested.groupBy("cell").agg(*named(weight=F.sum("own_weight"), cell_copies=F.sum("copies")))
+    blocks = F.ceil(F.col("weight") / BLOCK_VALUES)
+    cell = F.struct("weight", *named(home=F.col("cell.home"), core=F.col("cell.core"), blocks=blocks))
+    block = F.struct(*named(cell=cell, number=F.pmod(F.xxhash64("id"), blocks)))
     return stored(lookup_join(tested, sizes, "cell", "id").select("id", "copies", "cell_copies", block.alias("block")))
 
 
@@ -100,43 +106,63 @@ def _lowest_reachable(size: int, ones: np.ndarray, others: np.ndarray) -> np.nda
     return lowest
 
 
-def _unpack(blocks: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """The ids, copies and payloads of each block of a column."""
-    items, sizes = blocks.flatten(), blocks.value_lengths().to_numpy()
-    ids, copies = items.field("id").to_numpy(), items.field("copies").to_numpy()
-    payloads = split_runs(*from_lists(items.field("payload")))
-    rows = split_runs(np.arange(len(ids)), sizes)
-    return [(ids[block], copies[block], [payloads[row] for row in block]) for block in rows]
+def _bundles(tiles: DataFrame) -> DataFrame:
+    """The ``block``s of each ``bundle``: a right one, and as ``guest``s about a block's worth of its left ones.
+
+    A large family meets many small cells, and is sent once per bundle instead of once for each of them.
+    A block that is compared with itself is a bundle without guests.
+    """
+    weight = F.ceil(F.col("left.cell.weight") / F.col("left.cell.blocks"))
+    before = F.sum(weight).over(Window.partitionBy("right").orderBy("left")) - weight
+    differ = F.col("left") != F.col("right")
+    numbered = tiles.withColumn("number", F.when(differ, F.floor(before / BLOCK_VALUES)))
+    bundles = numbered.groupBy("right", "number").agg(F.collect_list(F.when(differ, F.col("left"))).alias("guests"))
+    blocks = F.posexplode(F.concat(F.array("right"), "guests")).alias("place", "block")
+    listed = bundles.withColumn("bundle", F.monotonically_increasing_id()).select("bundle", blocks)
+    return stored(listed.select("bundle", "block", (F.col("place") > 0).alias("guest")))
 
 
-def _compare_tiles(linked: PairTest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _items_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        found = [np.empty((3, 0), np.int64)]
-        for left, right in zip(_unpack(batch["left_items"]), _unpack(batch["right_items"]), strict=True):
-            (left_ids, left_copies, left_payloads), (right_ids, right_copies, right_payloads) = left, right
-            if left_ids[0] == right_ids[0]:
-                matrix = np.triu(linked(left_payloads, left_payloads), 1)
-            else:
-                matrix = linked(left_payloads, right_payloads)
-            if matrix.any():
-                ids, nodes = np.unique(np.append(left_ids, right_ids), return_inverse=True)
-                links = np.zeros(len(ids), np.int64)
-                np.add.at(links, nodes, np.append(matrix @ right_copies, left_copies @ matrix))
-                rows, columns = np.nonzero(matrix)
-                roots = ids[_lowest_reachable(len(ids), nodes[rows], nodes[len(left_ids) + columns])]
-                found.append(np.stack([ids, roots, links])[:, links > 0])
-        yield pa.record_batch(list(np.ascontiguousarray(np.hstack(found))), names=["id", "root", "links"])
+        columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("bundle", "guest", "id", "copies"))
+        yield from zip(*columns, split_runs(*from_lists(batch["payload"])), strict=True)
+
+
+def _bundle_links(linked: PairTest, items: Iterable[tuple]) -> np.ndarray:
+    """The ids, roots and link counts of a bundle's linked items. Its guests come last."""
+    _, guests, ids, copies, payloads = zip(*items, strict=True)
+    ids, copies, hosts = np.array(ids), np.array(copies), len(ids) - np.count_nonzero(guests)
+    if hosts == len(ids):
+        left = right = slice(None)
+        matrix = np.triu(linked(payloads, payloads), 1)
+    else:
+        left, right = slice(hosts, None), slice(hosts)
+        matrix = linked(payloads[left], payloads[right])
+    if not matrix.any():
+        return np.empty((3, 0), np.int64)
+    ids, nodes = np.unique(np.append(ids[left], ids[right]), return_inverse=True)
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, nodes, np.append(matrix @ copies[right], copies[left] @ matrix))
+    rows, columns = np.nonzero(matrix)
+    roots = ids[_lowest_reachable(len(ids), nodes[rows], nodes[len(matrix) + columns])]
+    return np.stack([ids, roots, links])[:, links > 0]
+
+
+def _compare_bundles(linked: PairTest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bundle's rows are adjacent but may span batches. Only one bundle is held at a time."""
+    found = (_bundle_links(linked, items) for _, items in groupby(_items_of(batches), itemgetter(0)))
+    while some := list(islice(found, _BUNDLES_PER_BATCH)):
+        yield pa.record_batch(list(np.ascontiguousarray(np.hstack(some))), names=["id", "root", "links"])
 
 
 def _tile_links(items: DataFrame, placed: DataFrame, tiles: DataFrame, linked: PairTest) -> DataFrame:
-    """Per tile and linked item: its ``links`` there, and the ``root`` that they connect it with."""
-    used = tiles.select(F.explode(F.array("left", "right")).alias("block")).distinct()
-    needed = items.join(placed.join(used, "block").select("id", "block"), "id")
-    blocks = stored(needed.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("id", "copies", "payload")))))
-    for side, other in (("left", "right"), ("right", "left")):
-        tiles = salted_join(tiles, blocks.toDF(side, f"{side}_items"), side, other)
-    filled = tiles.select("left_items", "right_items")
-    return map_batches(filled, partial(_compare_tiles, linked), "id long, root long, links long")
+    """Per bundle of tiles and linked item: its ``links`` there, and the ``root`` that they connect it with."""
+    bundles = _bundles(tiles)
+    needed = items.join(placed.join(bundles.select("block").distinct(), "block").select("id", "block"), "id")
+    # Near copies compress so well that their file size would invite a broadcast.
+    sent = bundles.join(needed.hint("merge"), "block").select("bundle", "guest", "id", "copies", "payload")
+    in_order = sent.repartition("bundle").sortWithinPartitions("bundle", "guest", "id")
+    return map_batches(in_order, partial(_compare_bundles, linked), "id long, root long, links long")
 
 
 def link_groups(
