@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.llm import jaccard
+from tests.llm.corpora import documents
 
 
 @pytest.mark.parametrize(
@@ -26,3 +27,24 @@ def test_shingling_a_batch_takes_little_more_memory_than_its_text(kernel):
     finally:
         tracemalloc.stop()
     assert peak < 3 * batch.nbytes
+
+
+def test_texts_reach_python_in_small_batches_and_settings_are_restored(spark, monkeypatch):
+    fingerprints, batches_seen, before = jaccard._fingerprints, spark.sparkContext.accumulator(0), spark.conf.getAll
+
+    def counted(width, batches):
+        for batch in batches:
+            batches_seen.add(1)
+            yield from fingerprints(width, [batch])
+
+    monkeypatch.setattr(jaccard, "_fingerprints", counted)
+    docs = documents(spark, [(number, f"w{number % 256}", "a") for number in range(512)]).coalesce(1)
+    groups = jaccard.jaccard_groups(docs).select("doc_id", "component_id")
+    assert dict(groups.collect()) == {number: number % 256 for number in range(512)}
+    assert batches_seen.value == 4
+    assert spark.conf.getAll == before
+
+
+def test_small_batches_still_share_their_shuffled_rows():
+    batches = [pa.record_batch({"id": [number], "text": [f"w{number}"]}) for number in range(50)]
+    assert sum(map(len, jaccard._parcels(5, Fraction(4, 5), 2, batches))) == 2
