@@ -94,10 +94,12 @@ class WeeklyDemand(_OrderStream):
     def apply(self, rows: DataFrame, delivery: int) -> None:
         # A repeated delivery may have died while swapping partitions of the weekly table.
         repeated = self._lines.has_seen(delivery) or self._products.has_seen(delivery)
+        # Equal descriptions are folded first, so that the lines are not sorted by product.
+        descriptions = cleaning.product_descriptions(rows).groupBy("product_id", "product_name", "category")
         run_together(
             self.spark,
             partial(super().apply, super().prepare(rows), delivery),
-            partial(self._products.record, cleaning.product_descriptions(rows), delivery),
+            partial(self._products.record, descriptions.agg(F.min("ingest_seq").alias("ingest_seq")), delivery),
         )
         fact, products = self._lines.current(), self._products.current()
         if repeated or not is_complete(self.spark, self._weekly.path):
