@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.columns import sort_key
-from shelfcast.operators.ranking import first_per_key
+from shelfcast.operators.ranking import broadcast_or_merge, first_per_id, first_per_key
 from shelfcast.schemas import schema_of
 from shelfcast.scratch import materialize
 from shelfcast.sources import folders
-from shelfcast.sources.stored_table import rows_with_keys
+from shelfcast.sources.stored_table import COMPRESSION, rows_with_keys
 
 FOLD = 8
 
@@ -52,15 +52,25 @@ class VersionedTable:
             return
         self._fold_before(delivery)
         order, best, beats = (F.desc, F.max, gt) if self.latest_wins else (F.asc, F.min, lt)
-        candidates = first_per_key(rows, self.key, [order(name) for name in self.version])
+        best_first = [order(name) for name in self.version]
+        if self.key == [self.rising]:
+            ids = materialize(rows.select(self.key))
+            candidates = first_per_id(rows, self.rising, best_first, ids)
+        else:
+            ids, candidates = None, first_per_key(rows, self.key, best_first)
         earlier = self._rows([held for held in self._live() if held.stop <= delivery])
         if not delivery:
             rivals = earlier.limit(0)
+        elif ids is not None:
+            rivals = rows_with_keys(earlier, ids, self.key, self.rising)
         elif self.rising:
             rivals = rows_with_keys(earlier, candidates := materialize(candidates), self.key, self.rising)
         else:
             rivals = earlier
         holders, holder = rivals.groupBy(self.key).agg(best("_version").alias("supersedes")), F.col("supersedes")
+        if delivery:
+            # Measured first, the few keys that were sent before cost the delivery no shuffle.
+            holders = broadcast_or_merge(materialize(holders))
         wins = holder.isNull() | beats(sort_key(self.version), holder)
         self._write(candidates.join(holders, self.key, "left").where(wins), range(delivery, delivery + 1))
 
@@ -99,7 +109,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, held: range) -> None:
         kind = F.when(F.isnull("supersedes"), "new").otherwise("revision").alias("kind")
         writer = rows.select(*self.schema.names, "supersedes", kind).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(held), mode="overwrite", partitionBy="kind")
+        writer.parquet(self._folder(held), mode="overwrite", partitionBy="kind", compression=COMPRESSION)
         folders.touch(self.spark, f"{self._folder(held)}/_holds-{held.start}-{held.stop}")
 
     def _live(self) -> list[range]:
