@@ -9,11 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.scratch import scratch_scope
+from shelfcast.session import session_settings
 from shelfcast.sources import folders
+from shelfcast.sources.stored_table import COMPRESSION
 
 # Bounds the work of one micro-batch after a long outage.
 MAX_FILES_PER_DELIVERY = 10_000
 
+# A task that cuts a table keeps a file open per piece, with small row groups, instead of sorting its rows by piece.
+_OPEN_PIECES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_PIECE_OPTIONS = {"compression": COMPRESSION, "parquet.block.size": 16 * 2**20}
+
 
 class StreamJob(Protocol):
     """Tables under ``root`` that are kept current from rows of ``schema``."""
@@ -64,7 +70,8 @@ def replay(job: StreamJob, table: DataFrame, sequence: str, deliveries: int = 3)
     number = F.expr(f"(cast(`{sequence}` AS decimal(20)) - ({first})) div {width}")
     run = uuid.uuid4().hex
     waiting, inbox = f"{job.root}/_waiting-{run}", f"{job.root}/replayed"
-    table.withColumn("_delivery", number).write.parquet(waiting, partitionBy="_delivery")
+    with session_settings(table.sparkSession, _OPEN_PIECES):
+        table.withColumn("_delivery", number).write.options(**_PIECE_OPTIONS).parquet(waiting, partitionBy="_delivery")
     # Even an empty table is delivered once, so that the job's tables exist.
     table.limit(0).write.parquet(f"{waiting}/_delivery=0", mode="ignore")
     for delivery in range(deliveries):
