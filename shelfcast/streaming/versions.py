@@ -131,11 +131,12 @@ class VersionedTable:
     def _superseded(self, parts: Sequence[range]) -> DataFrame | None:
         """Key and version of the rows that lost to revisions; None, which saves a join, if there are none.
 
-        Revisions are read from their own folders, so that Spark knows how few they are.
+        Revisions are read from their own folders, so that they are quick to measure.
         """
         if not self._paths(parts, "revision"):
             return None
-        return self._rows(parts, ["revision"]).select(*self.key, F.col("supersedes").alias("_version"))
+        revisions = self._rows(parts, ["revision"])
+        return broadcast_or_merge(revisions.select(*self.key, F.col("supersedes").alias("_version")))
 
     def _winners(self, parts: Sequence[range]) -> DataFrame:
         rows, superseded = self._rows(parts), self._superseded(parts)
