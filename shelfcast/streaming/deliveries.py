@@ -9,17 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.scratch import scratch_scope
-from shelfcast.session import session_settings
 from shelfcast.sources import folders
 from shelfcast.sources.stored_table import COMPRESSION
 
 # Bounds the work of one micro-batch after a long outage.
 MAX_FILES_PER_DELIVERY = 10_000
 
-# A task that cuts a table keeps a file open per piece, with small row groups, instead of sorting its rows by piece.
-_OPEN_PIECES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-_PIECE_OPTIONS = {"compression": COMPRESSION, "parquet.block.size": 16 * 2**20}
-
 
 class StreamJob(Protocol):
     """Tables under ``root`` that are kept current from rows of ``schema``."""
@@ -63,20 +58,17 @@ def replay(job: StreamJob, table: DataFrame, sequence: str, deliveries: int = 3)
     """Backfill ``job`` from a table, in equal ranges of its never-null integer column ``sequence``.
 
     The stream is stopped after each delivery and resumed for the next, as a scheduler would run it.
-    The table is cut in one pass, and each piece is removed once the stream has committed it.
+    Each piece is cut by a range filter, which needs no sort, and is removed once the stream has committed it.
     """
     first, last = table.agg(F.zeroifnull(F.min(sequence)), F.zeroifnull(F.max(sequence))).first()
     width = (last - first) // deliveries + 1
-    number = F.expr(f"(cast(`{sequence}` AS decimal(20)) - ({first})) div {width}")
     run = uuid.uuid4().hex
     waiting, inbox = f"{job.root}/_waiting-{run}", f"{job.root}/replayed"
-    with session_settings(table.sparkSession, _OPEN_PIECES):
-        table.withColumn("_delivery", number).write.options(**_PIECE_OPTIONS).parquet(waiting, partitionBy="_delivery")
-    # Even an empty table is delivered once, so that the job's tables exist.
-    table.limit(0).write.parquet(f"{waiting}/_delivery=0", mode="ignore")
-    for delivery in range(deliveries):
-        if folders.exists(job.spark, piece := f"{waiting}/_delivery={delivery}"):
-            folders.move(job.spark, piece, delivered := f"{inbox}/{run}-{delivery}")
+    for delivery, low in enumerate(range(first, last + 1, width)):
+        piece = table.where(F.col(sequence).between(low, min(low + width - 1, last)))
+        # Even an empty table is delivered once, so that the job's tables exist.
+        if not delivery or not piece.isEmpty():
+            piece.write.parquet(waiting, compression=COMPRESSION)
+            folders.move(job.spark, waiting, delivered := f"{inbox}/{run}-{delivery}")
             start(job, f"{inbox}/*").awaitTermination()
             _remove_own(job.spark, delivered)
-    _remove_own(job.spark, waiting)
