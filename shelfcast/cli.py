@@ -98,7 +98,7 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
         table = getattr(Warehouse(spark, given.warehouse), lookup)
         require(spark, table.path)
         extras.append(table.read())
-    deliveries.start(job(spark, given.output, *extras), given.inbox, given.every).awaitTermination()
+    deliveries.feed(job(spark, given.output, *extras), given.inbox, given.every)
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:

@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.scratch import scratch_scope
+from shelfcast.session import TASK_BYTES, small_tasks
 from shelfcast.sources import folders
 from shelfcast.sources.stored_table import COMPRESSION
 
 # Bounds the work of one micro-batch after a long outage.
 MAX_FILES_PER_DELIVERY = 10_000
+# A task reads at least one row group, so a replayed table is cut into short files.
+ROWS_PER_FILE = 250_000
 
 
 class StreamJob(Protocol):
@@ -42,13 +45,20 @@ def start(job: StreamJob, inbox: str, interval: str | None = None) -> StreamingQ
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def take_in(delivered: DataFrame, delivery: int) -> None:
-        with scratch_scope(job.spark):
+        size = delivered.rdd.getNumPartitions() * TASK_BYTES
+        with scratch_scope(job.spark), small_tasks(job.spark, size), small_tasks(delivered.sparkSession, size):
             job.apply(delivered, delivery)
 
     sink = job.prepare(rows).writeStream.foreachBatch(take_in).trigger(**trigger)
     return sink.option("checkpointLocation", f"{job.root}/_checkpoint").start()
 
 
+def feed(job: StreamJob, inbox: str, interval: str | None = None) -> None:
+    """``start`` a job and wait until it ends. Meanwhile its deliveries are also read in ``small_tasks``."""
+    with small_tasks(job.spark):
+        start(job, inbox, interval).awaitTermination()
+
+
 def _remove_own(spark: SparkSession, made_by_replay: str) -> None:
     file_system, location = folders.locate(spark, made_by_replay)
     file_system.delete(location, True)
@@ -68,7 +78,7 @@ def replay(job: StreamJob, table: DataFrame, sequence: str, deliveries: int = 3)
         piece = table.where(F.col(sequence).between(low, min(low + width - 1, last)))
         # Even an empty table is delivered once, so that the job's tables exist.
         if not delivery or not piece.isEmpty():
-            piece.write.parquet(waiting, compression=COMPRESSION)
+            piece.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(waiting, compression=COMPRESSION)
             folders.move(job.spark, waiting, delivered := f"{inbox}/{run}-{delivery}")
-            start(job, f"{inbox}/*").awaitTermination()
+            feed(job, f"{inbox}/*")
             _remove_own(job.spark, delivered)
