@@ -12,11 +12,10 @@ from shelfcast.operators.features import EXTREME_FEATURES, LAG_FEATURES, ROLLING
 from shelfcast.plans import reports
 from shelfcast.plans.planning import build_features
 from shelfcast.plans.warehouse import WEEKLY_EXPORT
-from shelfcast.queries.orders import fact_order_lines, weekly_demand, weekly_demand_filled
+from shelfcast.queries.orders import fact_order_lines, save_weekly_demand, weekly_demand, weekly_demand_filled
 from shelfcast.schemas import SERIES_KEY
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.series import CATEGORY_REVENUE
-from shelfcast.sources.flat_files import write_csv
 from shelfcast.sources.inputs import read_input
 
 __all__ = [
@@ -37,7 +36,7 @@ _HISTORY = [*_EARLIER_VALUES, *ROLLING_FEATURES, SLOPE_FEATURE, "yoy_growth", "d
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save weekly demand as CSV, and run the feature job on that file."""
     folder = output_folder(spark, output_dir)
-    write_csv(weekly_demand(spark, data_dir), f"{folder}/{WEEKLY_EXPORT}")
+    save_weekly_demand(spark, data_dir, f"{folder}/{WEEKLY_EXPORT}")
     return build_features(spark, f"{folder}/{WEEKLY_EXPORT}", f"{folder}/{reports.FEATURE_MATRIX}")
 
 
